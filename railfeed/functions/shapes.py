@@ -47,6 +47,17 @@ _INT_MIN = -2147483648
 _INT_MAX = 2147483647
 
 
+@dataclass(frozen=True)
+class OneOf:
+    """An object with exactly one member, named one of ``names``, holding an object.
+
+    This is how an enumeration value is written as a tagged object, e.g.
+    ``{"FAULT": {}}``; its typed value is the member name.
+    """
+
+    names: tuple
+
+
 @dataclass(frozen=True)
 class Arr:
     """A JSON array whose elements all fit ``elem``."""
@@ -94,6 +105,8 @@ def spark_type(t) -> T.DataType:
         )
     if isinstance(t, Arr):
         return T.ArrayType(spark_type(t.elem), True)
+    if isinstance(t, OneOf):
+        return T.StringType()
     return {
         STRING: T.StringType(),
         BOOLEAN: T.BooleanType(),
@@ -103,7 +116,7 @@ def spark_type(t) -> T.DataType:
 
 
 # ---------------------------------------------------------------------------
-# VARIANT inspection helpers
+# VARIANT inspection helpers (Columns)
 
 
 def member(v: Column, key: str) -> Column:
@@ -126,14 +139,9 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def leaf_type(v: Column) -> Column:
-    """Spark's type name of a scalar VARIANT (STRING, BIGINT, DECIMAL(p,s), ...)."""
-    return F.schema_of_variant(v)
-
-
 def json_type(v: Column) -> Column:
     """JSON type name: object, array, string, number, boolean or null."""
-    t = leaf_type(v)
+    t = F.schema_of_variant(v)
     return (
         F.when(v.isNull(), F.lit(None).cast("string"))
         .when(is_json_null(v), F.lit("null"))
@@ -145,64 +153,6 @@ def json_type(v: Column) -> Column:
     )
 
 
-def _is_number(t: Column) -> Column:
-    return t.isin("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT") | t.startswith(
-        "DECIMAL"
-    )
-
-
-def _numeric_text(v: Column, t: Column) -> Column:
-    """The variant's string value when it is JSON-number text, else null."""
-    s = F.try_variant_get(v, "$", "string")
-    return F.when((t == "STRING") & s.rlike(JSON_NUMBER_TEXT), s)
-
-
-def _int_ok(d: Column) -> Column:
-    return (
-        d.isNotNull()
-        & (d == F.floor(d))
-        & (d >= F.lit(_INT_MIN))
-        & (d <= F.lit(_INT_MAX))
-    )
-
-
-def _scalar_fits(v: Column, kind: str) -> Column:
-    t = leaf_type(v)
-    if kind == STRING:
-        return t == "STRING"
-    if kind == BOOLEAN:
-        return t == "BOOLEAN"
-    if kind == INT:
-        return _int_ok(_int_value_decimal(v))
-    if kind == DOUBLE:
-        return _is_number(t) | _numeric_text(v, t).isNotNull()
-    raise ValueError(kind)
-
-
-def _int_value_decimal(v: Column) -> Column:
-    t = leaf_type(v)
-    return F.coalesce(
-        F.when(_is_number(t), F.try_variant_get(v, "$", "decimal(38,10)")),
-        _numeric_text(v, t).try_cast("decimal(38,10)"),
-    )
-
-
-def _scalar_value(v: Column, kind: str) -> Column:
-    if kind == STRING:
-        return F.try_variant_get(v, "$", "string")
-    if kind == BOOLEAN:
-        return F.try_variant_get(v, "$", "boolean")
-    if kind == INT:
-        return _int_value_decimal(v).cast("int")
-    if kind == DOUBLE:
-        t = leaf_type(v)
-        return F.coalesce(
-            F.when(_is_number(t), F.try_variant_get(v, "$", "double")),
-            _numeric_text(v, t).try_cast("double"),
-        )
-    raise ValueError(kind)
-
-
 # ---------------------------------------------------------------------------
 # Generators
 #
@@ -211,12 +161,24 @@ def _scalar_value(v: Column, kind: str) -> Column:
 # checks that objects are objects and arrays are arrays (a failed cast makes
 # the whole skeleton null).  The fit predicate and the typed value then read
 # plain struct fields, so no VARIANT path is walked more than once.
+#
+# Predicates and values are generated as SQL text and handed to Spark as one
+# expression each, which keeps plan construction cheap for deep shapes.
+
+
+def quote(name: str) -> str:
+    """A SQL identifier for a column or field name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def skeleton_ddl(t) -> str:
     """DDL of the skeleton of a spec: its structs and arrays, scalars as variant."""
     if isinstance(t, Struct):
-        inner = ",".join(f"`{f.json_key}`:{skeleton_ddl(f.type)}" for f in t.fields)
+        inner = ",".join(f"{quote(f.json_key)}:{skeleton_ddl(f.type)}" for f in t.fields)
         return f"struct<{inner}>"
     if isinstance(t, Arr):
         return f"array<{skeleton_ddl(t.elem)}>"
@@ -228,64 +190,139 @@ def skeleton(v: Column, t) -> Column:
     return F.try_variant_get(v, "$", skeleton_ddl(t))
 
 
-def _all(cols) -> Column:
-    cols = list(cols)
-    if not cols:
-        return F.lit(True)
-    return reduce(lambda a, b: a & b, cols)
-
-
 def _is_scalar(t) -> bool:
     return not isinstance(t, (Struct, Arr))
 
 
-def _present(x: Column, t) -> Column:
-    """Value is there and not JSON null (scalars keep JSON null as a VARIANT null)."""
+_NUMBER_TYPES = "('BIGINT','DOUBLE','FLOAT','INT','SMALLINT','TINYINT')"
+
+
+def _is_number_sql(tp: str) -> str:
+    return f"({tp} IN {_NUMBER_TYPES} OR startswith({tp}, 'DECIMAL'))"
+
+
+def _numeric_text_sql(v: str, tp: str) -> str:
+    s = f"try_variant_get({v}, '$', 'string')"
+    return f"CASE WHEN {tp} = 'STRING' AND {s} RLIKE {_lit(JSON_NUMBER_TEXT)} THEN {s} END"
+
+
+def _int_decimal_sql(v: str) -> str:
+    tp = f"schema_of_variant({v})"
+    num = f"CASE WHEN {_is_number_sql(tp)} THEN try_variant_get({v}, '$', 'decimal(38,10)') END"
+    txt = f"try_cast({_numeric_text_sql(v, tp)} AS decimal(38,10))"
+    return f"coalesce({num}, {txt})"
+
+
+def _one_of_sql(v: str) -> str:
+    m = f"try_variant_get({v}, '$', 'map<string,variant>')"
+    return (
+        f"CASE WHEN size({m}) = 1 AND try_variant_get(map_values({m})[0], '$', 'struct<>') "
+        f"IS NOT NULL THEN map_keys({m})[0] END"
+    )
+
+
+def _scalar_fits_sql(v: str, kind) -> str:
+    if isinstance(kind, OneOf):
+        names = ", ".join(_lit(n) for n in kind.names)
+        return f"coalesce({_one_of_sql(v)} IN ({names}), false)"
+    tp = f"schema_of_variant({v})"
+    if kind == STRING:
+        return f"{tp} = 'STRING'"
+    if kind == BOOLEAN:
+        return f"{tp} = 'BOOLEAN'"
+    if kind == INT:
+        d = _int_decimal_sql(v)
+        return (
+            f"coalesce({d} = floor({d}) AND {d} >= {_INT_MIN} AND {d} <= {_INT_MAX}, false)"
+        )
+    if kind == DOUBLE:
+        return f"({_is_number_sql(tp)} OR {_numeric_text_sql(v, tp)} IS NOT NULL)"
+    raise ValueError(kind)
+
+
+def _scalar_value_sql(v: str, kind) -> str:
+    if isinstance(kind, OneOf):
+        return _one_of_sql(v)
+    if kind == STRING:
+        return f"try_variant_get({v}, '$', 'string')"
+    if kind == BOOLEAN:
+        return f"try_variant_get({v}, '$', 'boolean')"
+    if kind == INT:
+        return f"CAST({_int_decimal_sql(v)} AS int)"
+    if kind == DOUBLE:
+        tp = f"schema_of_variant({v})"
+        return (
+            f"coalesce(CASE WHEN {_is_number_sql(tp)} THEN try_variant_get({v}, '$', 'double') END, "
+            f"try_cast({_numeric_text_sql(v, tp)} AS double))"
+        )
+    raise ValueError(kind)
+
+
+def _present_sql(x: str, t) -> str:
     if _is_scalar(t):
-        return x.isNotNull() & ~is_json_null(x)
-    return x.isNotNull()
+        return f"({x} IS NOT NULL AND NOT is_variant_null({x}))"
+    return f"({x} IS NOT NULL)"
 
 
-def _skel_fits(x: Column, t) -> Column:
-    """Whether a present skeleton value fits ``t``."""
+def _fits_sql(x: str, t, depth: int) -> str:
+    """SQL: whether a present skeleton value ``x`` fits ``t``."""
     if isinstance(t, Struct):
-        return _all(_skel_field_fits(x[f.json_key], f) for f in t.fields)
+        parts = []
+        for f in t.fields:
+            fx = f"{x}.{quote(f.json_key)}"
+            present = _present_sql(fx, f.type)
+            inner = _fits_sql(fx, f.type, depth)
+            if f.required:
+                parts.append(f"({present} AND {inner})")
+            else:
+                parts.append(f"(NOT {present} OR {inner})")
+        return "(" + " AND ".join(parts or ["true"]) + ")"
     if isinstance(t, Arr):
-        return F.forall(x, lambda el: _present(el, t.elem) & _skel_fits(el, t.elem))
-    return _scalar_fits(x, t)
+        el = f"el{depth}"
+        body = f"{_present_sql(el, t.elem)} AND {_fits_sql(el, t.elem, depth + 1)}"
+        return f"forall({x}, {el} -> {body})"
+    return _scalar_fits_sql(x, t)
 
 
-def _skel_field_fits(x: Column, f: Fld) -> Column:
-    if f.required:
-        return _present(x, f.type) & _skel_fits(x, f.type)
-    return ~_present(x, f.type) | _skel_fits(x, f.type)
+def _typed_sql(x: str, t, depth: int) -> str:
+    """SQL: typed value of a skeleton value ``x`` that fits ``t``."""
+    if isinstance(t, Struct):
+        members = ", ".join(
+            f"{_lit(f.name)}, {_typed_sql(f'{x}.{quote(f.json_key)}', f.type, depth)}"
+            for f in t.fields
+        )
+        return f"CASE WHEN {x} IS NOT NULL THEN named_struct({members}) END"
+    if isinstance(t, Arr):
+        el = f"el{depth}"
+        return f"transform({x}, {el} -> {_typed_sql(el, t.elem, depth + 1)})"
+    return f"CASE WHEN NOT is_variant_null({x}) THEN {_scalar_value_sql(x, t)} END"
 
 
-def fits_skeleton(sk: Column, t) -> Column:
-    """Whether a skeleton (from ``skeleton``) fits ``t``; never null."""
-    return F.coalesce(sk.isNotNull() & _skel_fits(sk, t), F.lit(False))
+def fits_skeleton_sql(sk: str, t) -> str:
+    return f"coalesce({sk} IS NOT NULL AND {_fits_sql(sk, t, 0)}, false)"
 
 
-def fits(v: Column, t) -> Column:
-    """Whether a VARIANT fits spec ``t`` exactly; never null."""
-    return fits_skeleton(skeleton(v, t), t)
+def fits_skeleton(sk: str, t) -> Column:
+    """Whether a skeleton (SQL expression ``sk``, e.g. a quoted column) fits ``t``; never null."""
+    return F.expr(fits_skeleton_sql(sk, t))
 
 
-def typed_skeleton(x: Column, t) -> Column:
+def typed_skeleton(sk: str, t) -> Column:
     """Typed value (field names, Spark types) of a skeleton that fits ``t``."""
-    if isinstance(t, Struct):
-        members = [typed_skeleton(x[f.json_key], f.type).alias(f.name) for f in t.fields]
-        return F.when(x.isNotNull(), F.struct(*members))
-    if isinstance(t, Arr):
-        return F.transform(x, lambda el: typed_skeleton(el, t.elem))
-    return F.when(~is_json_null(x), _scalar_value(x, t))
+    return F.expr(_typed_sql(sk, t, 0))
 
 
-def typed(v: Column, t) -> Column:
-    """Typed value of a VARIANT that fits ``t``; JSON null and absence give null."""
+def typed_value(v: str, t) -> Column:
+    """Typed value of a VARIANT SQL expression ``v``; for structs and arrays it is cast first."""
     if _is_scalar(t):
-        return F.when(~is_json_null(v), _scalar_value(v, t))
-    return typed_skeleton(skeleton(v, t), t)
+        return F.expr(f"CASE WHEN NOT is_variant_null({v}) THEN {_scalar_value_sql(v, t)} END")
+    sk = f"try_variant_get({v}, '$', {_lit(skeleton_ddl(t))})"
+    return F.expr(_typed_sql(sk, t, 0))
+
+
+def fits(v: Column, t) -> Column:
+    """Whether a VARIANT column fits spec ``t`` (use ``with_fit`` on DataFrames)."""
+    raise NotImplementedError("use with_fit, which evaluates the skeleton once")
 
 
 def with_fit(df, value: str, spec, fit: str, skel: str | None = None, only_if=None):
@@ -303,7 +340,7 @@ def with_fit(df, value: str, spec, fit: str, skel: str | None = None, only_if=No
     if only_if is not None:
         cast = F.when(only_if, cast)
     out = with_materialized(df, sk, cast)
-    out = with_materialized(out, fit, fits_skeleton(F.col(sk), spec))
+    out = with_materialized(out, fit, fits_skeleton(quote(sk), spec))
     return out if skel else out.drop(sk)
 
 
@@ -315,4 +352,27 @@ def with_typed(df, value: str, spec, out: str, only_if=None):
     cast = skeleton(F.col(value), spec)
     if only_if is not None:
         cast = F.when(only_if, cast)
-    return with_materialized(df, sk, cast).withColumn(out, typed_skeleton(F.col(sk), spec)).drop(sk)
+    return with_materialized(df, sk, cast).withColumn(out, typed_skeleton(quote(sk), spec)).drop(sk)
+
+
+def english(t, replace=None):
+    """The same shape read by field names instead of foreign keys.
+
+    ``replace`` maps a field name path (``"disruption.type"``) to another spec.
+    """
+    replace = replace or {}
+
+    def walk(spec, prefix):
+        if isinstance(spec, Struct):
+            fields = []
+            for f in spec.fields:
+                path = f"{prefix}{f.name}"
+                ft = replace.get(path, walk(f.type, path + "."))
+                fields.append(Fld(f.name, ft, f.required))
+            return Struct(spec.name, tuple(fields))
+        if isinstance(spec, Arr):
+            return Arr(walk(spec.elem, prefix))
+        return spec
+
+    return walk(t, "")
+

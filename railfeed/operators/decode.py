@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railfeed import schemas as S
-from railfeed.functions.shapes import as_array, fits, json_type, member, typed, with_fit
+from railfeed.functions.shapes import INT, as_array, json_type, member, typed_value, with_fit
 from railfeed.sources.feed import body_class, with_single_value
 
 ELEMENT = "element"
@@ -53,22 +53,6 @@ def element_id(e: Column) -> Column:
     return F.when(F.schema_of_variant(m) == "STRING", F.try_variant_get(m, "$", "string"))
 
 
-def fits_disruption(e: Column) -> Column:
-    return fits(e, S.DISRUPTION_V3)
-
-
-def fits_calamity(e: Column) -> Column:
-    return fits(e, S.CALAMITY)
-
-
-def kind_of(e: Column) -> Column:
-    """DisruptionV3, Calamity or null; a value fitting both shapes is a disruption."""
-    return (
-        F.when(fits_disruption(e), F.lit(S.KIND_DISRUPTION))
-        .when(fits_calamity(e), F.lit(S.KIND_CALAMITY))
-    )
-
-
 def with_kind(elements: DataFrame, value: str = ELEMENT, out: str = "kind") -> DataFrame:
     """Add ``out``: DisruptionV3, Calamity or null, by shape.
 
@@ -115,7 +99,7 @@ def decode_disruption_rows(elements: DataFrame) -> DataFrame:
         F.try_variant_get(e, "$.isActive", "boolean").alias("is_active"),
         F.try_variant_get(e, "$.start", "string").alias("start"),
         F.try_variant_get(e, "$.end", "string").alias("end"),
-        typed(member(member(e, "impact"), "value"), "int").alias("impact"),
+        typed_value("element:impact.value", INT).alias("impact"),
         F.size(sections).alias("n_sections"),
         F.aggregate(
             sections, F.lit(0), lambda acc, s: acc + F.size(s["section"]["stations"])
@@ -188,7 +172,6 @@ __all__ = [
     "element_id",
     "explode_elements",
     "keep_decoded",
-    "kind_of",
     "parse_bodies",
     "parsed_snapshots",
     "rejects",

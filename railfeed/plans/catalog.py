@@ -8,10 +8,23 @@ returns a DataFrame; writers return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railfeed import schemas as S
+from railfeed.functions.shapes import json_type
 from railfeed.operators import decode as D
+from railfeed.operators import legacy as LG
+from railfeed.operators import maintenance as M
+from railfeed.operators.codec import RECORD
+from railfeed.operators.codec import encode_records as encode
+from railfeed.operators.stations import enforce_station_constraints
+from railfeed.operators.stations import flatten_stations as flatten
+from railfeed.plans import feedstats as FS
+from railfeed.plans import history as H
+from railfeed.plans import stored as ST
+from railfeed.plans import topics as TP
 from railfeed.plans.stations import station_table
-from railfeed.session import configure
+from railfeed.session import configure, job_folder
 from railfeed.sources import tables
 
 
@@ -30,10 +43,6 @@ def parse_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 def explode_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """One row per element of every array body, with its JSON type and id."""
     configure(spark)
-    from pyspark.sql import functions as F
-
-    from railfeed.functions.shapes import json_type
-
     el = D.explode_elements(D.parse_bodies(tables.feed_responses(spark, folder)))
     e = F.col(D.ELEMENT)
     return el.select(
@@ -78,3 +87,401 @@ def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Bodies that are not one JSON array, and elements that fit neither shape."""
     configure(spark)
     return D.rejects(tables.feed_responses(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# The decoded-record topic
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return TP.topic_records(tables.record_messages(spark, folder))
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic message as a typed record; any other value fails the job."""
+    r = _records(spark, folder)
+    is_d = F.col("kind") == S.KIND_DISRUPTION
+    return r.select(
+        "topic_partition",
+        "topic_offset",
+        "record_id",
+        "kind",
+        F.when(is_d, F.try_variant_get(F.col(RECORD), "$.start", "string")).alias("start"),
+        F.when(is_d, H.n_stations(F.col(RECORD))).otherwise(F.lit(0)).cast("int").alias("n_stations"),
+    )
+
+
+def encode_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic message read back to a typed record and encoded again."""
+    return encode(_records(spark, folder)).select(
+        "topic_partition", "topic_offset", "msg_key", "msg_value"
+    )
+
+
+def keep_disruptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Disruption messages only (calamities dropped); isActive is not filtered."""
+    r = _records(spark, folder)
+    return r.where(F.col("kind") == S.KIND_DISRUPTION).select(
+        "topic_partition",
+        "topic_offset",
+        "record_id",
+        F.try_variant_get(F.col(RECORD), "$.isActive", "boolean").alias("is_active"),
+    )
+
+
+def flatten_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per station per publication section of every disruption message."""
+    r = _records(spark, folder).where(F.col("kind") == S.KIND_DISRUPTION)
+    return flatten(r, F.col(RECORD), keep=("topic_offset",), id_col="record_id")
+
+
+def deduplicate_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The first message per record id (lowest offset), calamities included."""
+    first = TP.first_per_id(_records(spark, folder))
+    return first.select("record_id", "kind", "topic_offset", "poll_offset", "poll_pos")
+
+
+def load_station_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Station rows of every disruption message whose key is not stored yet."""
+    stored = tables.stored_stations(spark, folder)
+    return TP.load_rows(_records(spark, folder), stored)
+
+
+def dedup_and_load(spark: SparkSession, folder: str) -> DataFrame:
+    """First message per id, then the station rows of kept disruptions with new keys."""
+    stored = tables.stored_stations(spark, folder)
+    return TP.load_rows(TP.first_per_id(_records(spark, folder)), stored)
+
+
+def topic_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages stored more than once, and whether their copies are identical."""
+    configure(spark)
+    return TP.replay_audit(tables.record_messages(spark, folder))
+
+
+def topic_partition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition: distinct messages and keys, offset range and produce times."""
+    configure(spark)
+    return TP.partition_summary(tables.record_messages(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# The stored station table
+
+
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return tables.stored_stations(spark, folder)
+
+
+def station_disruption_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station: distinct disruptions, rows and directions."""
+    return ST.station_disruption_counts(_stored(spark, folder))
+
+
+def station_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and start date as written: distinct disruptions."""
+    return ST.station_daily_counts(_stored(spark, folder))
+
+
+def top_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty stations touched by the most distinct disruptions."""
+    return ST.top_stations(_stored(spark, folder))
+
+
+def disruption_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes between start and end of every stored disruption period."""
+    return ST.disruption_durations(_stored(spark, folder))
+
+
+def approx_distinct_stations_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct stations per start date."""
+    return ST.approx_distinct_stations_daily(_stored(spark, folder))
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of disruption durations."""
+    return ST.approx_duration_quantiles(_stored(spark, folder))
+
+
+def approx_top_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations holding at least one percent of the stored rows."""
+    return ST.approx_top_stations(_stored(spark, folder))
+
+
+def station_pairs_codisrupted(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of stations affected together, with the number of shared disruptions."""
+    return ST.station_pairs_codisrupted(_stored(spark, folder))
+
+
+def overlapping_disruptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of disruptions overlapping in time at the same station."""
+    return ST.overlapping_disruptions(_stored(spark, folder))
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the stored table that break its declared constraints."""
+    return M.constraint_violations(_stored(spark, folder))
+
+
+def upgrade_station_table(spark: SparkSession, folder: str, backfill=None) -> DataFrame:
+    """The old three-column table migrated to the seven-column layout, written anew.
+
+    Without backfill values a non-empty table fails the job and nothing is
+    written.  The result is written to a new folder and read back.
+    """
+    configure(spark)
+    old = tables.stored_legacy_stations(spark, folder)
+    upgraded = M.upgrade_legacy_table(old, backfill)
+    out = job_folder(spark, "upgrade_station_table", folder, repr(sorted((backfill or {}).items())))
+    upgraded.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Station rows from the poll history whose key is not stored yet."""
+    configure(spark)
+    incoming = station_table(tables.feed_responses(spark, folder))
+    return M.rows_to_insert(incoming, tables.stored_stations(spark, folder))
+
+
+def refresh_station_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table after upserting the latest version of each disruption."""
+    configure(spark)
+    dec = H.decoded(tables.feed_responses(spark, folder), keep=())
+    last = H.last_versions(dec)
+    incoming = H.stations_of(last)
+    return M.merge_latest(tables.stored_stations(spark, folder), incoming)
+
+
+def write_station_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The station table written to a folder partitioned by start date, read back.
+
+    Partitions are overwritten dynamically, so a rerun over the same input
+    leaves the same rows, none twice.
+    """
+    from railfeed.functions.times import start_date
+
+    configure(spark)
+    rows = station_table(tables.feed_responses(spark, folder)).withColumn(
+        "start_date", start_date(F.col("start_time"))
+    )
+    out = job_folder(spark, "write_station_partitions", folder)
+    (
+        rows.repartition("start_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("start_date")
+        .parquet(out)
+    )
+    schema = S.STATION_SCHEMA.add("start_date", "string")
+    back = spark.read.schema(schema).parquet(out)
+    return back.select("start_date", *S.STATION_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Poll history
+
+
+def _decoded(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return H.decoded(tables.feed_responses(spark, folder))
+
+
+def first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """The first decoded element per record id in poll order."""
+    return H.first_seen(_decoded(spark, folder))
+
+
+def latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """The last decoded element per record id in poll order."""
+    return H.latest_version(_decoded(spark, folder))
+
+
+def disruption_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of equal decoded content per record id."""
+    return H.disruption_versions(_decoded(spark, folder))
+
+
+def disruption_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record id: first and last poll, polls seen, versions and kinds."""
+    return H.disruption_lifecycle(_decoded(spark, folder))
+
+
+def calamity_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per calamity id: polls shown and priority at first and last sighting."""
+    return H.calamity_timeline(_decoded(spark, folder))
+
+
+def hidden_by_calamity(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids whose first version was a calamity but that later came as disruptions."""
+    return H.hidden_by_calamity(_decoded(spark, folder))
+
+
+def start_text_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids whose start text changed between versions."""
+    return H.start_text_variants(_decoded(spark, folder))
+
+
+ACTIVE_AT_DEFAULT = "2026-03-15T12:00:00Z"
+
+
+def active_disruptions_at(spark: SparkSession, folder: str, instant: str = ACTIVE_AT_DEFAULT) -> DataFrame:
+    """Disruptions in force at an instant, as known from polls up to it."""
+    return H.active_at(_decoded(spark, folder), instant.replace("T", " ").rstrip("Z"))
+
+
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids added, removed or changed between consecutive array polls."""
+    configure(spark)
+    return H.snapshot_diff(tables.feed_responses(spark, folder))
+
+
+def visibility_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of consecutive polls showing each id."""
+    configure(spark)
+    return H.visibility_sessions(tables.feed_responses(spark, folder))
+
+
+def duration_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and durations by cause over each disruption's first version."""
+    configure(spark)
+    return H.duration_by_cause(tables.feed_responses(spark, folder))
+
+
+def _first_versions(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return H.first_versions(tables.feed_responses(spark, folder))
+
+
+def flatten_timespans(spark: SparkSession, folder: str) -> DataFrame:
+    """Timespans of each disruption's first version."""
+    return FS.flatten_timespans(_first_versions(spark, folder))
+
+
+def alternative_transport_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Alternative-transport locations of each disruption's first version."""
+    return FS.alternative_transport_stations(_first_versions(spark, folder))
+
+
+def consequence_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations under each section's consequence, first versions only."""
+    return FS.consequence_stations(_first_versions(spark, folder))
+
+
+def station_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station with its latest name, code, country and coordinate."""
+    return FS.station_catalog(_decoded(spark, folder))
+
+
+def records_per_poll(spark: SparkSession, folder: str) -> DataFrame:
+    """Per array poll: elements by kind, rejects and distinct ids."""
+    configure(spark)
+    return FS.records_per_poll(tables.feed_responses(spark, folder))
+
+
+def feed_quality_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour: polls, OK statuses, arrays, elements and their kinds."""
+    configure(spark)
+    return FS.feed_quality_hourly(tables.feed_responses(spark, folder))
+
+
+def response_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per HTTP status: responses by body class."""
+    configure(spark)
+    return FS.response_status_summary(tables.feed_responses(spark, folder))
+
+
+def late_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls that reached storage after a later poll did."""
+    configure(spark)
+    return FS.late_polls(tables.feed_responses(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Legacy feed (V2)
+
+
+def _legacy(spark: SparkSession, folder: str) -> DataFrame:
+    configure(spark)
+    return tables.legacy_responses(spark, folder)
+
+
+def _translated(spark: SparkSession, folder: str) -> DataFrame:
+    return LG.translate(LG.payload_elements(_legacy(spark, folder)))
+
+
+def v2_explode_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per element of each legacy body's payload array."""
+    el = LG.payload_elements(_legacy(spark, folder))
+    e = F.col(LG.ELEMENT)
+    return el.select(
+        "response_id", "pos", json_type(e).alias("element_type"), D.element_id(e).alias("element_id")
+    )
+
+
+def v2_translate(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy records that fit the V2 shape, renamed to English fields."""
+    t = _translated(spark, folder)
+    return t.select(
+        "response_id",
+        "pos",
+        F.col("record.id").alias("record_id"),
+        F.col("record.type").alias("wrapper_type"),
+        F.col("record.title").alias("title"),
+        F.col("type_name").alias("disruption_type"),
+        F.col("record.disruption.rural").alias("rural"),
+        F.col("record.disruption.priority").alias("priority"),
+        F.col("record.disruption.cause").alias("cause"),
+        F.size("record.disruption.trajectories").alias("n_trajectories"),
+    )
+
+
+def v2_map_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Dutch type code of each legacy record and its English name."""
+    t = _translated(spark, folder)
+    return t.select(
+        "response_id", "pos", F.col("record.disruption.type").alias("code"), "type_name"
+    )
+
+
+def v2_type_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's English type name written as text and read back strictly."""
+    t = _translated(spark, folder)
+    return t.select(
+        "response_id",
+        "pos",
+        F.col("type_name").alias("written_name"),
+        LG.check_type_name(F.col("type_name")).alias("read_name"),
+    )
+
+
+def v2_encode_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Translated legacy records as topic messages (quoted-id key, English value)."""
+    return LG.encode(_translated(spark, folder)).select("response_id", "pos", "msg_key", "msg_value")
+
+
+def v2_read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoded legacy records read back into typed records."""
+    msgs = LG.encode(_translated(spark, folder)).select("response_id", "pos", "msg_key", "msg_value")
+    back = LG.read_wire(msgs)
+    return back.select(
+        "response_id",
+        "pos",
+        F.col("record.id").alias("record_id"),
+        F.col("record.disruption.type").alias("disruption_type"),
+        F.col("record.disruption.priority").alias("priority"),
+        F.size("record.disruption.trajectories").alias("n_trajectories"),
+    )
+
+
+def v2_flatten_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per trajectory station of every translated legacy record."""
+    return LG.trajectory_stations(_translated(spark, folder))
+
+
+def legacy_station_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The old three-column station table from legacy bodies, without repeated rows."""
+    rows = LG.trajectory_stations(_translated(spark, folder))
+    return rows.select("station_code", "start_time", "end_time").distinct()

@@ -39,7 +39,7 @@ def legacy_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded-record topic stored as a table."""
-    return read_table(spark, folder, "record_messages")
+    return spread(read_table(spark, folder, "record_messages"), "topic_offset")
 
 
 def stored_stations(spark: SparkSession, folder: str) -> DataFrame:
