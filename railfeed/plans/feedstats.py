@@ -237,3 +237,14 @@ def station_catalog(dec: DataFrame) -> DataFrame:
         F.col("c.lng").alias("lng"),
         "n_records",
     )
+
+
+# Reference SQL (DuckDB) over a view named feed_responses.
+
+LATE_POLLS_SQL = """
+SELECT a.response_id, a.fetched_at, a.received_at, count(*) AS overtaken_by,
+       CAST(trunc(epoch_us(a.received_at - a.fetched_at) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM feed_responses a JOIN feed_responses b
+  ON b.response_id > a.response_id AND b.received_at < a.received_at
+GROUP BY a.response_id, a.fetched_at, a.received_at
+"""

@@ -169,3 +169,93 @@ def overlapping_disruptions(stored: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports above, over a view named disruptions.
+
+STATION_DISRUPTION_COUNTS_SQL = """
+SELECT station_uic_code,
+       count(DISTINCT disruption_id) AS n_disruptions,
+       count(*) AS n_rows,
+       count(DISTINCT direction) AS n_directions
+FROM disruptions
+GROUP BY station_uic_code
+"""
+
+STATION_DAILY_COUNTS_SQL = """
+SELECT station_uic_code, substr(start_time, 1, 10) AS start_date,
+       count(DISTINCT disruption_id) AS n_disruptions
+FROM disruptions
+GROUP BY 1, 2
+"""
+
+TOP_STATIONS_SQL = """
+WITH counts AS (
+  SELECT station_uic_code, count(DISTINCT disruption_id) AS n_disruptions
+  FROM disruptions GROUP BY 1),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY n_disruptions DESC, station_uic_code) AS rank
+  FROM counts),
+codes AS (
+  SELECT station_uic_code, station_code,
+         row_number() OVER (PARTITION BY station_uic_code
+                            ORDER BY count(*) DESC, station_code) AS rn
+  FROM disruptions WHERE station_code IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.station_uic_code, c.station_code, r.n_disruptions
+FROM ranked r LEFT JOIN codes c ON c.station_uic_code = r.station_uic_code AND c.rn = 1
+WHERE r.rank <= 20
+"""
+
+# Feed time text to an instant: YYYY-MM-DDTHH:MM:SS followed by +HHMM or -HHMM.
+_INSTANT_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[+-][0-9]{{4}}') "
+    "THEN epoch(try_strptime({c}, '%Y-%m-%dT%H:%M:%S%z')) END"
+)
+
+DISRUPTION_DURATIONS_SQL = f"""
+SELECT disruption_id, start_time, end_time,
+       CAST(trunc(({_INSTANT_SQL.format(c='end_time')} - {_INSTANT_SQL.format(c='start_time')}) / 60) AS BIGINT)
+         AS duration_minutes,
+       count(DISTINCT station_uic_code) AS n_stations
+FROM disruptions
+GROUP BY disruption_id, start_time, end_time
+"""
+
+STATION_PAIRS_CODISRUPTED_SQL = """
+WITH m AS (SELECT DISTINCT disruption_id, start_time, direction, station_uic_code FROM disruptions)
+SELECT a.station_uic_code AS station_a, b.station_uic_code AS station_b,
+       count(DISTINCT a.disruption_id) AS n_disruptions
+FROM m a JOIN m b
+  ON a.disruption_id = b.disruption_id AND a.start_time = b.start_time
+ AND a.direction = b.direction AND a.station_uic_code < b.station_uic_code
+GROUP BY 1, 2
+"""
+
+OVERLAPPING_DISRUPTIONS_SQL = f"""
+WITH p AS (
+  SELECT station_uic_code, disruption_id,
+         {_INSTANT_SQL.format(c='start_time')} AS s,
+         {_INSTANT_SQL.format(c='end_time')} AS e, end_time
+  FROM disruptions),
+ok AS (SELECT * FROM p WHERE s IS NOT NULL AND (end_time IS NULL OR e IS NOT NULL))
+SELECT DISTINCT a.station_uic_code, a.disruption_id AS disruption_a, b.disruption_id AS disruption_b
+FROM ok a JOIN ok b
+  ON a.station_uic_code = b.station_uic_code AND a.disruption_id < b.disruption_id
+ AND (b.e IS NULL OR a.s < b.e) AND (a.e IS NULL OR b.s < a.e)
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+WITH d AS (SELECT *, count(*) OVER (PARTITION BY station_uic_code, disruption_id, start_time, direction) AS n
+           FROM disruptions)
+SELECT station_uic_code, disruption_id, start_time, direction, rule FROM (
+  SELECT *, 'not_null:start_time' AS rule FROM d WHERE start_time IS NULL
+  UNION ALL SELECT *, 'not_null:disruption_id' FROM d WHERE disruption_id IS NULL
+  UNION ALL SELECT *, 'not_null:station_uic_code' FROM d WHERE station_uic_code IS NULL
+  UNION ALL SELECT *, 'not_null:country_code' FROM d WHERE country_code IS NULL
+  UNION ALL SELECT *, 'not_null:direction' FROM d WHERE direction IS NULL
+  UNION ALL SELECT *, 'too_long:station_code' FROM d WHERE length(station_code) > 100
+  UNION ALL SELECT *, 'too_long:start_time' FROM d WHERE length(start_time) > 100
+  UNION ALL SELECT *, 'too_long:end_time' FROM d WHERE length(end_time) > 100
+  UNION ALL SELECT *, 'duplicate_key' FROM d WHERE n > 1)
+"""

@@ -75,3 +75,25 @@ __all__ = [
     "replay_audit",
     "topic_records",
 ]
+
+
+# Reference SQL (DuckDB) over a view named record_messages.
+
+TOPIC_REPLAY_AUDIT_SQL = """
+SELECT topic_partition, topic_offset, count(*) AS copies,
+       count(DISTINCT (topic_partition, topic_offset, msg_key, msg_value, produced_at,
+                       poll_offset, poll_pos)) = 1 AS identical
+FROM record_messages
+GROUP BY topic_partition, topic_offset
+HAVING count(*) > 1
+"""
+
+TOPIC_PARTITION_SUMMARY_SQL = """
+SELECT topic_partition,
+       count(DISTINCT topic_offset) AS messages,
+       count(DISTINCT msg_key) AS distinct_keys,
+       min(topic_offset) AS min_offset, max(topic_offset) AS max_offset,
+       min(produced_at) AS first_produced, max(produced_at) AS last_produced
+FROM record_messages
+GROUP BY topic_partition
+"""
