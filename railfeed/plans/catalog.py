@@ -544,3 +544,34 @@ def decode_feed(spark: SparkSession, folder: str) -> DataFrame:
     job = _stream_job(spark, "decode_feed", folder)
     SJ.decode_feed(spark, folder, job)
     return SJ.output(spark, job, SJ.DECODED_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# The station network
+
+
+def _graph(spark: SparkSession, folder: str):
+    from railfeed.operators.graph import station_graph
+
+    return station_graph(_decoded(spark, folder))
+
+
+def station_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected parts of the network of neighbouring stations."""
+    from railfeed.operators.graph import connected_components
+
+    return connected_components(*_graph(spark, folder))
+
+
+def station_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of each station in the network of neighbouring stations."""
+    from railfeed.operators.graph import page_rank
+
+    return page_rank(*_graph(spark, folder))
+
+
+def hops_from_station(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """Hops from one station (default: the smallest code) to every reachable station."""
+    from railfeed.operators.graph import hops_from
+
+    return hops_from(*_graph(spark, folder), source=source)
