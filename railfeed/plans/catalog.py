@@ -575,3 +575,21 @@ def hops_from_station(spark: SparkSession, folder: str, source: str | None = Non
     from railfeed.operators.graph import hops_from
 
     return hops_from(*_graph(spark, folder), source=source)
+
+
+# ---------------------------------------------------------------------------
+# Learning from first versions
+
+
+def predict_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted minutes of held-out disruptions from their first version."""
+    from railfeed.operators import learn
+
+    return learn.predict_duration(_first_versions(spark, folder))
+
+
+def classify_planned(spark: SparkSession, folder: str) -> DataFrame:
+    """Planned maintenance or not, predicted for held-out disruptions without their type."""
+    from railfeed.operators import learn
+
+    return learn.classify_planned(_first_versions(spark, folder))
