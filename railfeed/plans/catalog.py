@@ -593,3 +593,46 @@ def classify_planned(spark: SparkSession, folder: str) -> DataFrame:
     from railfeed.operators import learn
 
     return learn.classify_planned(_first_versions(spark, folder))
+
+
+# ---------------------------------------------------------------------------
+# Snapshots and the scraped topic
+
+
+def ingest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per top-level JSON value of every poll body, in poll order.
+
+    Bodies that are not a sequence of complete JSON values give no rows; see
+    ``malformed_bodies`` for the quarantine.
+    """
+    from railfeed.sources.feed import explode_snapshots as split
+
+    configure(spark)
+    resp = tables.feed_responses(spark, folder).select("response_id", "fetched_at", "body")
+    snaps = split(resp, "body", with_text=True)
+    return snaps.select(
+        "response_id", F.col("value_index").cast("int"), "fetched_at", F.col("text").alias("snapshot")
+    )
+
+
+def malformed_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of poll bodies that are not a sequence of complete JSON values."""
+    from railfeed.sources.feed import malformed
+
+    configure(spark)
+    return malformed(tables.feed_responses(spark, folder))
+
+
+def publish_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every snapshot as a compact JSON record under an empty key, in snapshot order."""
+    from railfeed.sources.feed import explode_snapshots as split
+
+    configure(spark)
+    resp = tables.feed_responses(spark, folder).select("response_id", "body")
+    snaps = split(resp, "body")
+    return snaps.select(
+        "response_id",
+        F.col("value_index").cast("int"),
+        F.lit("").alias("msg_key"),
+        F.to_json(F.col("doc")).alias("msg_value"),
+    )

@@ -162,3 +162,19 @@ def body_class(doc: Column, body: Column) -> Column:
         .when(as_array(doc).isNotNull(), F.lit("array"))
         .otherwise(F.lit("other_json"))
     )
+
+
+def malformed(df: DataFrame, body: str = "body") -> DataFrame:
+    """Rows whose body is not a sequence of complete JSON values (kept for inspection)."""
+    probe, fast = "__probe", "__fast"
+    b = F.col(body)
+    staged = with_materialized(df, probe, _probe(b)).withColumn(
+        fast,
+        F.coalesce(
+            (F.size(F.col(probe)) == 2)
+            & (F.try_variant_get(F.col(probe)[1], "$", "string") == F.lit(_END_VALUE)),
+            F.lit(False),
+        ),
+    )
+    spans = with_materialized(staged, "__spans", _spans_udf(F.when(~F.col(fast), b)))
+    return spans.where(~F.col(fast) & F.col("__spans").isNull()).drop(probe, fast, "__spans")
