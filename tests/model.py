@@ -151,3 +151,48 @@ def station_table(rows):
                     key = tuple(row[c] for c in S.STATION_KEY)
                     table.setdefault(key, row)
     return list(table.values())
+
+
+def typed(v, t):
+    """Canonical typed value of a fitting JSON value (unknown keys dropped)."""
+    if v is None:
+        return None
+    if isinstance(t, Struct):
+        return tuple((f.name, typed(v.get(f.json_key), f.type)) for f in t.fields)
+    if isinstance(t, Arr):
+        return tuple(typed(x, t.elem) for x in v)
+    if t == INT:
+        return int(_as_decimal(v))
+    if t == DOUBLE:
+        return float(_as_decimal(v))
+    return v
+
+
+def decoded_one_message(rows):
+    """(response_id, pos, kind, id, content) of decoded elements, bodies as one message."""
+    out = []
+    for rid, pos, e in elements_one_message(rows):
+        k = kind(e)
+        if k is None:
+            continue
+        spec = S.DISRUPTION_V3 if k == S.KIND_DISRUPTION else S.CALAMITY
+        out.append((rid, pos, k, e["id"], (k, typed(e, spec)), e))
+    return out
+
+
+def versions(decoded):
+    by_id = {}
+    for rid, pos, k, i, content, _ in sorted(decoded, key=lambda r: (r[0], r[1])):
+        by_id.setdefault(i, []).append((rid, k, content))
+    out = {}
+    for i, seq in by_id.items():
+        runs = []
+        for rid, k, content in seq:
+            if runs and runs[-1]["content"] == content:
+                runs[-1]["last"] = rid
+                runs[-1]["n"] += 1
+            else:
+                runs.append({"content": content, "kind": k, "first": rid, "last": rid, "n": 1})
+        for no, r in enumerate(runs, 1):
+            out[(i, no)] = (r["kind"], r["first"], r["last"], r["n"])
+    return out
