@@ -132,10 +132,10 @@ def station_rows(record):
             }
 
 
-def station_table(rows):
-    """The station table from poll rows (bodies split into values)."""
+def station_table(rows, order=("response_id",)):
+    """The station table from poll rows (bodies split into values), rows taken in ``order``."""
     seen, table = set(), {}
-    for r in sorted(rows, key=lambda r: r["response_id"]):
+    for r in sorted(rows, key=lambda r: tuple(r[c] for c in order)):
         vals = values(r["body"]) or []
         for _, v in vals:
             if not isinstance(v, list):
