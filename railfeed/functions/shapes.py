@@ -175,10 +175,24 @@ def _lit(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _deferred(f: Fld) -> bool:
+    """Optional structs and arrays stay VARIANT in the skeleton.
+
+    Spark's cast to a struct turns a nested member of the wrong JSON type
+    into null, which for an optional member would read as "absent".  Such
+    members are therefore kept as VARIANT and cast on their own, where a
+    failed cast is visible.
+    """
+    return not f.required and not _is_scalar(f.type)
+
+
 def skeleton_ddl(t) -> str:
     """DDL of the skeleton of a spec: its structs and arrays, scalars as variant."""
     if isinstance(t, Struct):
-        inner = ",".join(f"{quote(f.json_key)}:{skeleton_ddl(f.type)}" for f in t.fields)
+        inner = ",".join(
+            f"{quote(f.json_key)}:{'variant' if _deferred(f) else skeleton_ddl(f.type)}"
+            for f in t.fields
+        )
         return f"struct<{inner}>"
     if isinstance(t, Arr):
         return f"array<{skeleton_ddl(t.elem)}>"
@@ -264,12 +278,25 @@ def _present_sql(x: str, t) -> str:
     return f"({x} IS NOT NULL)"
 
 
+def _deferred_cast(fx: str, t) -> str:
+    return f"try_variant_get({fx}, '$', {_lit(skeleton_ddl(t))})"
+
+
 def _fits_sql(x: str, t, depth: int) -> str:
     """SQL: whether a present skeleton value ``x`` fits ``t``."""
     if isinstance(t, Struct):
         parts = []
         for f in t.fields:
             fx = f"{x}.{quote(f.json_key)}"
+            if _deferred(f):
+                # bind the cast once: exists(array(v), s -> ...) evaluates v one time
+                sv = f"s{depth}_{len(parts)}"
+                fit = (
+                    f"exists(array({_deferred_cast(fx, f.type)}), "
+                    f"{sv} -> {sv} IS NOT NULL AND {_fits_sql(sv, f.type, depth + 1)})"
+                )
+                parts.append(f"(NOT ({fx} IS NOT NULL AND NOT is_variant_null({fx})) OR {fit})")
+                continue
             present = _present_sql(fx, f.type)
             inner = _fits_sql(fx, f.type, depth)
             if f.required:
@@ -287,11 +314,20 @@ def _fits_sql(x: str, t, depth: int) -> str:
 def _typed_sql(x: str, t, depth: int) -> str:
     """SQL: typed value of a skeleton value ``x`` that fits ``t``."""
     if isinstance(t, Struct):
-        members = ", ".join(
-            f"{_lit(f.name)}, {_typed_sql(f'{x}.{quote(f.json_key)}', f.type, depth)}"
-            for f in t.fields
-        )
-        return f"CASE WHEN {x} IS NOT NULL THEN named_struct({members}) END"
+        members = []
+        for n, f in enumerate(t.fields):
+            fx = f"{x}.{quote(f.json_key)}"
+            if _deferred(f):
+                sv = f"s{depth}_{n}"
+                value = (
+                    f"CASE WHEN {fx} IS NOT NULL AND NOT is_variant_null({fx}) THEN "
+                    f"element_at(transform(array({_deferred_cast(fx, f.type)}), "
+                    f"{sv} -> {_typed_sql(sv, f.type, depth + 1)}), 1) END"
+                )
+            else:
+                value = _typed_sql(fx, f.type, depth)
+            members.append(f"{_lit(f.name)}, {value}")
+        return f"CASE WHEN {x} IS NOT NULL THEN named_struct({', '.join(members)}) END"
     if isinstance(t, Arr):
         el = f"el{depth}"
         return f"transform({x}, {el} -> {_typed_sql(el, t.elem, depth + 1)})"
