@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -64,27 +65,26 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be set (a folder every executor can reach).  In
     local mode, and only when nothing is set, a fresh folder is created and
-    registered, as tests do.
+    registered, as tests do.  DataFrame checkpoints go to the same place.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        getter = getattr(sc, "getCheckpointDir", None)
-        root = getter() if getter else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="railfeed-state-")
         sc.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, under the checkpoint root.
+    """A new folder for one run of a job, under the checkpoint root.
 
-    Reruns over the same inputs reuse the folder, so idempotent writers can
-    prove they add nothing twice.
+    Each run gets its own folder (named by the job, a digest of its inputs
+    and a unique run id), so a run never picks up state left by another.
+    Jobs that resume after a stop are given their folder by the caller.
     """
     tag = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/railfeed/{job}/{tag}"
+    return f"{checkpoint_root(spark)}/railfeed/{job}/{tag}-{uuid.uuid4().hex[:12]}"

@@ -20,9 +20,7 @@ def spark():
     session = builder("local[4]", app="railfeed-tests", shuffle_partitions=4).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="railfeed-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="railfeed-tests-"))
     configure(session)
     yield session
     session.stop()
