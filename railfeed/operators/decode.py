@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railfeed import schemas as S
+from railfeed.functions.plan_tools import with_materialized
 from railfeed.functions.shapes import INT, as_array, json_type, member, typed_value, with_fit
 from railfeed.sources.feed import body_class, with_single_value
 
@@ -29,13 +30,14 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
 
 def parsed_snapshots(responses: DataFrame) -> DataFrame:
     """One row per body that is exactly one JSON value, with its type and array length."""
-    parsed = parse_bodies(responses).where(F.col("doc").isNotNull())
-    arr = as_array(F.col("doc"))
-    return parsed.select(
+    parsed = parse_bodies(responses.select("response_id", "body")).where(F.col("doc").isNotNull())
+    staged = with_materialized(parsed, "__arr", as_array(F.col("doc")))
+    doc_type = F.when(F.col("__arr").isNotNull(), F.lit("array")).otherwise(json_type(F.col("doc")))
+    return staged.select(
         "response_id",
-        json_type(F.col("doc")).alias("doc_type"),
-        F.size(arr).alias("n_elements"),
-    ).withColumn("n_elements", F.when(F.col("doc_type") == "array", F.col("n_elements")))
+        doc_type.alias("doc_type"),
+        F.when(F.col("__arr").isNotNull(), F.size("__arr")).alias("n_elements"),
+    )
 
 
 def explode_elements(parsed: DataFrame, doc: str = "doc", keep=()) -> DataFrame:
@@ -129,9 +131,13 @@ def rejects(responses: DataFrame) -> DataFrame:
     Each body is parsed once: a bad body becomes one placeholder entry and a
     good one its elements, and a single generator unnests both.
     """
-    parsed = parse_bodies(responses)
+    parsed = with_materialized(
+        parse_bodies(responses.select("response_id", "status_code", "body")),
+        "__arr",
+        as_array(F.col("doc")),
+    )
     doc = F.col("doc")
-    arr = as_array(doc)
+    arr = F.col("__arr")
     bad = F.array(
         F.struct(
             F.lit(None).cast("int").alias("pos"),

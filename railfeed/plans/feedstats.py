@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railfeed import schemas as S
+from railfeed.functions.plan_tools import with_materialized
 from railfeed.functions.shapes import as_array
 from railfeed.functions.times import utc_hour
 from railfeed.operators.decode import ELEMENT, parse_bodies, with_kind
@@ -20,12 +21,12 @@ def _element_counts(responses: DataFrame, keep) -> DataFrame:
     so bodies with no elements keep one row.
     """
     parsed = parse_bodies(responses.select("response_id", "body", *keep))
-    arr = as_array(F.col("doc"))
-    rows = parsed.select(
+    staged = with_materialized(parsed, "__arr", as_array(F.col("doc")))
+    rows = staged.select(
         "response_id",
         *keep,
-        F.when(arr.isNotNull(), F.lit(True)).otherwise(F.lit(False)).alias("is_array"),
-        F.posexplode_outer(arr).alias("pos", ELEMENT),
+        F.col("__arr").isNotNull().alias("is_array"),
+        F.posexplode_outer("__arr").alias("pos", ELEMENT),
     )
     rows = with_kind(rows).withColumn(
         "record_id",
