@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railfeed import schemas as S
 from railfeed.functions.shapes import json_type
@@ -276,7 +277,7 @@ def write_station_partitions(spark: SparkSession, folder: str) -> DataFrame:
         .partitionBy("start_date")
         .parquet(out)
     )
-    schema = S.STATION_SCHEMA.add("start_date", "string")
+    schema = T.StructType(S.STATION_SCHEMA.fields + [T.StructField("start_date", T.StringType())])
     back = spark.read.schema(schema).parquet(out)
     return back.select("start_date", *S.STATION_COLUMNS)
 

@@ -275,7 +275,7 @@ def daily_latest(spark: SparkSession, job_dir: str) -> DataFrame:
     """The latest count per day over all written batches."""
     from railfeed.operators.dedup import last_per_key
 
-    schema = DAILY_SCHEMA.add("epoch", T.LongType())
+    schema = T.StructType(DAILY_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
     written = spark.read.schema(schema).parquet(f"{job_dir}/data")
     latest = last_per_key(written, ["day"], ["epoch"])
     return latest.where(F.col("distinct_records") > 0).select("day", "distinct_records", "polls")
@@ -365,3 +365,77 @@ def decode_feed(spark: SparkSession, source: str, job_dir: str, max_files: int |
     dec = classify(explode_elements(parsed)).where(F.col("kind").isNotNull())
     enc = encode_records(with_skeletons(dec, ELEMENT))
     return _run(enc.select(*DECODED_SCHEMA.fieldNames()), job_dir)
+
+
+# ---------------------------------------------------------------------------
+# Loading the station table from a topic
+
+
+def load_station_rows_stream(
+    spark: SparkSession,
+    source: str,
+    job_dir: str,
+    stored: str | None = None,
+    max_files: int | None = None,
+):
+    """Append new station rows from a stream of disruption messages.
+
+    Each micro-batch flattens its disruption messages, keeps the first row
+    per key in (offset, section, station) order, drops keys already in the
+    table (``stored``, a folder of Parquet files with the seven columns, plus
+    every batch this job appended), checks constraints and writes the rest
+    to ``data/batch=<id>``.  A retried batch overwrites its own folder, so it
+    is counted once; the anti-join makes a replay of old messages add nothing.
+    """
+    from railfeed.operators.dedup import first_per_key
+    from railfeed.operators.maintenance import rows_to_insert
+    from railfeed.plans.topics import candidate_station_rows
+
+    configure(spark)
+    recs = read_records(table_stream(spark, source, TOPIC, max_files))
+    out = f"{job_dir}/data"
+
+    def load(batch: DataFrame, epoch: int) -> None:
+        rows = candidate_station_rows(batch)
+        first = first_per_key(rows, S.STATION_KEY, ["topic_offset", "section_pos", "station_pos"])
+        targets = []
+        if stored:
+            targets.append(spark.read.schema(S.STATION_SCHEMA).parquet(stored))
+        done = _appended(spark, out, before=epoch)
+        if done is not None:
+            targets.append(done)
+        new = first
+        for t in targets:
+            new = rows_to_insert(new, t)
+        new = enforce_station_constraints(new.select(*S.STATION_COLUMNS))
+        new.write.mode("overwrite").parquet(f"{out}/batch={epoch}")
+
+    q = (
+        recs.writeStream.option("checkpointLocation", f"{job_dir}/checkpoint")
+        .foreachBatch(load)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q
+
+
+def _appended(spark: SparkSession, out: str, before: int):
+    """Rows this job appended in batches before ``before`` (None if none yet)."""
+    import os
+
+    local = out[len("file:"):] if out.startswith("file:") else out
+    if "://" not in local and not os.path.isdir(local):
+        return None
+    schema = T.StructType(S.STATION_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+    try:
+        done = spark.read.schema(schema).parquet(out)
+    except Exception:
+        return None
+    return done.where(F.col("batch") < before).select(*S.STATION_COLUMNS)
+
+
+def appended_rows(spark: SparkSession, job_dir: str) -> DataFrame:
+    return spark.read.schema(T.StructType(S.STATION_SCHEMA.fields + [T.StructField("batch", T.LongType())])).parquet(f"{job_dir}/data").select(
+        *S.STATION_COLUMNS
+    )

@@ -110,3 +110,25 @@ def test_scan_topic_reads_each_row_once(spark, scratch):
         (r["topic_partition"], r["topic_offset"], r["msg_key"], r["msg_value"]) for r in t.to_pylist()
     )
     assert got == expected
+
+
+def test_load_stream_appends_each_key_once(spark, scratch):
+    from railfeed.plans import catalog as C
+
+    folder = sample("sf0.01")
+    t = pq.read_table(os.path.join(folder, "record_messages.parquet")).sort_by("topic_offset")
+    chunks = [t.slice(i, 500) for i in range(0, t.num_rows, 500)]
+    src = os.path.join(scratch, "src")
+    job = os.path.join(scratch, "job")
+    _write_chunks(t, src, "record_messages", chunks[:2])
+    stored = os.path.join(folder, "disruptions.parquet")
+    SJ.load_station_rows_stream(spark, src, job, stored=stored, max_files=1)
+    for n, c in enumerate(chunks[2:], 2):
+        pq.write_table(c, os.path.join(src, f"record_messages-{n:03d}.parquet"))
+    SJ.load_station_rows_stream(spark, src, job, stored=stored, max_files=1)
+    # a replay of the first file adds nothing
+    pq.write_table(chunks[0], os.path.join(src, "record_messages-999.parquet"))
+    SJ.load_station_rows_stream(spark, src, job, stored=stored, max_files=1)
+    got = Counter(tuple(r) for r in SJ.appended_rows(spark, job).collect())
+    expected = Counter(tuple(r) for r in C.load_station_rows(spark, folder).collect())
+    assert got == expected
