@@ -112,3 +112,104 @@ def with_neighbours(df: DataFrame, order: str, prev: str, nxt: str) -> DataFrame
         .join(next_side, "__seq", "left")
         .drop("__seq")
     )
+
+
+def with_runs(df: DataFrame, order: Sequence[str], key: str, value: str, out: str) -> DataFrame:
+    """Add ``out``: the 1-based number of the run of equal ``value`` within ``key``.
+
+    Rows are taken in ``order`` (which must start with ``key``).  A new run
+    starts at a key's first row and wherever ``value`` differs from the row
+    before (null equals null).  The table is range-partitioned on ``order``,
+    so one key may span several partitions (a key holding a large share of
+    the rows is split across tasks); three scans carry the last row and the
+    running count across partition boundaries.
+    """
+    ranged = _ranged(df, order)
+
+    def last_rows(batches):
+        import pyspark
+
+        pid = pyspark.TaskContext.get().partitionId()
+        last = None
+        for b in batches:
+            if len(b):
+                last = (b[key].iloc[-1], b[value].iloc[-1])
+        yield pd.DataFrame({"pid": [pid], "k": [None if last is None else last[0]],
+                            "v": [None if last is None else last[1]], "has": [last is not None]})
+
+    lasts = {r.pid: r for r in ranged.mapInPandas(last_rows, "pid int, k string, v string, has boolean").collect()}
+    prev_row, carry_last = None, {}
+    for pid in sorted(lasts):
+        carry_last[pid] = prev_row
+        if lasts[pid].has:
+            prev_row = (lasts[pid].k, lasts[pid].v)
+
+    def _flags(b, before):
+        k, v = b[key], b[value]
+        pk, pv = k.shift(1), v.shift(1)
+        if len(b) and before is not None:
+            pk.iloc[0], pv.iloc[0] = before
+        same_key = pk.eq(k)
+        same_value = pv.eq(v) | (pv.isna() & v.isna())
+        return (~(same_key & same_value)).astype("int64")
+
+    def segments(batches):
+        import pyspark
+
+        pid = pyspark.TaskContext.get().partitionId()
+        before = carry_last.get(pid)
+        first_key, last_key, seg, only_one = None, None, 0, True
+        for b in batches:
+            if not len(b):
+                continue
+            f = _flags(b, before)
+            for kk, ff in zip(b[key], f):
+                if first_key is None:
+                    first_key = kk
+                if kk != last_key:
+                    if last_key is not None:
+                        only_one = False
+                    last_key, seg = kk, 0
+                seg += int(ff)
+            before = (b[key].iloc[-1], b[value].iloc[-1])
+        yield pd.DataFrame({"pid": [pid], "first": [first_key], "last": [last_key],
+                            "seg": [seg], "one": [only_one and first_key is not None]})
+
+    segs = {r.pid: r for r in ranged.mapInPandas(
+        segments, "pid int, first string, last string, seg long, one boolean").collect()}
+    carry_count, running = {}, None
+    for pid in sorted(segs):
+        carry_count[pid] = running
+        s = segs[pid]
+        if s.last is None:
+            continue
+        if s.one and running is not None and running[0] == s.last:
+            running = (s.last, running[1] + s.seg)
+        else:
+            running = (s.last, s.seg)
+
+    schema = T.StructType(ranged.schema.fields + [T.StructField(out, T.IntegerType(), False)])
+
+    def number(batches):
+        import pyspark
+
+        pid = pyspark.TaskContext.get().partitionId()
+        before = carry_last.get(pid)
+        cur = carry_count.get(pid)
+        cur_key, cur_n = (cur if cur is not None else (None, 0))
+        for b in batches:
+            if not len(b):
+                continue
+            f = _flags(b, before)
+            nums = []
+            for kk, ff in zip(b[key], f):
+                if kk != cur_key:
+                    cur_key, cur_n = kk, 0
+                cur_n += int(ff)
+                nums.append(cur_n)
+            b = b.copy()
+            b[out] = pd.Series(nums, index=b.index, dtype="int32")
+            before = (b[key].iloc[-1], b[value].iloc[-1])
+            yield b
+
+    return ranged.mapInPandas(number, schema)

@@ -17,7 +17,7 @@ from railfeed.functions.times import feed_epoch_seconds, feed_instant, minutes_b
 from railfeed.operators.codec import encode_value, with_skeletons
 from railfeed.operators.decode import ELEMENT, classify, explode_elements, parse_bodies
 from railfeed.operators.dedup import first_per_key
-from railfeed.operators.ordered import with_global_index, with_neighbours
+from railfeed.operators.ordered import with_global_index, with_neighbours, with_runs
 
 
 
@@ -68,12 +68,15 @@ def latest_version(dec: DataFrame) -> DataFrame:
 
 
 def disruption_versions(dec: DataFrame) -> DataFrame:
-    """Runs of equal content per id, in (response_id, pos) order."""
+    """Runs of equal content per id, in (response_id, pos) order.
+
+    Runs are numbered by an ordered scan over range partitions of
+    (record_id, response_id, pos) rather than a window per id, so an id seen
+    in every poll is spread over many tasks; the per-run summaries are then
+    ordinary aggregations.
+    """
     c = with_content(dec).select("record_id", "response_id", "pos", "kind", "content")
-    w = Window.partitionBy("record_id").orderBy("response_id", "pos")
-    flagged = c.withColumn(
-        "__new", F.when(F.lag("content").over(w).eqNullSafe(F.col("content")), 0).otherwise(1)
-    ).withColumn("version_no", F.sum("__new").over(w).cast("int"))
+    flagged = with_runs(c, ["record_id", "response_id", "pos"], "record_id", "content", "version_no")
     return flagged.groupBy("record_id", "version_no").agg(
         F.min_by("kind", _order()).alias("kind"),
         F.min("response_id").alias("first_response_id"),
