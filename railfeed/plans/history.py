@@ -285,7 +285,8 @@ def duration_by_cause(responses: DataFrame) -> DataFrame:
     e = F.col(ELEMENT)
     spans = F.try_variant_get(e, "$.timespans", "array<struct<cause:struct<label:string>>>")
     with_cause = F.filter(spans, lambda s: s["cause"].isNotNull())
-    cause = F.lower(F.trim(F.element_at(with_cause, 1)["cause"]["label"]))
+    label = F.element_at(with_cause, 1)["cause"]["label"]
+    cause = F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
     rows = first.select(
         F.when(F.size(with_cause) > 0, cause).alias("cause"),
         minutes_between(
