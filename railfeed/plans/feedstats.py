@@ -10,7 +10,7 @@ from railfeed.functions.plan_tools import with_materialized
 from railfeed.functions.shapes import as_array
 from railfeed.functions.times import utc_hour
 from railfeed.operators.decode import ELEMENT, parse_bodies, with_kind
-from railfeed.operators.ordered import with_max_before
+from railfeed.operators.ordered import with_global_index, with_max_before
 from railfeed.sources.feed import body_class
 
 
@@ -87,33 +87,71 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
 def late_polls(responses: DataFrame) -> DataFrame:
     """Polls received after a later poll was.
 
-    A distributed running maximum of response_id in (received_at,
-    response_id) order finds the late polls (a later id arrived first).  The
-    overtaking rows of each late poll are then counted with a join that only
-    involves late polls and rows received before them with a higher id.
+    A poll L is late when some row X has a higher response_id and an earlier
+    received_at; overtaken_by counts such X.  Rows are numbered in arrival
+    order (a distributed ordered scan) and cut into blocks, one per
+    partition.  A distributed running maximum of response_id finds the late
+    polls.  Each block is summarised (id range, size); the summaries are
+    bounded by the partition count, so they are broadcast.  A block received
+    wholly before L counts all its rows when its smallest id exceeds L's,
+    none when its largest does not; only the remaining blocks are compared
+    row by row, with an equi-join on the block number.
     """
     base = responses.select("response_id", "fetched_at", "received_at")
-    scanned = with_max_before(base, ["received_at", "response_id"], "response_id", "max_before")
+    arrival = ["received_at", "response_id"]
+    scanned = with_max_before(base, arrival, "response_id", "max_before")
     late = scanned.where(F.col("max_before") > F.col("response_id")).select(
-        "response_id", "fetched_at", "received_at"
+        F.col("response_id").alias("l_id"), F.col("fetched_at"), F.col("received_at").alias("l_recv")
     )
-    others = base.select(
-        F.col("response_id").alias("o_id"), F.col("received_at").alias("o_received")
+    numbered = with_global_index(base.select("response_id", "received_at"), arrival, "seq")
+    n = numbered.count()
+    blocks = max(base.sparkSession.sparkContext.defaultParallelism, 1)
+    size = max((n + blocks - 1) // blocks, 1)
+    rows = numbered.select(
+        (F.col("seq") / F.lit(size)).cast("long").alias("block"),
+        F.col("response_id").alias("x_id"),
+        F.col("received_at").alias("x_recv"),
     )
-    counted = (
-        late.join(
-            others,
-            (F.col("o_id") > F.col("response_id")) & (F.col("o_received") < F.col("received_at")),
+    summary = rows.groupBy("block").agg(
+        F.min("x_id").alias("lo"), F.max("x_id").alias("hi"),
+        F.min("x_recv").alias("first_recv"), F.max("x_recv").alias("last_recv"),
+        F.count(F.lit(1)).alias("rows"),
+    )
+    # blocks that can hold overtakers: started arriving before L and hold a higher id
+    pairs = late.join(
+        F.broadcast(summary),
+        (F.col("first_recv") < F.col("l_recv")) & (F.col("hi") > F.col("l_id")),
+    )
+    full = (F.col("last_recv") < F.col("l_recv")) & (F.col("lo") > F.col("l_id"))
+    none = F.lit(False)
+    counted_whole = (
+        pairs.where(full).groupBy("l_id").agg(F.sum("rows").alias("whole"))
+    )
+    partial = pairs.where(~full & ~none).select("l_id", "l_recv", "block")
+    counted_rows = (
+        partial.join(rows, "block")
+        .where((F.col("x_id") > F.col("l_id")) & (F.col("x_recv") < F.col("l_recv")))
+        .groupBy("l_id")
+        .agg(F.count(F.lit(1)).alias("some"))
+    )
+    out = (
+        late.join(counted_whole, "l_id", "left")
+        .join(counted_rows, "l_id", "left")
+        .select(
+            F.col("l_id").alias("response_id"),
+            "fetched_at",
+            F.col("l_recv").alias("received_at"),
+            (F.coalesce("whole", F.lit(0)) + F.coalesce("some", F.lit(0))).cast("bigint").alias("overtaken_by"),
         )
-        .groupBy("response_id", "fetched_at", "received_at")
-        .agg(F.count(F.lit(1)).alias("overtaken_by"))
     )
-    return counted.select(
+    return out.select(
         "response_id",
         "fetched_at",
         "received_at",
         "overtaken_by",
-        (F.unix_micros("received_at") - F.unix_micros("fetched_at")).__truediv__(F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
+        ((F.unix_micros("received_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000))
+        .cast("bigint")
+        .alias("delay_seconds"),
     )
 
 

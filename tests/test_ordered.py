@@ -39,3 +39,26 @@ def test_global_index_and_running_max(spark):
         expected[i] = best
         best = i if best is None else max(best, i)
     assert got == expected
+
+
+def test_late_polls_against_brute_force(spark):
+    import datetime as dt
+
+    from railfeed.plans.feedstats import late_polls
+
+    # made-up polls: most arrive within seconds, some hours late
+    rng = random.Random(1)
+    t0 = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(1500):
+        f = t0 + dt.timedelta(minutes=i)
+        d = rng.choice([1, 2, 3]) if rng.random() > 0.05 else rng.randint(60, 60 * 30)
+        rows.append((i, f, f + dt.timedelta(seconds=d)))
+    df = spark.createDataFrame(rows, "response_id long, fetched_at timestamp, received_at timestamp")
+    got = {r.response_id: (r.overtaken_by, r.delay_seconds) for r in late_polls(df).collect()}
+    expected = {}
+    for i, f, r in rows:
+        c = sum(1 for j, _, r2 in rows if j > i and r2 < r)
+        if c:
+            expected[i] = (c, int((r - f).total_seconds()))
+    assert got == expected
