@@ -129,12 +129,18 @@ def station_pairs_codisrupted(stored: DataFrame) -> DataFrame:
     ).agg(F.count_distinct(F.col("a.disruption_id")).alias("n_disruptions"))
 
 
-def overlapping_disruptions(stored: DataFrame) -> DataFrame:
+DAY_SECONDS = 86400
+
+
+def overlapping_disruptions(stored: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Pairs of different disruptions whose periods overlap at the same station.
 
-    Rows are reduced to distinct (station, disruption, start, end) instants
-    first; the pair search is an equi-join on the station with the interval
-    condition as a join filter.
+    A band join: each distinct (station, disruption, start, end) period is
+    unnested into the time buckets (days by default) it covers, an open end
+    running to the bucket of the latest start in the table, and periods are
+    joined on (station, bucket).  A pair is kept only in the bucket where
+    its overlap begins, so work follows the number of periods active at the
+    same time and place rather than all pairs at a station.
     """
     per = (
         stored.select(
@@ -153,15 +159,33 @@ def overlapping_disruptions(stored: DataFrame) -> DataFrame:
         .select("station_uic_code", "disruption_id", "s", "e")
         .distinct()
     )
-    a, b = per.alias("a"), per.alias("b")
+    last_start = per.agg(F.max("s")).first()[0]
+    if last_start is None:
+        return stored.sparkSession.createDataFrame(
+            [], "station_uic_code string, disruption_a string, disruption_b string"
+        )
+    b = F.lit(bucket_seconds)
+    first_bucket = F.floor(F.col("s") / b)
+    # an interval [s, e) covers buckets up to (e - 1); an open one up to the last start
+    last_bucket = F.when(
+        F.col("e").isNull(), F.lit(last_start // bucket_seconds)
+    ).otherwise(F.floor((F.col("e") - 1) / b))
+    # a period ending before it starts covers only its start bucket, where any
+    # overlap with it begins
+    spans = per.withColumn(
+        "bucket", F.explode(F.sequence(first_bucket, F.greatest(first_bucket, last_bucket)))
+    )
+    a, c = spans.alias("a"), spans.alias("b")
     cond = (
         (F.col("a.station_uic_code") == F.col("b.station_uic_code"))
+        & (F.col("a.bucket") == F.col("b.bucket"))
         & (F.col("a.disruption_id") < F.col("b.disruption_id"))
         & (F.col("b.e").isNull() | (F.col("a.s") < F.col("b.e")))
         & (F.col("a.e").isNull() | (F.col("b.s") < F.col("a.e")))
+        & (F.col("a.bucket") == F.floor(F.greatest(F.col("a.s"), F.col("b.s")) / b))
     )
     return (
-        a.join(b, cond)
+        a.join(c, cond)
         .select(
             F.col("a.station_uic_code").alias("station_uic_code"),
             F.col("a.disruption_id").alias("disruption_a"),

@@ -62,3 +62,44 @@ def test_late_polls_against_brute_force(spark):
         if c:
             expected[i] = (c, int((r - f).total_seconds()))
     assert got == expected
+
+
+def test_overlaps_against_brute_force(spark):
+    from railfeed.plans.stored import overlapping_disruptions
+
+    # made-up periods at two stations, including open ends, reversed periods and unreadable text
+    rng = random.Random(9)
+    rows = []
+    for n in range(300):
+        st = rng.choice(["8400001", "8400002"])
+        day = rng.randint(1, 20)
+        s = f"2026-03-{day:02d}T{rng.randint(0, 23):02d}:00:00+0100"
+        kind = rng.random()
+        if kind < 0.1:
+            e = None
+        elif kind < 0.15:
+            e = f"2026-03-{day:02d}T00:00:00+0000"
+        elif kind < 0.17:
+            e = "soon"
+        else:
+            e = f"2026-03-{min(day + rng.randint(0, 3), 28):02d}T{rng.randint(0, 23):02d}:30:00+0100"
+        rows.append((None, s, e, f"d{n % 120}", st, "NL", "BOTH"))
+    df = spark.createDataFrame(rows, "station_code string, start_time string, end_time string, "
+                               "disruption_id string, station_uic_code string, country_code string, direction string")
+    import datetime as dt
+
+    def t(x):
+        try:
+            return dt.datetime.strptime(x, "%Y-%m-%dT%H:%M:%S%z").timestamp()
+        except (TypeError, ValueError):
+            return None
+
+    periods = [(r[4], r[3], t(r[1]), r[2], t(r[2]) if r[2] else None) for r in rows]
+    periods = [p for p in periods if p[2] is not None and (p[3] is None or p[4] is not None)]
+    expected = set()
+    for a in periods:
+        for b in periods:
+            if a[0] == b[0] and a[1] < b[1] and (b[4] is None or a[2] < b[4]) and (a[4] is None or b[2] < a[4]):
+                expected.add((a[0], a[1], b[1]))
+    got = {tuple(r) for r in overlapping_disruptions(df).collect()}
+    assert got == expected
