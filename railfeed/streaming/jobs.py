@@ -10,6 +10,8 @@ guarantee that nothing is lost or written twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,23 +22,36 @@ from railfeed.operators.decode import ELEMENT, classify, explode_elements, parse
 from railfeed.operators.stations import enforce_station_constraints, flatten_stations
 from railfeed.plans.stations import snapshot_elements
 from railfeed.session import configure
-from railfeed.streaming.state import earliest_changes, first_unseen
+from railfeed.streaming.state import earliest_changes
 
 FEED = "feed_responses"
 TOPIC = "record_messages"
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    max_files: int | None = None,
+    rebalance: bool = False,
+) -> DataFrame:
     """A file stream over one table's Parquet files in ``folder``.
 
     The table may be one file (``NAME.parquet``) or a folder of files named
     ``NAME*.parquet``; new files are picked up in modification-time order.
+    With ``rebalance``, rows are hash-partitioned over the cores first: worth
+    it when micro-batches hold fewer files than there are cores (decoding is
+    CPU-bound); large batches are better left as read.
     """
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    if rebalance:
+        key = "response_id" if "response_id" in schema.fieldNames() else schema.fieldNames()[0]
+        stream = stream.repartition(spark.sparkContext.defaultParallelism, key)
+    return stream
 
 
 def _run(df: DataFrame, job_dir: str, trigger_once: bool = True, output_mode: str = "append"):
@@ -52,7 +67,44 @@ def _run(df: DataFrame, job_dir: str, trigger_once: bool = True, output_mode: st
 
 
 def output(spark: SparkSession, job_dir: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{job_dir}/data")
+    """The rows a job wrote (its batch folders, if any, are read as one table)."""
+    return spark.read.schema(schema).parquet(f"{job_dir}/data").select(*schema.fieldNames())
+
+
+def first_sightings(
+    stream: DataFrame, key: str, order: Sequence[str], payload: Sequence[str], job_dir: str, emit
+):
+    """Run a stream that hands ``emit`` each key's first row, exactly once.
+
+    Spark's streaming aggregation keeps, per key, the minimum of
+    (batch time, order..., payload) in its state store; the batch time comes
+    first, so rows of later micro-batches never replace a key's first row and
+    keys never expire.  Update mode reports every key touched in a batch;
+    only keys whose first row belongs to that batch (its batch time equals
+    the batch's) are new.  ``emit(rows, path)`` receives those first rows
+    (columns ``key``, ``payload``) and writes them under ``path``, a folder
+    per batch id that a retried batch overwrites.
+    """
+    first = stream.withColumn("__batch_time", F.current_timestamp()).groupBy(key).agg(
+        F.min(F.struct("__batch_time", *order, *payload)).alias("__first"),
+        F.max("__batch_time").alias("__seen"),
+    )
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        new = batch.where(F.col("__first.__batch_time") == F.col("__seen")).select(
+            key, *[F.col(f"__first.{c}").alias(c) for c in (*order, *payload)]
+        )
+        emit(new, f"{job_dir}/data/batch={epoch}")
+
+    q = (
+        first.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{job_dir}/checkpoint")
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q
 
 
 # ---------------------------------------------------------------------------
@@ -79,16 +131,22 @@ def _arrival_elements(stream: DataFrame, split_values: bool) -> DataFrame:
     return classify(el).where(F.col("kind").isNotNull())
 
 
-def first_seen_stream(spark: SparkSession, source: str, job_dir: str, max_files: int | None = None):
+def first_seen_stream(
+    spark: SparkSession,
+    source: str,
+    job_dir: str,
+    max_files: int | None = None,
+    rebalance: bool = False,
+):
     """Emit each record id once: its first decoded element in arrival order."""
     configure(spark)
-    dec = _arrival_elements(table_stream(spark, source, FEED, max_files), split_values=False)
+    dec = _arrival_elements(table_stream(spark, source, FEED, max_files, rebalance), split_values=False)
     narrow = dec.select("record_id", "kind", *ARRIVAL)
-    fn = first_unseen(ARRIVAL, [f.name for f in FIRST_SEEN_SCHEMA.fields])
-    out = narrow.groupBy("record_id").applyInPandasWithState(
-        fn, FIRST_SEEN_SCHEMA, "seen boolean", "append", "NoTimeout"
-    )
-    return _run(out, job_dir)
+
+    def emit(rows: DataFrame, path: str) -> None:
+        rows.select(*FIRST_SEEN_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+
+    return first_sightings(narrow, "record_id", ARRIVAL, ("kind",), job_dir, emit)
 
 
 _ROW = T.StructType(
@@ -136,26 +194,27 @@ def element_station_rows(element, record_id):
     return F.filter(rows, lambda r, i: ~F.exists(F.slice(rows, 1, i), lambda p: same_key(p, r)))
 
 
-FIRST_ROWS_SCHEMA = T.StructType(FIRST_SEEN_SCHEMA.fields + [T.StructField("rows", T.StringType())])
-
-
 def station_disruptions_stream(
-    spark: SparkSession, source: str, job_dir: str, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    job_dir: str,
+    max_files: int | None = None,
+    rebalance: bool = False,
 ):
     """The station table as a stream over arriving poll bodies.
 
     Bodies are split into snapshots and decoded; each decoded element carries
     its station rows (as compact JSON, empty for calamities, which still
-    claim their id).  The state step emits the first element per id, once;
-    its rows are unnested, checked and appended.  Station keys contain the
-    id, so the first row per key is decided inside that one element.
+    claim their id).  The first element per id is kept in the streaming
+    state and handed over once; its rows are unnested, checked and written.
+    Station keys contain the id, so the first row per key is decided inside
+    that one element.
     """
     configure(spark)
-    dec = _arrival_elements(table_stream(spark, source, FEED, max_files), split_values=True)
+    dec = _arrival_elements(table_stream(spark, source, FEED, max_files, rebalance), split_values=True)
     is_d = F.col("kind") == S.KIND_DISRUPTION
     narrow = dec.select(
         "record_id",
-        "kind",
         *ARRIVAL,
         F.to_json(
             F.when(is_d, element_station_rows(F.col(ELEMENT), F.col("record_id"))).otherwise(
@@ -163,12 +222,12 @@ def station_disruptions_stream(
             )
         ).alias("rows"),
     )
-    fn = first_unseen(ARRIVAL, [f.name for f in FIRST_ROWS_SCHEMA.fields])
-    firsts = narrow.groupBy("record_id").applyInPandasWithState(
-        fn, FIRST_ROWS_SCHEMA, "seen boolean", "append", "NoTimeout"
-    )
-    rows = firsts.select(F.explode(F.from_json("rows", _ROWS)).alias("r")).select("r.*")
-    return _run(enforce_station_constraints(rows), job_dir)
+
+    def emit(firsts: DataFrame, path: str) -> None:
+        rows = firsts.select(F.explode(F.from_json("rows", _ROWS)).alias("r")).select("r.*")
+        enforce_station_constraints(rows).write.mode("overwrite").parquet(path)
+
+    return first_sightings(narrow, "record_id", ARRIVAL, ("rows",), job_dir, emit)
 
 
 # ---------------------------------------------------------------------------
@@ -185,7 +244,11 @@ HOURLY_DELTA_SCHEMA = T.StructType(
 
 
 def hourly_new_records_stream(
-    spark: SparkSession, source: str, job_dir: str, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    job_dir: str,
+    max_files: int | None = None,
+    rebalance: bool = False,
 ):
     """Deltas of first sightings per hour; their sums are the hourly counts.
 
@@ -196,7 +259,7 @@ def hourly_new_records_stream(
     from railfeed.functions.times import utc_hour
 
     configure(spark)
-    stream = table_stream(spark, source, FEED, max_files)
+    stream = table_stream(spark, source, FEED, max_files, rebalance)
     parsed = parse_bodies(stream.select("response_id", "fetched_at", "body"))
     dec = classify(explode_elements(parsed, keep=("fetched_at",))).where(F.col("kind").isNotNull())
     narrow = dec.select(
@@ -235,7 +298,11 @@ DAILY_SCHEMA = T.StructType(
 
 
 def daily_distinct_records_stream(
-    spark: SparkSession, source: str, job_dir: str, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    job_dir: str,
+    max_files: int | None = None,
+    rebalance: bool = False,
 ):
     """Distinct ids and polls per UTC day, updated as (late) rows arrive.
 
@@ -245,7 +312,7 @@ def daily_distinct_records_stream(
     folder per batch id, so a retried batch overwrites its own output.
     """
     configure(spark)
-    stream = table_stream(spark, source, FEED, max_files)
+    stream = table_stream(spark, source, FEED, max_files, rebalance)
     day = F.to_date(F.col("fetched_at"))
     polls = stream.select(day.alias("day"), F.lit("poll").alias("what"), F.col("response_id").cast("string").alias("key"))
     parsed = parse_bodies(stream.select("response_id", "fetched_at", "body"))
@@ -294,23 +361,19 @@ TOPIC_SCHEMA = T.StructType(
 )
 
 
-def scan_topic(spark: SparkSession, source: str, job_dir: str, max_files: int | None = None):
+def scan_topic(
+    spark: SparkSession,
+    source: str,
+    job_dir: str,
+    max_files: int | None = None,
+    rebalance: bool = False,
+):
     """Copy a topic table as a stream; progress lives in the checkpoint."""
     configure(spark)
-    stream = table_stream(spark, source, TOPIC, max_files)
+    stream = table_stream(spark, source, TOPIC, max_files, rebalance)
     return _run(stream.select(*TOPIC_SCHEMA.fieldNames()), job_dir)
 
 
-DEDUP_TOPIC_SCHEMA = T.StructType(
-    [
-        T.StructField("record_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("topic_offset", T.LongType()),
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("msg_value", T.StringType()),
-    ]
-)
-
 EXACTLY_ONCE_SCHEMA = T.StructType(
     [
         T.StructField("record_id", T.StringType()),
@@ -321,28 +384,36 @@ EXACTLY_ONCE_SCHEMA = T.StructType(
 )
 
 
-def sink_topic_exactly_once(spark: SparkSession, source: str, job_dir: str, max_files: int | None = None):
+def sink_topic_exactly_once(
+    spark: SparkSession,
+    source: str,
+    job_dir: str,
+    max_files: int | None = None,
+    rebalance: bool = False,
+):
     """First message per id, re-encoded, into a de-duplicated topic, each id exactly once.
 
-    The seen-id state and the file sink's commit log are in the checkpoint:
-    a retried micro-batch rewrites the same files and is committed once.
+    Seen ids live in the streaming state; each batch's new ids are written to
+    a folder named by the batch id, so a retried batch replaces its own
+    output and is committed once.
     """
-    configure(spark)
-    recs = encode_records(read_records(table_stream(spark, source, TOPIC, max_files)))
-    narrow = recs.select("record_id", "kind", "topic_offset", "topic_partition", "msg_value")
-    fn = first_unseen(("topic_offset", "topic_partition"), DEDUP_TOPIC_SCHEMA.fieldNames())
-    firsts = narrow.groupBy("record_id").applyInPandasWithState(
-        fn, DEDUP_TOPIC_SCHEMA, "seen boolean", "append", "NoTimeout"
-    )
     from railfeed.operators.codec import json_string_literal
 
-    out = firsts.select(
-        "record_id",
-        json_string_literal(F.col("record_id")).alias("msg_key"),
-        "msg_value",
-        F.col("topic_offset").alias("source_offset"),
+    configure(spark)
+    recs = encode_records(read_records(table_stream(spark, source, TOPIC, max_files, rebalance)))
+    narrow = recs.select("record_id", "topic_offset", "topic_partition", "msg_value")
+
+    def emit(firsts: DataFrame, path: str) -> None:
+        firsts.select(
+            "record_id",
+            json_string_literal(F.col("record_id")).alias("msg_key"),
+            "msg_value",
+            F.col("topic_offset").alias("source_offset"),
+        ).write.mode("overwrite").parquet(path)
+
+    return first_sightings(
+        narrow, "record_id", ("topic_offset", "topic_partition"), ("msg_value",), job_dir, emit
     )
-    return _run(out, job_dir)
 
 
 DECODED_SCHEMA = T.StructType(
@@ -357,10 +428,16 @@ DECODED_SCHEMA = T.StructType(
 )
 
 
-def decode_feed(spark: SparkSession, source: str, job_dir: str, max_files: int | None = None):
+def decode_feed(
+    spark: SparkSession,
+    source: str,
+    job_dir: str,
+    max_files: int | None = None,
+    rebalance: bool = False,
+):
     """Decode poll bodies into tagged record messages on the decoded topic."""
     configure(spark)
-    stream = table_stream(spark, source, FEED, max_files)
+    stream = table_stream(spark, source, FEED, max_files, rebalance)
     parsed = parse_bodies(stream.select("response_id", "body"))
     dec = classify(explode_elements(parsed)).where(F.col("kind").isNotNull())
     enc = encode_records(with_skeletons(dec, ELEMENT))
@@ -377,6 +454,7 @@ def load_station_rows_stream(
     job_dir: str,
     stored: str | None = None,
     max_files: int | None = None,
+    rebalance: bool = False,
 ):
     """Append new station rows from a stream of disruption messages.
 
@@ -392,7 +470,7 @@ def load_station_rows_stream(
     from railfeed.plans.topics import candidate_station_rows
 
     configure(spark)
-    recs = read_records(table_stream(spark, source, TOPIC, max_files))
+    recs = read_records(table_stream(spark, source, TOPIC, max_files, rebalance))
     out = f"{job_dir}/data"
 
     def load(batch: DataFrame, epoch: int) -> None:

@@ -1,8 +1,8 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
 They run once per key per micro-batch with that key's rows in the batch and
-the key's state.  No timeout is set: ids never expire, exactly as the feed's
-"first version wins" rule requires.
+the key's state.  No timeout is set: ids never expire.  (Plain first-seen
+tracking needs no Python: it is a streaming ``min`` aggregation.)
 """
 
 from __future__ import annotations
@@ -23,22 +23,6 @@ def _earliest(pdfs: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFram
     return best
 
 
-def first_unseen(order: Sequence[str], out_cols: Sequence[str]):
-    """State function: emit the earliest row of a key the first time the key is seen."""
-
-    def fn(key, pdfs, state):
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        best = _earliest(pdfs, order)
-        if best is not None:
-            state.update((True,))
-            yield best[list(out_cols)]
-
-    return fn
-
-
 def earliest_changes(order: Sequence[str], value_cols: Sequence[str], key_col: str):
     """State function: keep a key's earliest row; emit +1/-1 deltas when it changes.
 
