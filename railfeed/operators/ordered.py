@@ -61,11 +61,16 @@ def with_global_index(df: DataFrame, order: Sequence[str], out: str = "seq") ->
     def number(batches):
         import pyspark
 
-        start = offsets.get(pyspark.TaskContext.get().partitionId(), 0)
+        pid = pyspark.TaskContext.get().partitionId()
+        before, carry = carry_last.get(pid), carry_count.get(pid)
         for b in batches:
+            if not len(b):
+                continue
+            nums = _numbered(b, before, carry)
             b = b.copy()
-            b[out] = range(start, start + len(b))
-            start += len(b)
+            b[out] = nums.astype("int32")
+            carry = (b[key].iloc[-1], int(nums.iloc[-1]))
+            before = (b[key].iloc[-1], b[value].iloc[-1])
             yield b
 
     return ranged.mapInPandas(number, schema)
@@ -153,27 +158,35 @@ def with_runs(df: DataFrame, order: Sequence[str], key: str, value: str, out: st
         same_value = pv.eq(v) | (pv.isna() & v.isna())
         return (~(same_key & same_value)).astype("int64")
 
+    def _numbered(b, before, carry):
+        """Run numbers of a sorted batch, continuing ``carry`` = (key, count)."""
+        f = _flags(b, before)
+        k = b[key]
+        segment = k.ne(k.shift(1)).cumsum()
+        nums = f.groupby(segment).cumsum()
+        if carry is not None and len(b) and k.iloc[0] == carry[0]:
+            nums = nums.where(segment != 1, nums + carry[1])
+        return nums
+
     def segments(batches):
         import pyspark
 
         pid = pyspark.TaskContext.get().partitionId()
-        before = carry_last.get(pid)
-        first_key, last_key, seg, only_one = None, None, 0, True
+        before, carry, first_key, only_one = carry_last.get(pid), None, None, True
         for b in batches:
             if not len(b):
                 continue
-            f = _flags(b, before)
-            for kk, ff in zip(b[key], f):
-                if first_key is None:
-                    first_key = kk
-                if kk != last_key:
-                    if last_key is not None:
-                        only_one = False
-                    last_key, seg = kk, 0
-                seg += int(ff)
+            nums = _numbered(b, before, carry)
+            if first_key is None:
+                first_key = b[key].iloc[0]
+            if b[key].nunique() > 1 or (carry is not None and carry[0] != b[key].iloc[0]):
+                only_one = False
+            carry = (b[key].iloc[-1], int(nums.iloc[-1]))
             before = (b[key].iloc[-1], b[value].iloc[-1])
-        yield pd.DataFrame({"pid": [pid], "first": [first_key], "last": [last_key],
-                            "seg": [seg], "one": [only_one and first_key is not None]})
+        yield pd.DataFrame({"pid": [pid], "first": [first_key],
+                            "last": [None if carry is None else carry[0]],
+                            "seg": [0 if carry is None else carry[1]],
+                            "one": [only_one and first_key is not None]})
 
     segs = {r.pid: r for r in ranged.mapInPandas(
         segments, "pid int, first string, last string, seg long, one boolean").collect()}
