@@ -637,3 +637,12 @@ def publish_snapshots(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("").alias("msg_key"),
         F.to_json(F.col("doc")).alias("msg_value"),
     )
+
+
+def load_station_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Station rows appended by the streaming load of the decoded-record topic."""
+    job = _stream_job(spark, "load_station_rows_stream", folder)
+    SJ.load_station_rows_stream(
+        spark, folder, job, stored=tables.table_path(folder, "disruptions"), rebalance=True
+    )
+    return SJ.appended_rows(spark, job)
