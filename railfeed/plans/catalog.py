@@ -249,12 +249,20 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_station_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored table after upserting the latest version of each disruption."""
+    """The stored table after upserting the latest version of each disruption.
+
+    The merged table is written as a new version of a versioned copy of the
+    stored table and made current in one step; the current version is
+    returned.
+    """
     configure(spark)
     dec = H.decoded(tables.feed_responses(spark, folder), keep=())
     last = H.last_versions(dec)
     incoming = H.stations_of(last)
-    return M.merge_latest(tables.stored_stations(spark, folder), incoming)
+    merged = M.merge_latest(tables.stored_stations(spark, folder), incoming)
+    base = job_folder(spark, "refresh_station_rows", folder)
+    tables.write_version(merged, base)
+    return tables.read_current(spark, base, S.STATION_SCHEMA)
 
 
 def write_station_partitions(spark: SparkSession, folder: str) -> DataFrame:

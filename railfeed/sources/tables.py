@@ -50,3 +50,54 @@ def stored_stations(spark: SparkSession, folder: str) -> DataFrame:
 def stored_legacy_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The stored station table in the old three-column layout."""
     return read_table(spark, folder, "legacy_disruptions")
+
+
+# ---------------------------------------------------------------------------
+# Versioned tables: replace a table's contents atomically.
+
+
+def _fs(spark: SparkSession, base: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    return jvm, conf, path
+
+
+def write_version(df: DataFrame, base: str) -> str:
+    """Write ``df`` as a new version of the table at ``base`` and make it current.
+
+    The rows go to a new folder (Spark's commit protocol makes it visible only
+    when complete); then a pointer file naming that folder is written beside
+    it and renamed over ``_CURRENT`` in one step.  Readers of ``read_current``
+    see the old version or the new one, never a mix.  Old versions are kept.
+    """
+    import time
+    import uuid
+
+    spark = df.sparkSession
+    version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{base.rstrip('/')}/{version}")
+    jvm, conf, root = _fs(spark, base)
+    fs = root.getFileSystem(conf)
+    tmp = jvm.org.apache.hadoop.fs.Path(root, f"_CURRENT.{uuid.uuid4().hex}")
+    out = fs.create(tmp, True)
+    out.write(bytearray(version.encode("utf-8")))
+    out.close()
+    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(root.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    ctx.rename(tmp, jvm.org.apache.hadoop.fs.Path(root, "_CURRENT"), options)
+    return version
+
+
+def read_current(spark: SparkSession, base: str, schema=None) -> DataFrame:
+    """The current version of a table written with ``write_version``."""
+    jvm, conf, root = _fs(spark, base)
+    fs = root.getFileSystem(conf)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, "_CURRENT"))
+    try:
+        version = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{base.rstrip('/')}/{version}")

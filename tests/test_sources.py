@@ -37,3 +37,13 @@ def test_parquet_topic_appends_continue_offsets(spark, scratch):
     append_topic(msgs.withColumn("response_id", F.lit(1).cast("long")), where)
     got = sorted((r.topic_offset, r.msg_key) for r in read_topic(spark, where).collect())
     assert got == [(0, '"a"'), (1, '"b"'), (2, '"a"'), (3, '"b"')]
+
+
+def test_versioned_table_switches_whole_versions(spark, scratch):
+    from railfeed.sources.tables import read_current, write_version
+
+    base = os.path.join(scratch, "table")
+    write_version(spark.range(3).toDF("x"), base)
+    assert sorted(r.x for r in read_current(spark, base).collect()) == [0, 1, 2]
+    write_version(spark.range(5, 7).toDF("x"), base)
+    assert sorted(r.x for r in read_current(spark, base).collect()) == [5, 6]
