@@ -356,11 +356,6 @@ def typed_value(v: str, t) -> Column:
     return F.expr(_typed_sql(sk, t, 0))
 
 
-def fits(v: Column, t) -> Column:
-    """Whether a VARIANT column fits spec ``t`` (use ``with_fit`` on DataFrames)."""
-    raise NotImplementedError("use with_fit, which evaluates the skeleton once")
-
-
 def with_fit(df, value: str, spec, fit: str, skel: str | None = None, only_if=None):
     """Add boolean column ``fit`` (does VARIANT column ``value`` fit ``spec``?).
 
@@ -380,17 +375,6 @@ def with_fit(df, value: str, spec, fit: str, skel: str | None = None, only_if=No
     return out if skel else out.drop(sk)
 
 
-def with_typed(df, value: str, spec, out: str, only_if=None):
-    """Add column ``out``: the typed record of VARIANT column ``value`` (fitting ``spec``)."""
-    from railfeed.functions.plan_tools import with_materialized
-
-    sk = f"__skel_{out}"
-    cast = skeleton(F.col(value), spec)
-    if only_if is not None:
-        cast = F.when(only_if, cast)
-    return with_materialized(df, sk, cast).withColumn(out, typed_skeleton(quote(sk), spec)).drop(sk)
-
-
 def english(t, replace=None):
     """The same shape read by field names instead of foreign keys.
 

@@ -69,14 +69,6 @@ def read_records(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     return with_materialized(df, "record_id", guard)
 
 
-def typed_disruption(df: DataFrame) -> Column:
-    return typed_skeleton("skel_d", S.DISRUPTION_V3)
-
-
-def typed_calamity(df: DataFrame) -> Column:
-    return typed_skeleton("skel_c", S.CALAMITY)
-
-
 def encode_value(kind: Column, skel_d: str = "skel_d", skel_c: str = "skel_c") -> Column:
     """The tagged JSON value of a record given its kind and skeleton columns."""
     d = F.to_json(

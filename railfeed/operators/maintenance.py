@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railfeed import schemas as S
-from railfeed.operators.dedup import first_per_key
 
 
 def rows_to_insert(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -103,7 +102,3 @@ def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         F.coalesce(F.col("i.country_code"), F.col("s.country_code")).alias("country_code"),
         "direction",
     )
-
-
-def first_row_per_key(rows: DataFrame, order) -> DataFrame:
-    return first_per_key(rows, S.STATION_KEY, order)
