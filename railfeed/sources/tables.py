@@ -13,33 +13,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it has fewer input splits than cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal ``df``'s rows evenly over the cores when it has fewer input splits than cores.
 
     Poll bodies are few and large, and decoding them is CPU-bound.  A small
-    table may arrive as one split; then it is spread over the cluster's cores
-    before decoding.  A large input already has more splits than cores and is
+    table may arrive as one split; then its rows are dealt round-robin over
+    the cluster's cores before decoding (even load, unlike hashing a few
+    dozen keys).  A large input already has more splits than cores and is
     left as read, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(cores)
 
 
 def feed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Polls of the current feed: response_id, fetched_at, received_at, status_code, content_type, body."""
-    return spread(read_table(spark, folder, "feed_responses"), "response_id")
+    return spread(read_table(spark, folder, "feed_responses"))
 
 
 def legacy_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Polls of the legacy feed: response_id, fetched_at, body."""
-    return spread(read_table(spark, folder, "legacy_responses"), "response_id")
+    return spread(read_table(spark, folder, "legacy_responses"))
 
 
 def record_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded-record topic stored as a table."""
-    return spread(read_table(spark, folder, "record_messages"), "topic_offset")
+    return spread(read_table(spark, folder, "record_messages"))
 
 
 def stored_stations(spark: SparkSession, folder: str) -> DataFrame:
