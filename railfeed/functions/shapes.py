@@ -297,6 +297,11 @@ def _fits_sql(x: str, t, depth: int) -> str:
                 )
                 parts.append(f"(NOT ({fx} IS NOT NULL AND NOT is_variant_null({fx})) OR {fit})")
                 continue
+            if f.required and _is_scalar(f.type):
+                # a scalar test is false on JSON null (type VOID) and null when
+                # absent, which the caller's coalesce turns into false
+                parts.append(f"({_scalar_fits_sql(fx, f.type)})")
+                continue
             present = _present_sql(fx, f.type)
             inner = _fits_sql(fx, f.type, depth)
             if f.required:
@@ -306,7 +311,10 @@ def _fits_sql(x: str, t, depth: int) -> str:
         return "(" + " AND ".join(parts or ["true"]) + ")"
     if isinstance(t, Arr):
         el = f"el{depth}"
-        body = f"{_present_sql(el, t.elem)} AND {_fits_sql(el, t.elem, depth + 1)}"
+        if _is_scalar(t.elem):
+            body = _scalar_fits_sql(el, t.elem)
+        else:
+            body = f"{_present_sql(el, t.elem)} AND {_fits_sql(el, t.elem, depth + 1)}"
         return f"forall({x}, {el} -> {body})"
     return _scalar_fits_sql(x, t)
 

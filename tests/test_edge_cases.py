@@ -101,6 +101,16 @@ def test_bad_elements_do_not_remove_siblings(spark, scratch):
         ({"topic": 12}, False),
         ({"period": None}, True),
         ({"publicationSections": {}}, False),
+        ({"title": None}, False),
+        ({"isActive": None}, False),
+        ({"timespans": [{"start": "s", "situation": {"label": "x"}, "advices": ["a"]}]}, True),
+        ({"timespans": [{"start": "s", "situation": {"label": "x"}, "advices": ["a", None]}]}, False),
+        ({"timespans": [{"start": None, "situation": {"label": "x"}, "advices": []}]}, False),
+        ({"timespans": [{"start": "s", "situation": None, "advices": []}]}, False),
+        ({"timespans": [{"start": "s", "situation": {"label": "x"}, "advices": [], "cause": None}]}, True),
+        ({"timespans": [{"start": "s", "situation": {"label": "x"}, "advices": [], "cause": {"label": 1}}]}, False),
+        ({"summaryAdditionalTravelTime": {"label": "l", "maximumDurationInMinutes": "90"}}, True),
+        ({"summaryAdditionalTravelTime": {"label": None}}, False),
     ],
 )
 def test_field_rules(spark, scratch, change, fits):
