@@ -54,6 +54,11 @@ def builder(
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # seen ids never expire: keep streaming state in RocksDB, off the heap
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for k, v in REQUIRED_CONF.items():
         b = b.config(k, v)
