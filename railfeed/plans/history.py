@@ -8,7 +8,7 @@ poll costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railfeed import schemas as S
@@ -246,7 +246,7 @@ def visibility_sessions(responses: DataFrame) -> DataFrame:
     A run starts where the id is present and absent from the previous poll,
     and ends where it is absent from the next; both are found with joins on
     (id, poll index), so an id present in every poll is never gathered into
-    one task.  Only starts and ends are numbered per id.
+    one task.  Starts and ends are numbered per id by ordered scans.
     """
     polls = with_global_index(array_bodies(responses), ["response_id"], "idx")
     dec = decoded(responses, keep=()).select("response_id", "record_id").distinct()
@@ -255,9 +255,20 @@ def visibility_sessions(responses: DataFrame) -> DataFrame:
     after = seen.select("record_id", (F.col("idx") - 1).alias("idx"))
     starts = seen.join(before, ["record_id", "idx"], "left_anti")
     ends = seen.join(after, ["record_id", "idx"], "left_anti")
-    wn = Window.partitionBy("record_id").orderBy("idx")
-    s = starts.withColumn("session_no", F.row_number().over(wn)).withColumnRenamed("idx", "s_idx")
-    e = ends.withColumn("session_no", F.row_number().over(wn)).withColumnRenamed("idx", "e_idx")
+
+    def numbered(df, name):
+        # every row has a new value, so the run number is the rank within the id
+        runs = with_runs(
+            df.withColumn("__v", F.col("idx").cast("string")),
+            ["record_id", "idx"],
+            "record_id",
+            "__v",
+            "session_no",
+        )
+        return runs.select("record_id", F.col("idx").alias(name), "session_no")
+
+    s = numbered(starts, "s_idx")
+    e = numbered(ends, "e_idx")
     p = polls.select("idx", "response_id", "fetched_at")
     runs = s.join(e, ["record_id", "session_no"])
     ps = p.select(F.col("idx").alias("s_idx"), F.col("response_id").alias("first_response_id"), F.col("fetched_at").alias("first_fetched_at"))
