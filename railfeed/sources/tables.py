@@ -14,18 +14,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal ``df``'s rows evenly over the cores when it has fewer input splits than cores.
+    """Hash-partition ``df`` on its first column when it has fewer input splits than cores.
 
     Poll bodies are few and large, and decoding them is CPU-bound.  A small
-    table may arrive as one split; then its rows are dealt round-robin over
-    the cluster's cores before decoding (even load, unlike hashing a few
-    dozen keys).  A large input already has more splits than cores and is
-    left as read, so no shuffle is added at scale.
+    table may arrive as one split; then it is spread over the cluster's cores
+    before decoding, hashed on its identifying first column so that later
+    per-poll steps can reuse the partitioning (measured faster overall than
+    dealing rows round-robin).  A large input already has more splits than
+    cores and is left as read, so no shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, df.columns[0])
 
 
 def feed_responses(spark: SparkSession, folder: str) -> DataFrame:
