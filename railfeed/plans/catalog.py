@@ -18,7 +18,6 @@ from railfeed.operators import legacy as LG
 from railfeed.operators import maintenance as M
 from railfeed.operators.codec import RECORD
 from railfeed.operators.codec import encode_records as encode
-from railfeed.operators.stations import enforce_station_constraints
 from railfeed.operators.stations import flatten_stations as flatten
 from railfeed.plans import feedstats as FS
 from railfeed.plans import history as H

@@ -3,7 +3,6 @@
 All records, stations and ids here are made up for the tests.
 """
 
-import copy
 import datetime as dt
 import json
 import os

@@ -1,6 +1,5 @@
 """Feed health reports, snapshots, partitioned writes and table upgrades."""
 
-import datetime as dt
 import json
 import os
 from collections import Counter
@@ -8,7 +7,6 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from railfeed import schemas as S
 from railfeed.operators.maintenance import upgrade_legacy_table
 from railfeed.plans import catalog as C
 from railfeed.streaming import jobs as SJ

@@ -4,7 +4,6 @@ import os
 import time
 from collections import Counter
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from railfeed import schemas as S
