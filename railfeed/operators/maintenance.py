@@ -58,7 +58,8 @@ def upgrade_legacy_table(old: DataFrame, backfill: Mapping[str, str] | None) ->
             *[F.lit(backfill.get(c)).cast("string").alias(c) for c in new_cols],
         ).select(*S.STATION_COLUMNS)
     else:
-        out = old.select(
+        # any row at all fails: the new required columns have no values
+        return old.select(
             F.raise_error(F.lit("cannot upgrade a non-empty table without backfill values"))
             .cast("string")
             .alias("station_code"),
