@@ -131,3 +131,19 @@ def test_load_stream_appends_each_key_once(spark, scratch):
     got = Counter(tuple(r) for r in SJ.appended_rows(spark, job).collect())
     expected = Counter(tuple(r) for r in C.load_station_rows(spark, folder).collect())
     assert got == expected
+
+
+def test_decode_feed_resumes_without_repeats(spark, scratch):
+    from railfeed.plans import catalog as C
+
+    table, chunks = _feed_chunks(3)
+    src = os.path.join(scratch, "src")
+    job = os.path.join(scratch, "job")
+    _write_chunks(table, src, "feed_responses", chunks[:1])
+    SJ.decode_feed(spark, src, job, max_files=1)
+    for n, c in enumerate(chunks[1:], 1):
+        pq.write_table(c, os.path.join(src, f"feed_responses-{n:03d}.parquet"))
+    SJ.decode_feed(spark, src, job, max_files=1)
+    got = Counter((r.response_id, r.pos, r.record_id, r.kind) for r in SJ.output(spark, job, SJ.DECODED_SCHEMA).collect())
+    expected = Counter(tuple(r) for r in C.keep_decoded(spark, sample("sf0.01")).collect())
+    assert got == expected
