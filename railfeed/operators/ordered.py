@@ -117,33 +117,17 @@ def with_neighbours(df: DataFrame, order: str, prev: str, nxt: str) -> DataFrame
 def with_runs(df: DataFrame, order: Sequence[str], key: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the 1-based number of the run of equal ``value`` within ``key``.
 
-    Rows are taken in ``order`` (which must start with ``key``).  A new run
-    starts at a key's first row and wherever ``value`` differs from the row
-    before (null equals null).  The table is range-partitioned on ``order``,
-    so one key may span several partitions (a key holding a large share of
-    the rows is split across tasks); three scans carry the last row and the
-    running count across partition boundaries.
+    Rows are taken in ``order`` (which must start with ``key``); ``key`` and
+    ``value`` are text.  A new run starts at a key's first row and wherever
+    ``value`` differs from the row before (null equals null).  The table is
+    range-partitioned on ``order``, so one key may span several partitions (a
+    key holding a large share of the rows is split across tasks).  A first
+    scan summarises each partition (its first and last rows, the count of
+    run starts in its last key); the driver folds the summaries, one per
+    partition, into carries; a second scan numbers the rows.
     """
     ranged = _ranged(df, order)
 
-    def last_rows(batches):
-        import pyspark
-
-        pid = pyspark.TaskContext.get().partitionId()
-        last = None
-        for b in batches:
-            if len(b):
-                last = (b[key].iloc[-1], b[value].iloc[-1])
-        yield pd.DataFrame({"pid": [pid], "k": [None if last is None else last[0]],
-                            "v": [None if last is None else last[1]], "has": [last is not None]})
-
-    lasts = {r.pid: r for r in ranged.mapInPandas(last_rows, "pid int, k string, v string, has boolean").collect()}
-    prev_row, carry_last = None, {}
-    for pid in sorted(lasts):
-        carry_last[pid] = prev_row
-        if lasts[pid].has:
-            prev_row = (lasts[pid].k, lasts[pid].v)
-
     def _flags(b, before):
         k, v = b[key], b[value]
         pk, pv = k.shift(1), v.shift(1)
@@ -163,38 +147,53 @@ def with_runs(df: DataFrame, order: Sequence[str], key: str, value: str, out: st
             nums = nums.where(segment != 1, nums + carry[1])
         return nums
 
-    def segments(batches):
+    def _text(x):
+        return None if x is None or (isinstance(x, float) and pd.isna(x)) else str(x)
+
+    def summarize(batches):
         import pyspark
 
         pid = pyspark.TaskContext.get().partitionId()
-        before, carry, first_key, only_one = carry_last.get(pid), None, None, True
+        before, carry, first, only_one = None, None, None, True
         for b in batches:
             if not len(b):
                 continue
             nums = _numbered(b, before, carry)
-            if first_key is None:
-                first_key = b[key].iloc[0]
+            if first is None:
+                first = (b[key].iloc[0], b[value].iloc[0])
             if b[key].nunique() > 1 or (carry is not None and carry[0] != b[key].iloc[0]):
                 only_one = False
             carry = (b[key].iloc[-1], int(nums.iloc[-1]))
             before = (b[key].iloc[-1], b[value].iloc[-1])
-        yield pd.DataFrame({"pid": [pid], "first": [first_key],
-                            "last": [None if carry is None else carry[0]],
-                            "seg": [0 if carry is None else carry[1]],
-                            "one": [only_one and first_key is not None]})
-
-    segs = {r.pid: r for r in ranged.mapInPandas(
-        segments, "pid int, first string, last string, seg long, one boolean").collect()}
-    carry_count, running = {}, None
-    for pid in sorted(segs):
-        carry_count[pid] = running
-        s = segs[pid]
-        if s.last is None:
+        yield pd.DataFrame({
+            "pid": [pid],
+            "fk": [None if first is None else _text(first[0])],
+            "fv": [None if first is None else _text(first[1])],
+            "lk": [None if before is None else _text(before[0])],
+            "lv": [None if before is None else _text(before[1])],
+            "seg": [0 if carry is None else carry[1]],
+            "one": [only_one and first is not None],
+            "has": [first is not None],
+        })
+
+    rows = ranged.mapInPandas(
+        summarize, "pid int, fk string, fv string, lk string, lv string, seg long, one boolean, has boolean"
+    ).collect()
+    carry_last, carry_count = {}, {}
+    prev, running = None, None
+    for r in sorted(rows, key=lambda r: r.pid):
+        carry_last[r.pid], carry_count[r.pid] = prev, running
+        if not r.has:
             continue
-        if s.one and running is not None and running[0] == s.last:
-            running = (s.last, running[1] + s.seg)
+        # the partition's first row was counted as a run start; it is not one
+        # when the previous partition ended with the same key and value
+        continues = prev is not None and prev[0] == r.fk and prev[1] == r.fv
+        if r.one:
+            count = r.seg - (1 if continues else 0)
+            running = (r.lk, running[1] + count) if running is not None and running[0] == r.lk else (r.lk, count)
         else:
-            running = (s.last, s.seg)
+            running = (r.lk, r.seg)
+        prev = (r.lk, r.lv)
 
     schema = T.StructType(ranged.schema.fields + [T.StructField(out, T.IntegerType(), False)])
 

@@ -2,11 +2,14 @@
 
 import random
 
+import pytest
+
 from railfeed.operators.ordered import with_global_index, with_max_before, with_runs
 
 
-def test_runs_across_partitions(spark):
-    rng = random.Random(3)
+@pytest.mark.parametrize("seed", [3, 11, 29])
+def test_runs_across_partitions(spark, seed):
+    rng = random.Random(seed)
     rows = []
     for key, n in (("hot", 400), ("a", 3), ("b", 1), ("zz", 50)):
         value = "v0"
