@@ -7,6 +7,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from railfeed import schemas as S
 from railfeed.operators.maintenance import upgrade_legacy_table
 from railfeed.plans import catalog as C
 from railfeed.streaming import jobs as SJ
@@ -144,3 +145,17 @@ def test_upgrade(spark):
     with pytest.raises(Exception):
         upgrade_legacy_table(one.unionByName(one), {"disruption_id": "x", "station_uic_code": "0",
                                                     "country_code": "NL", "direction": "BOTH"}).collect()
+
+
+def test_upgrade_job_writes_a_new_table(spark, scratch):
+    import pyarrow.parquet as pq2
+
+    # one made-up old-layout row
+    src = os.path.join(sample("sf0.01"), "legacy_disruptions.parquet")
+    pq2.write_table(pq2.read_table(src).slice(0, 1), os.path.join(scratch, "legacy_disruptions.parquet"))
+    backfill = {"disruption_id": "legacy", "station_uic_code": "0", "country_code": "NL", "direction": "BOTH"}
+    rows = C.upgrade_station_table(spark, scratch, backfill).collect()
+    assert len(rows) == 1 and rows[0].disruption_id == "legacy"
+    assert [f.name for f in C.upgrade_station_table(spark, scratch, backfill).schema.fields] == list(S.STATION_COLUMNS)
+    with pytest.raises(Exception, match="without backfill values"):
+        C.upgrade_station_table(spark, scratch)
