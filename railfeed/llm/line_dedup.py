@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railfeed.llm.common import corpus_table
+from railfeed.llm.common import corpus_table, saved
 
 _UNSEEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<head\b.*?</head\s*>"
 _BREAKS = (
@@ -27,12 +27,10 @@ def host_of(url: Column) -> Column:
 
 def page_lines(html: Column) -> Column:
     """The lines a page shows, in order: one per block element, white space collapsed."""
-    plain = F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(F.regexp_replace(html, _UNSEEN, " "), r"[\r\n]+", " "), _BREAKS, "\n"),
-        r"<[^>]*>", "",
-    )
-    lines = F.transform(F.split(plain, "\n"), lambda x: F.trim(F.regexp_replace(x, r"\s+", " ")))
-    return F.coalesce(F.filter(lines, lambda x: x != ""), F.array().cast("array<string>"))
+    seen = F.translate(F.regexp_replace(html, _UNSEEN, " "), "\r\n\t\f\v", "     ")
+    plain = F.regexp_replace(F.regexp_replace(seen, _BREAKS, "\n"), "<[^>]*>", "")
+    tidy = F.trim(F.regexp_replace(plain, " {2,}", " "), F.lit(" \n"))
+    return F.coalesce(F.filter(F.split(tidy, r" ?\n[ \n]*"), lambda x: x != ""), F.array().cast("array<string>"))
 
 
 def drop_site_boilerplate(
@@ -60,7 +58,7 @@ def drop_site_boilerplate(
         F.array_distinct(F.transform(lines, key)).alias("__keys"),
     )
     # The host's page total travels as one more line that every page holds.
-    seen = (
+    seen = saved(
         site.select("__host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "__keys")).alias("__key"))
         .groupBy("__host", "__key").agg(F.count(F.lit(1)).alias("__n"))
     )
