@@ -9,6 +9,8 @@ number per round to the driver.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,17 +60,17 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Per node the smallest code of its component, and the component size.
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per node ``v`` the smallest node of its component, as ``label``.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and stay inside the component; at the
-    fixpoint every component carries its smallest code.
+    label.  Labels only decrease and stay inside the component, so the loop
+    ends, and at the fixpoint every component carries its smallest node.
     """
     both = _cut(_both_ways(edges))
     labels = _cut(nodes.select("v", F.col("v").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         from_nb = both.join(labels, both.src == labels.v).select(
             F.col("dst").alias("v"), F.col("label")
         )
@@ -82,7 +84,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         ).limit(1).count()
         labels = new
         if changed == 0:
-            break
+            return labels
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per station the smallest code of its component, and the component size."""
+    labels = component_labels(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("station_uic_code"), F.col("label").alias("component_id"), "component_size"
@@ -94,7 +101,6 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-6,
-    max_rounds: int = 1000,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank of the undirected station graph (parallel edges once).
@@ -105,7 +111,8 @@ def page_rank(
     constant and each round is one join and one aggregation, checkpointed.
     Every ``check_every`` rounds the largest relative change is measured;
     iteration stops when it is below ``tol`` (the distance to the exact
-    solution is then below about ``tol * d / (1 - d)``).
+    solution is then below about ``tol * d / (1 - d)``).  Every round shrinks
+    the error by ``damping``, so that point is always reached.
     """
     both = _cut(_both_ways(edges))
     deg = both.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
@@ -130,7 +137,7 @@ def page_rank(
             "v", "deg", (F.lit(mass / total_deg) * F.col("deg")).alias("rank")
         )
     )
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1):
         contrib = both.join(cur, both.src == cur.v).groupBy("dst").agg(
             F.sum(F.col("rank") / F.col("deg")).alias("inflow")
         )
