@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -72,3 +73,10 @@ def with_sums_before(
         .withColumn(out, F.col("__before") + F.coalesce(F.sum(value).over(earlier), F.lit(0)))
         .drop("__before")
     )
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``saved``, for larger tables: compressed Parquet in the same shared folder."""
+    path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
