@@ -4,18 +4,72 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railfeed.session import checkpoint_root, configure
-from railfeed.sources.tables import read_table
+from railfeed.llm.common import corpus_table, word_count
+from railfeed.llm.decontaminate import benchmark_leaks
+from railfeed.llm.language import fit_text_model, identify_languages
+from railfeed.llm.mixing import mix_sources
+from railfeed.llm.sharding import interleaved_shards
+from railfeed.llm.simhash import near_duplicate_groups
+from railfeed.session import checkpoint_root
 
-STAGES = []
+# Stands in for a missing doc_id, which would match nothing in a join.
+_NO_ID = -(1 << 63)
+
+
+def _id(column: str = "doc_id") -> Column:
+    return F.coalesce(F.col(column), F.lit(_NO_ID))
+
+
+def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that are in no language the corpus declares."""
+    evidence = docs.select(
+        _id().alias("doc_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")
+    )
+    found = identify_languages(evidence, fit_text_model(evidence))
+    accepted = found.where("accepted").select(F.col("doc_id").alias("__id")).distinct()
+    return docs.join(accepted, _id() == F.col("__id"), "left_semi")
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the smallest doc_id of every group of near duplicates, once."""
+    groups = near_duplicate_groups(docs.select(_id().alias("doc_id"), "text"))
+    first = groups.select(F.col("component_id").alias("__id")).distinct()
+    return docs.withColumn("__id", _id()).join(first, "__id", "left_semi").dropDuplicates(["__id"]).drop("__id")
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that hold a benchmark passage."""
+    leaks = benchmark_leaks(docs.select(_id().alias("doc_id"), "text"), corpus_table(spark, folder, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("__id")).distinct()
+    return docs.join(leaked, _id() == F.col("__id"), "left_anti")
+
+
+def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Bring the sources to their weights: each row is a document's part in one block of the mix."""
+    pieces = mix_sources(docs, word_count(F.col("text")), text="text").pieces
+    return pieces.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def sharded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Deal the mix over eight shards that each hold the sources in its proportions."""
+    return interleaved_shards(docs, 8)
+
+
+STAGES = [
+    ("language_id", known_language),
+    ("near_dedup", one_of_each_group),
+    ("decontamination", without_benchmarks),
+    ("mixing", mixed),
+    ("sharding", sharded),
+]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the stages to ``documents``, each to what the one before kept."""
-    configure(spark)
-    docs = read_table(spark, folder, "documents")
+    """Apply the stages to ``documents``, each to all that the one before kept."""
+    docs = corpus_table(spark, folder, "documents")
     base = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         path = f"{base}/{name}"
