@@ -40,7 +40,7 @@ INT = "int"
 DOUBLE = "double"
 
 # Text of a JSON number, as accepted for numeric fields given as strings.
-JSON_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+JSON_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$(?!\n)"
 
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647

@@ -89,7 +89,7 @@ def json_value_spans(text: str | None, decoder: json.JSONDecoder | None = None):
     while i < n:
         try:
             _, j = decoder.raw_decode(text, i)
-        except ValueError:
+        except (ValueError, RecursionError):
             return None
         spans.append({"start": i, "length": j - i})
         i = _WS.match(text, j).end()

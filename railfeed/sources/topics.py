@@ -10,6 +10,7 @@ the (partition, offset) or the record id as the identity of a message.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,7 +62,9 @@ def append_topic(messages: DataFrame, where: str, topic: str | None = None) -> N
     spark = messages.sparkSession
     try:
         last = spark.read.parquet(where).agg(F.max("topic_offset")).first()[0]
-    except Exception:
+    except AnalysisException as error:  # nothing stored yet; other read errors must stop the job
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         last = None
     start = 0 if last is None else last + 1
     from railfeed.operators.ordered import with_global_index

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -508,7 +509,9 @@ def _appended(spark: SparkSession, out: str, before: int):
     schema = T.StructType(S.STATION_SCHEMA.fields + [T.StructField("batch", T.LongType())])
     try:
         done = spark.read.schema(schema).parquet(out)
-    except Exception:
+    except AnalysisException as error:  # nothing stored yet; other read errors must stop the job
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     return done.where(F.col("batch") < before).select(*S.STATION_COLUMNS)
 
