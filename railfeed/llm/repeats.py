@@ -119,8 +119,19 @@ def _ranges(flags: np.ndarray) -> list[int]:
     return edge.tolist()
 
 
-def _stretches(contexts: pd.Series, match: int) -> list[np.ndarray]:
-    return [window_hashes(bytes(c), match).view(np.int64) for c in contexts]
+def _shared_stretches(runs: pd.DataFrame, match: int) -> pd.DataFrame:
+    """Per run, the ranges of its stretches that occur twice or more in ``runs``.
+
+    Equal stretches have equal keys, so runs of many keys are counted at once.
+    """
+    sizes = runs["context"].map(len).to_numpy()
+    hashes = window_hashes(b"".join(runs["context"]), match)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[:len(hashes)]
+    inside = np.arange(match, len(hashes) + match) <= np.cumsum(sizes)[owner]
+    _, code = np.unique(hashes[inside], return_inverse=True)
+    total = np.bincount(code, weights=runs["n"].to_numpy()[owner[inside]])
+    parts = np.split(total[code] > 1, np.cumsum(sizes - match + 1)[:-1])
+    return pd.DataFrame({"key": runs["key"].to_numpy(), "run": runs["run"].to_numpy(), "ranges": [_ranges(p) for p in parts]})
 
 
 def _compared(contexts: DataFrame, match: int, most_runs: int) -> DataFrame:
@@ -133,21 +144,27 @@ def _compared(contexts: DataFrame, match: int, most_runs: int) -> DataFrame:
     sizes = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("runs"))
     sized = contexts.join(sizes, "key")
 
-    def together(group: pd.DataFrame) -> pd.DataFrame:
-        hashes = _stretches(group["context"], match)
-        _, code = np.unique(np.concatenate(hashes), return_inverse=True)
-        lengths = [len(h) for h in hashes]
-        total = np.bincount(code, weights=np.repeat(group["n"].to_numpy(), lengths))
-        parts = np.split(total[code] > 1, np.cumsum(lengths)[:-1])
-        return pd.DataFrame({"key": group["key"], "run": group["run"], "ranges": [_ranges(p) for p in parts]})
+    def together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            whole = held["key"] != held["key"].iloc[-1]  # the last key may go on in the next batch
+            if whole.any():
+                yield _shared_stretches(held[whole], match)
+                held = held[~whole]
+        if held is not None:
+            yield _shared_stretches(held, match)
 
     def apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row, hashes in zip(batch.itertuples(index=False), _stretches(batch["context"], match), strict=True):
+            for row in batch.itertuples(index=False):
+                hashes = window_hashes(bytes(row.context), match).view(np.int64)
                 yield pd.DataFrame({"key": row.key, "run": row.run, "n": row.n, "at": np.arange(len(hashes)), "stretch": hashes})
 
-    few = sized.where(F.col("runs") <= most_runs).groupBy("key").applyInPandas(
-        together, "key long, run long, ranges array<int>"
+    few = (
+        sized.where(F.col("runs") <= most_runs).select("key", "run", "n", "context")
+        .repartition("key").sortWithinPartitions("key")
+        .mapInPandas(together, "key long, run long, ranges array<int>")
     )
     single = sized.where(F.col("runs") > most_runs).select("key", "run", "n", "context").mapInPandas(
         apart, "key long, run long, n long, at int, stretch long"
@@ -160,7 +177,7 @@ def _compared(contexts: DataFrame, match: int, most_runs: int) -> DataFrame:
 
 
 def repeated_passages(
-    docs: DataFrame, text: str = "text", match: int = 400, batches: int = 4, most_runs: int = 100_000
+    docs: DataFrame, text: str = "text", match: int = 400, batches: int = 4, most_runs: int = 20_000
 ) -> DataFrame:
     """Per row of ``docs`` (doc_id, text) its bytes, the removed runs and what is left.
 
