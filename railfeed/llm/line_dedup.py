@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railfeed.llm.common import corpus_table, saved
+from railfeed.llm.common import corpus_table, saved, stored
 
 _UNSEEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<head\b.*?</head\s*>"
 _BREAKS = (
@@ -80,9 +80,10 @@ def drop_site_boilerplate(
 
 def page_texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's visible lines as one text, less the boilerplate of its site."""
-    pages = corpus_table(spark, folder, "pages").select(
+    # Lines are counted first and filtered later; stored, the markup is read only once.
+    pages = stored(corpus_table(spark, folder, "pages").select(
         "page_id", host_of(F.col("url")).alias("host"), page_lines(F.col("html")).alias("lines")
-    )
+    ))
     return drop_site_boilerplate(pages).select(
         "page_id",
         "host",
