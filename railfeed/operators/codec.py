@@ -36,28 +36,34 @@ def read_records(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     doc = F.col("__doc")
     n_members = F.size(F.try_variant_get(doc, "$", "map<string,variant>"))
     d, c = member(doc, S.KIND_DISRUPTION), member(doc, S.KIND_CALAMITY)
-    kind = (
+    tag = (
         F.when((n_members == 1) & d.isNotNull(), F.lit(S.KIND_DISRUPTION))
         .when((n_members == 1) & c.isNotNull(), F.lit(S.KIND_CALAMITY))
     )
-    df = with_materialized(df, "kind", kind)
+    df = with_materialized(df, "__tag", tag)
     df = with_materialized(
         df,
-        RECORD,
-        F.when(F.col("kind") == S.KIND_DISRUPTION, d).when(F.col("kind") == S.KIND_CALAMITY, c),
+        "__record",
+        F.when(F.col("__tag") == S.KIND_DISRUPTION, d).when(F.col("__tag") == S.KIND_CALAMITY, c),
     ).drop("__doc")
     df = with_materialized(
-        df, "skel_d", F.when(F.col("kind") == S.KIND_DISRUPTION, skeleton(F.col(RECORD), S.DISRUPTION_V3))
+        df, "skel_d", F.when(F.col("__tag") == S.KIND_DISRUPTION, skeleton(F.col("__record"), S.DISRUPTION_V3))
     )
     df = with_materialized(
-        df, "skel_c", F.when(F.col("kind") == S.KIND_CALAMITY, skeleton(F.col(RECORD), S.CALAMITY))
+        df, "skel_c", F.when(F.col("__tag") == S.KIND_CALAMITY, skeleton(F.col("__record"), S.CALAMITY))
     )
-    ok = F.when(F.col("kind") == S.KIND_DISRUPTION, fits_skeleton("skel_d", S.DISRUPTION_V3)).when(
-        F.col("kind") == S.KIND_CALAMITY, fits_skeleton("skel_c", S.CALAMITY)
+    ok = F.when(F.col("__tag") == S.KIND_DISRUPTION, fits_skeleton("skel_d", S.DISRUPTION_V3)).when(
+        F.col("__tag") == S.KIND_CALAMITY, fits_skeleton("skel_c", S.CALAMITY)
     )
-    guard = F.when(
+    # Kind, id and record come out of one guarded step, so no filter on them
+    # can be moved ahead of the check and pass over a bad value.
+    checked = F.when(
         F.coalesce(ok, F.lit(False)),
-        F.try_variant_get(F.col(RECORD), "$.id", "string"),
+        F.struct(
+            F.col("__tag").alias("kind"),
+            F.try_variant_get(F.col("__record"), "$.id", "string").alias("record_id"),
+            F.col("__record").alias(RECORD),
+        ),
     ).otherwise(
         F.raise_error(
             F.concat(
@@ -66,7 +72,8 @@ def read_records(messages: DataFrame, value: str = "msg_value") -> DataFrame:
             )
         )
     )
-    return with_materialized(df, "record_id", guard)
+    df = with_materialized(df, "__checked", checked)
+    return df.select("*", "__checked.*").drop("__tag", "__record", "__checked")
 
 
 def encode_value(kind: Column, skel_d: str = "skel_d", skel_c: str = "skel_c") -> Column:

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from railfeed import schemas as S
 from railfeed.plans import catalog as C
@@ -65,21 +66,30 @@ def test_dedup_and_load(spark, name):
     assert got == sorted(expected.values(), key=repr)
 
 
-def test_read_records_rejects_untagged_values(spark, scratch):
-    import datetime as dt
-    import os
-
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    # a made-up message whose value is not a tagged record
-    rows = {"topic_offset": [0], "topic_partition": [0], "msg_key": ['"x"'],
-            "msg_value": ['{"id": "x"}'], "produced_at": [dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)],
-            "poll_offset": [None], "poll_pos": [None]}
-    t = pa.table(rows, schema=pa.schema([("topic_offset", pa.int64()), ("topic_partition", pa.int32()),
-                                          ("msg_key", pa.string()), ("msg_value", pa.string()),
-                                          ("produced_at", pa.timestamp("us", tz="UTC")),
-                                          ("poll_offset", pa.int64()), ("poll_pos", pa.int32())]))
-    pq.write_table(t, os.path.join(scratch, "record_messages.parquet"))
-    with pytest.raises(Exception, match="not a tagged record"):
-        C.read_records(spark, scratch).collect()
+# Made-up messages: no tag, a calamity without its fields, broken JSON, no value.
+BAD_VALUES = ['{"id": "x"}', '{"Calamity": {"id": 5}}', '{"DisruptionV3": {"id": "x"', None]
+
+
+@pytest.mark.parametrize("value", BAD_VALUES)
+def test_a_bad_message_fails_every_topic_job(spark, scratch, value):
+    good = spark.read.parquet(f"{sample('sf0.001')}/record_messages.parquet")
+    bad = good.limit(1).withColumn("msg_value", F.lit(value).cast("string"))
+    good.limit(20).unionByName(bad).write.parquet(f"{scratch}/record_messages.parquet")
+    spark.read.parquet(f"{sample('sf0.001')}/disruptions.parquet").write.parquet(f"{scratch}/disruptions.parquet")
+    for job in (C.read_records, C.keep_disruptions, C.flatten_stations, C.deduplicate_topic, C.load_station_rows):
+        with pytest.raises(Exception, match="not a tagged record"):
+            job(spark, scratch).collect()
+
+
+def test_keep_and_flatten_disruptions(spark):
+    folder = sample("odd")
+    kept, flat = [], []
+    for m in _messages(spark, folder):
+        tag, rec = next(iter(json.loads(m["msg_value"]).items()))
+        if tag == "DisruptionV3":
+            kept.append((m["topic_partition"], m["topic_offset"], rec["id"], rec["isActive"]))
+            flat += [(m["topic_offset"], *(row[c] for c in S.STATION_COLUMNS)) for _, _, row in model.station_rows(rec)]
+    got = C.keep_disruptions(spark, folder).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(kept, key=repr)
+    rows = C.flatten_stations(spark, folder).select("topic_offset", *S.STATION_COLUMNS).collect()
+    assert sorted(map(tuple, rows), key=repr) == sorted(flat, key=repr)
