@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from railfeed.llm.chat import conversation_digests, format_conversations
-from railfeed.llm.decontaminate import common_words
+from railfeed.llm.decontaminate import benchmark_leaks, common_words
 from railfeed.llm.html_text import parse, render
 from railfeed.llm.line_dedup import drop_site_boilerplate
 from railfeed.llm.mixing import fair_targets, mix_sources, permuted
@@ -105,3 +105,14 @@ def test_text_helpers():
     assert common_words([1, 2, 3, 4], [9, 1, 3, 4, 2]) == 3
     page = "<p>One<p>Two<ul><li>a<li>b</ul><table><tr><td>x<td>1<tr><td>long<td>2</table><div hidden>no</div>"
     assert render(parse(page)) == "One\n\nTwo\n\n- a\n- b\n\nx     1\nlong  2"
+
+
+def test_benchmark_passages_are_found_and_clean_texts_left(spark):
+    rng = random.Random(4)
+    item, other = _words(rng, 40), _words(rng, 40)
+    changed = " ".join("new" if k % 9 == 4 else w for k, w in enumerate(item.split()))
+    texts = [_words(rng, 200), f"{_words(rng, 70)} {item} {_words(rng, 50)}", changed, None, "", f"{_words(rng, 40_000)} {item}"]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(7, item), (8, other), (9, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark, rank=64).collect()}
+    assert found == {(1, 7), (2, 7), (5, 7)}
