@@ -166,6 +166,11 @@ def _source_plan(name: str, size: int, target: float, block_words: int, seed: in
     return plan | {"slots": whole * blocks + n, "last_take": last_size - over}
 
 
+def _spaced_words(text: Column) -> Column:
+    """The words of a text, each with the white space after it."""
+    return F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column,
@@ -221,22 +226,21 @@ def mix_sources(
     end = F.col("__start") + F.col("__size")
     block = F.explode(F.sequence(F.expr(f"__start div {block_words}"), F.expr(f"(__start + __size - 1) div {block_words}")))
     if text:  # cut once per document, so that a long text isn't copied to every block
-        parts = F.regexp_extract_all(F.col(text), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-        packed = packed.withColumn("__words", parts)
+        packed = packed.withColumn("__words", _spaced_words(F.col(text)))
         first = F.expr(f"__start div {block_words}")
         cut = lambda b: F.struct(
             b.alias("block"),
-            F.slice(
+            F.array_join(F.slice(
                 "__words",
                 (F.greatest(b * block_words, F.col("__start")) - F.col("__start") + 1).cast("int"),
                 (F.least((b + 1) * block_words, end) - F.greatest(b * block_words, F.col("__start"))).cast("int"),
-            ).alias("words"),
+            ), "").alias("part"),
         )
         last = F.expr(f"(__start + __size - 1) div {block_words}")
         pieces = packed.select(
             *[c for c in packed.columns if c not in ("__words", text)],
             F.explode(F.transform(F.sequence(first, last), cut)).alias("__piece"),
-        ).select("*", "__piece.block", F.col("__piece.words").alias("__words")).drop("__piece")
+        ).select("*", "__piece.block", F.col("__piece.part").alias("__part")).drop("__piece")
     else:
         pieces = packed.select("*", block.alias("block"))
     from_word = F.greatest(F.col("block") * block_words, F.col("__start"))
@@ -248,7 +252,10 @@ def mix_sources(
     joined = pieces.join(slots, ["__source", "block"]).select(
         "*", (from_word - F.col("__start")).alias("first_word"), (to_word - from_word).alias("n_words")
     ).where("n_words > 0")
-    part = F.array_join(F.slice("__words", F.lit(1), F.col("n_words").cast("int")), "") if text else None
+    # only a source's last slot may take less than the whole part
+    part = F.when(F.col("__take") >= block_words, F.col("__part")).otherwise(
+        F.array_join(F.slice(_spaced_words(F.col("__part")), F.lit(1), F.col("n_words").cast("int")), "")
+    ) if text else None
     return Mixture(
         sources,
         joined.select(

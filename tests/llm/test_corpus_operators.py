@@ -42,6 +42,18 @@ def test_mix_meets_targets(spark):
         assert taken[name] == round(row["target"])
 
 
+def test_mixed_texts_are_the_words_they_count(spark):
+    rng = random.Random(3)
+    texts = [_words(rng, rng.randrange(0, 70)).replace(" ", " \n", 2) for _ in range(40)] + [None, "", "  "]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in enumerate(texts)], DOCS)
+    n_words = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))
+    pieces = mix_sources(docs, n_words, text="text", block_words=16, n_shards=3, rows_per_bucket=10).pieces.collect()
+    assert len({p["doc_id"] for p in pieces}) > 30
+    for p in pieces:
+        words = texts[p["doc_id"]].split()
+        assert p["text"].split() == words[p["first_word"]:p["first_word"] + p["n_words"]]
+
+
 def test_shards_are_even_and_gapless(spark):
     docs = spark.createDataFrame([(i % 50, "x", "ab"[i % 2]) for i in range(101)] + [(None, None, None)], DOCS)
     rows = interleaved_shards(docs, 4, rows_per_bucket=9).collect()
