@@ -226,6 +226,20 @@ def _int_decimal_sql(v: str) -> str:
     return f"coalesce({num}, {txt})"
 
 
+def _is_whole_sql(v: str) -> str:
+    """Whether a number, or the text of one, has nothing after its point once the exponent is applied.
+
+    Read off the digits, since a cast would round digits away.
+    """
+    t = f"try_variant_get({v}, '$', 'string')"
+    digits = f"replace(regexp_extract({t}, '^-?([0-9.]+)', 1), '.', '')"
+    rest = f"trim(TRAILING '0' FROM {digits})"
+    after_point = f"length(regexp_extract({t}, '[.]([0-9]+)', 1))"
+    exponent = f"try_cast(concat('0', regexp_extract({t}, '[eE][+]?([0-9]+)', 1)) AS int)"
+    lowered = f"try_cast(concat('0', regexp_extract({t}, '[eE]-([0-9]+)', 1)) AS int)"
+    return f"({rest} = '' OR {after_point} - {exponent} + {lowered} <= length({digits}) - length({rest}))"
+
+
 def _one_of_sql(v: str) -> str:
     m = f"try_variant_get({v}, '$', 'map<string,variant>')"
     return (
@@ -246,7 +260,8 @@ def _scalar_fits_sql(v: str, kind) -> str:
     if kind == INT:
         d = _int_decimal_sql(v)
         return (
-            f"coalesce({d} = floor({d}) AND {d} >= {_INT_MIN} AND {d} <= {_INT_MAX}, false)"
+            f"coalesce({d} >= {_INT_MIN} AND {d} <= {_INT_MAX} "
+            f"AND ({tp} = 'BIGINT' OR {_is_whole_sql(v)}), false)"
         )
     if kind == DOUBLE:
         return f"({_is_number_sql(tp)} OR {_numeric_text_sql(v, tp)} IS NOT NULL)"

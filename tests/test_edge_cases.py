@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from railfeed.functions.shapes import INT, _scalar_fits_sql
 from railfeed.plans import catalog as C
 
 
@@ -197,3 +198,14 @@ def test_quoted_id_is_escaped(spark, scratch):
     value = json.loads(row.msg_value)
     assert list(value) == ["DisruptionV3"] and value["DisruptionV3"]["id"] == rid
     assert value["DisruptionV3"]["topic"] is None and "unknownKey" not in value["DisruptionV3"]
+
+
+def test_whole_numbers_are_judged_on_every_digit(spark):
+    """Numbers as they may stand in a body, made up for the test."""
+    whole = ["3", "-3", "3.0", "3.000000000000", "3e2", "1.5e1", "30e-1", "0", "0.0", "0e-5", '"3"', '"3.50e1"', '"-0"', '"120e-1"',
+             "2147483647", '"-2147483648"', '"3.00000000000000000000000000000000000000000000"']
+    other = ["3.00000000001", "3e-1", "1.55e1", "35e-1", '"3.00000000001"', '"3\\n"', '"3."', "2147483648", '"1e400"', "true", '""',
+             '"2147483647.4"', '"3.00000000000000000000000000000000000000000001"']
+    rows = spark.createDataFrame([(t, t in whole) for t in whole + other], "t string, whole boolean")
+    fits = _scalar_fits_sql("parse_json(t)", INT)
+    assert [r["t"] for r in rows.where(f"({fits}) != whole").collect()] == []
