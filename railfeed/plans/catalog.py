@@ -508,49 +508,49 @@ def _stream_job(spark: SparkSession, name: str, folder: str) -> str:
 def station_disruptions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The station table from a stream of poll bodies, in arrival order."""
     job = _stream_job(spark, "station_disruptions_stream", folder)
-    SJ.station_disruptions_stream(spark, folder, job, rebalance=True)
+    SJ.station_disruptions_stream(spark, folder, job)
     return SJ.output(spark, job, S.STATION_SCHEMA)
 
 
 def first_seen_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each record id once, as first seen in arrival order, from a stream."""
     job = _stream_job(spark, "first_seen_stream", folder)
-    SJ.first_seen_stream(spark, folder, job, rebalance=True)
+    SJ.first_seen_stream(spark, folder, job)
     return SJ.output(spark, job, SJ.FIRST_SEEN_SCHEMA)
 
 
 def hourly_new_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Ids first seen per UTC hour of poll time, kept right under late polls."""
     job = _stream_job(spark, "hourly_new_records_stream", folder)
-    SJ.hourly_new_records_stream(spark, folder, job, rebalance=True)
+    SJ.hourly_new_records_stream(spark, folder, job)
     return SJ.hourly_counts(SJ.output(spark, job, SJ.HOURLY_DELTA_SCHEMA))
 
 
 def daily_distinct_records_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct ids and polls per UTC day of poll time, from a stream."""
     job = _stream_job(spark, "daily_distinct_records_stream", folder)
-    SJ.daily_distinct_records_stream(spark, folder, job, rebalance=True)
+    SJ.daily_distinct_records_stream(spark, folder, job)
     return SJ.daily_latest(spark, job)
 
 
 def scan_topic(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded-record topic read as a stream, every row exactly once."""
     job = _stream_job(spark, "scan_topic", folder)
-    SJ.scan_topic(spark, folder, job, rebalance=True)
+    SJ.scan_topic(spark, folder, job)
     return SJ.output(spark, job, SJ.TOPIC_SCHEMA)
 
 
 def sink_topic_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated topic written exactly once per record id."""
     job = _stream_job(spark, "sink_topic_exactly_once", folder)
-    SJ.sink_topic_exactly_once(spark, folder, job, rebalance=True)
+    SJ.sink_topic_exactly_once(spark, folder, job)
     return SJ.output(spark, job, SJ.EXACTLY_ONCE_SCHEMA)
 
 
 def decode_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Poll bodies decoded into tagged record messages, from a stream."""
     job = _stream_job(spark, "decode_feed", folder)
-    SJ.decode_feed(spark, folder, job, rebalance=True)
+    SJ.decode_feed(spark, folder, job)
     return SJ.output(spark, job, SJ.DECODED_SCHEMA)
 
 
@@ -650,6 +650,6 @@ def load_station_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Station rows appended by the streaming load of the decoded-record topic."""
     job = _stream_job(spark, "load_station_rows_stream", folder)
     SJ.load_station_rows_stream(
-        spark, folder, job, stored=tables.table_path(folder, "disruptions"), rebalance=True
+        spark, folder, job, stored=tables.table_path(folder, "disruptions")
     )
     return SJ.appended_rows(spark, job)

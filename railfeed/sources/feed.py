@@ -165,7 +165,11 @@ def body_class(doc: Column, body: Column) -> Column:
 
 
 def malformed(df: DataFrame, body: str = "body") -> DataFrame:
-    """Rows whose body is not a sequence of complete JSON values (kept for inspection)."""
+    """Rows whose body gives no snapshots though it isn't blank, or not all (kept for inspection).
+
+    These are bodies that are not a sequence of complete JSON values, and
+    those with a value that Spark can't hold, such as one of over 128 MB.
+    """
     probe, fast = "__probe", "__fast"
     b = F.col(body)
     staged = with_materialized(df, probe, _probe(b)).withColumn(
@@ -177,4 +181,5 @@ def malformed(df: DataFrame, body: str = "body") -> DataFrame:
         ),
     )
     spans = with_materialized(staged, "__spans", _spans_udf(F.when(~F.col(fast), b)))
-    return spans.where(~F.col(fast) & F.col("__spans").isNull()).drop(probe, fast, "__spans")
+    unread = F.exists("__spans", lambda s: F.try_parse_json(b.substr(s["start"] + 1, s["length"])).isNull())
+    return spans.where(~F.col(fast) & (F.col("__spans").isNull() | unread)).drop(probe, fast, "__spans")

@@ -13,20 +13,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Number of partitions that polls and messages are dealt over before decoding.
+DECODE_PARTITIONS = "spark.railfeed.decodePartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Hash-partition ``df`` on its first column when it has fewer input splits than cores.
-
-    Poll bodies are few and large, and decoding them is CPU-bound.  A small
-    table may arrive as one split; then it is spread over the cluster's cores
-    before decoding, hashed on its identifying first column so that later
-    per-poll steps can reuse the partitioning (measured faster overall than
-    dealing rows round-robin).  A large input already has more splits than
-    cores and is left as read, so no shuffle is added at scale.
+    """Hash-partition ``df`` on its first column if the session's ``DECODE_PARTITIONS`` says so.
+
+    Poll bodies are few and large, and decoding them is CPU-bound, so a table
+    in a single small file gains from more tasks.  Large tables already come in
+    many splits: leave the setting out, and they are decoded as read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, df.columns[0])
+    partitions = df.sparkSession.conf.get(DECODE_PARTITIONS, None)
+    return df.repartition(int(partitions), df.columns[0]) if partitions else df
 
 
 def feed_responses(spark: SparkSession, folder: str) -> DataFrame:

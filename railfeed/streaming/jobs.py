@@ -23,6 +23,7 @@ from railfeed.operators.decode import ELEMENT, classify, explode_elements, parse
 from railfeed.operators.stations import enforce_station_constraints
 from railfeed.plans.stations import snapshot_elements
 from railfeed.session import configure
+from railfeed.sources.tables import spread
 from railfeed.streaming.state import earliest_changes
 
 FEED = "feed_responses"
@@ -34,25 +35,18 @@ def table_stream(
     folder: str,
     table: str,
     max_files: int | None = None,
-    rebalance: bool = False,
 ) -> DataFrame:
     """A file stream over one table's Parquet files in ``folder``.
 
     The table may be one file (``NAME.parquet``) or a folder of files named
     ``NAME*.parquet``; new files are picked up in modification-time order.
-    With ``rebalance``, rows are hash-partitioned over the cores first: worth
-    it when micro-batches hold fewer files than there are cores (decoding is
-    CPU-bound); large batches are better left as read.
+    Micro-batches of few files can be spread over more tasks, see ``spread``.
     """
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(folder)
-    if rebalance:
-        key = "response_id" if "response_id" in schema.fieldNames() else schema.fieldNames()[0]
-        stream = stream.repartition(spark.sparkContext.defaultParallelism, key)
-    return stream
+    return spread(reader.parquet(folder))
 
 
 def _run(df: DataFrame, job_dir: str, trigger_once: bool = True, output_mode: str = "append"):
@@ -137,11 +131,10 @@ def first_seen_stream(
     source: str,
     job_dir: str,
     max_files: int | None = None,
-    rebalance: bool = False,
 ):
     """Emit each record id once: its first decoded element in arrival order."""
     configure(spark)
-    dec = _arrival_elements(table_stream(spark, source, FEED, max_files, rebalance), split_values=False)
+    dec = _arrival_elements(table_stream(spark, source, FEED, max_files), split_values=False)
     narrow = dec.select("record_id", "kind", *ARRIVAL)
 
     def emit(rows: DataFrame, path: str) -> None:
@@ -200,7 +193,6 @@ def station_disruptions_stream(
     source: str,
     job_dir: str,
     max_files: int | None = None,
-    rebalance: bool = False,
 ):
     """The station table as a stream over arriving poll bodies.
 
@@ -212,7 +204,7 @@ def station_disruptions_stream(
     that one element.
     """
     configure(spark)
-    dec = _arrival_elements(table_stream(spark, source, FEED, max_files, rebalance), split_values=True)
+    dec = _arrival_elements(table_stream(spark, source, FEED, max_files), split_values=True)
     is_d = F.col("kind") == S.KIND_DISRUPTION
     narrow = dec.select(
         "record_id",
@@ -249,7 +241,6 @@ def hourly_new_records_stream(
     source: str,
     job_dir: str,
     max_files: int | None = None,
-    rebalance: bool = False,
 ):
     """Deltas of first sightings per hour; their sums are the hourly counts.
 
@@ -260,7 +251,7 @@ def hourly_new_records_stream(
     from railfeed.functions.times import utc_hour
 
     configure(spark)
-    stream = table_stream(spark, source, FEED, max_files, rebalance)
+    stream = table_stream(spark, source, FEED, max_files)
     parsed = parse_bodies(stream.select("response_id", "fetched_at", "body"))
     dec = classify(explode_elements(parsed, keep=("fetched_at",))).where(F.col("kind").isNotNull())
     narrow = dec.select(
@@ -303,7 +294,6 @@ def daily_distinct_records_stream(
     source: str,
     job_dir: str,
     max_files: int | None = None,
-    rebalance: bool = False,
 ):
     """Distinct ids and polls per UTC day, updated as (late) rows arrive.
 
@@ -313,7 +303,7 @@ def daily_distinct_records_stream(
     folder per batch id, so a retried batch overwrites its own output.
     """
     configure(spark)
-    stream = table_stream(spark, source, FEED, max_files, rebalance)
+    stream = table_stream(spark, source, FEED, max_files)
     day = F.to_date(F.col("fetched_at"))
     polls = stream.select(day.alias("day"), F.lit("poll").alias("what"), F.col("response_id").cast("string").alias("key"))
     parsed = parse_bodies(stream.select("response_id", "fetched_at", "body"))
@@ -367,11 +357,10 @@ def scan_topic(
     source: str,
     job_dir: str,
     max_files: int | None = None,
-    rebalance: bool = False,
 ):
     """Copy a topic table as a stream; progress lives in the checkpoint."""
     configure(spark)
-    stream = table_stream(spark, source, TOPIC, max_files, rebalance)
+    stream = table_stream(spark, source, TOPIC, max_files)
     return _run(stream.select(*TOPIC_SCHEMA.fieldNames()), job_dir)
 
 
@@ -390,7 +379,6 @@ def sink_topic_exactly_once(
     source: str,
     job_dir: str,
     max_files: int | None = None,
-    rebalance: bool = False,
 ):
     """First message per id, re-encoded, into a de-duplicated topic, each id exactly once.
 
@@ -401,7 +389,7 @@ def sink_topic_exactly_once(
     from railfeed.operators.codec import json_string_literal
 
     configure(spark)
-    recs = encode_records(read_records(table_stream(spark, source, TOPIC, max_files, rebalance)))
+    recs = encode_records(read_records(table_stream(spark, source, TOPIC, max_files)))
     narrow = recs.select("record_id", "topic_offset", "topic_partition", "msg_value")
 
     def emit(firsts: DataFrame, path: str) -> None:
@@ -434,11 +422,10 @@ def decode_feed(
     source: str,
     job_dir: str,
     max_files: int | None = None,
-    rebalance: bool = False,
 ):
     """Decode poll bodies into tagged record messages on the decoded topic."""
     configure(spark)
-    stream = table_stream(spark, source, FEED, max_files, rebalance)
+    stream = table_stream(spark, source, FEED, max_files)
     parsed = parse_bodies(stream.select("response_id", "body"))
     dec = classify(explode_elements(parsed)).where(F.col("kind").isNotNull())
     enc = encode_records(with_skeletons(dec, ELEMENT))
@@ -455,7 +442,6 @@ def load_station_rows_stream(
     job_dir: str,
     stored: str | None = None,
     max_files: int | None = None,
-    rebalance: bool = False,
 ):
     """Append new station rows from a stream of disruption messages.
 
@@ -471,7 +457,7 @@ def load_station_rows_stream(
     from railfeed.plans.topics import candidate_station_rows
 
     configure(spark)
-    recs = read_records(table_stream(spark, source, TOPIC, max_files, rebalance))
+    recs = read_records(table_stream(spark, source, TOPIC, max_files))
     out = f"{job_dir}/data"
 
     def load(batch: DataFrame, epoch: int) -> None:

@@ -7,6 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from railfeed.plans.stations import station_table
+from railfeed.sources.feed import malformed
 from railfeed.sources.topics import append_topic, read_response_files, read_topic
 
 
@@ -47,3 +48,10 @@ def test_versioned_table_switches_whole_versions(spark, scratch):
     assert sorted(r.x for r in read_current(spark, base).collect()) == [0, 1, 2]
     write_version(spark.range(5, 7).toDF("x"), base)
     assert sorted(r.x for r in read_current(spark, base).collect()) == [5, 6]
+
+
+def test_bodies_that_cannot_be_held_are_reported(spark):
+    """Bodies made up for the test: the third is JSON, but its number is too long for the parser."""
+    bodies = ["[1]", "[1] [2]", "[" + "7" * 2000 + "]", "[" * 200_000, "", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "response_id long, body string")
+    assert {r["response_id"] for r in malformed(rows).collect()} == {2, 3, 5}
