@@ -268,7 +268,8 @@ def write_station_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """The station table written to a folder partitioned by start date, read back.
 
     Partitions are overwritten dynamically, so a rerun over the same input
-    leaves the same rows, none twice.
+    leaves the same rows, none twice.  The files keep the date as well, since a
+    folder name can't tell an empty text from null.
     """
     from railfeed.functions.times import start_date
 
@@ -278,10 +279,11 @@ def write_station_partitions(spark: SparkSession, folder: str) -> DataFrame:
     )
     out = job_folder(spark, "write_station_partitions", folder)
     (
-        rows.repartition("start_date")
+        rows.withColumn("partition_date", F.col("start_date"))
+        .hint("rebalance", F.col("partition_date"))  # splits large dates
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_date")
+        .partitionBy("partition_date")
         .parquet(out)
     )
     schema = T.StructType(S.STATION_SCHEMA.fields + [T.StructField("start_date", T.StringType())])
