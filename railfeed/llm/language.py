@@ -43,7 +43,11 @@ class TextModel:
     byte: np.ndarray  # (256,)
 
     def score(self, text: str | None) -> list[float]:
-        """Log likelihood per language and, last, as bytes in no order at all."""
+        """Log likelihood per language and, last, in none of them.
+
+        That is as bytes in no order, or as any trigrams at all, which is what
+        fits a script that no language of the model is written in.
+        """
         cells, letters = _codes(text or "")
         if not len(cells):
             return [0.0] * (len(self.languages) + 1)
@@ -51,19 +55,36 @@ class TextModel:
         for a in range(0, len(cells), 1 << 16):  # bounded memory for very long texts
             known += self.cells[cells[a:a + (1 << 16)]].sum(axis=0, dtype=np.float64)
         chance = self.byte[letters].astype(np.float64)
-        return [*known.tolist(), float((chance[:-2] + chance[1:-1] + chance[2:]).sum())]
+        unordered = float((chance[:-2] + chance[1:-1] + chance[2:]).sum())
+        return [*known.tolist(), max(unordered, -len(cells) * float(np.log(_CELLS)))]
+
+
+def primary_language(tag: Column) -> Column:
+    """The language of a declared tag, without region and script; null for ``und`` and empty tags."""
+    plain = F.regexp_extract(F.lower(tag), r"^\s*([^\s_-]+)", 1)
+    return F.when(~plain.isin("", UNKNOWN), plain)
 
 
-def fit_text_model(docs: DataFrame, sample_rows: int = 4000, min_share: float = 0.01) -> TextModel:
-    """Trigram models from about ``sample_rows`` rows with a ``declared`` language.
+def fit_text_model(docs: DataFrame, sample_texts: int = 1000, min_texts: int = 5) -> TextModel:
+    """Trigram models from about ``sample_texts`` texts of every ``declared`` language.
 
-    The sample is drawn by a hash over all rows; languages declared by fewer
-    than ``min_share`` of it are left out, so there are 1 / min_share at most.
+    Each language is sampled by itself, by a hash over all its texts, so its
+    share of the table doesn't matter.  Languages
+    with fewer than ``min_texts`` different texts are left out, as their models
+    would be too coarse.  A model takes 256 KB per language.
     """
-    labelled = docs.where(F.col("declared").isNotNull() & F.col("text").isNotNull())
-    total = max(labelled.count(), 1)
-    cut = min(1.0, sample_rows / total)
-    drawn = labelled.where(F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) < int(cut * (1 << 30)))
+    labelled = docs.select(
+        primary_language(F.col("declared")).alias("declared"), "text", F.xxhash64("text", F.lit(5)).alias("hash")
+    ).where(F.col("declared").isNotNull() & F.col("text").isNotNull())
+    sizes = (
+        labelled.groupBy("declared")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count(F.lit(1)).alias("texts"))
+        .where(F.col("rows") >= min_texts)
+    )
+    drawn = (
+        labelled.join(F.broadcast(sizes), "declared")
+        .where(F.pmod("hash", F.lit(1 << 30)) * F.col("texts") < F.lit(sample_texts << 30))
+    )
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: dict[str, list] = {}
@@ -74,10 +95,8 @@ def fit_text_model(docs: DataFrame, sample_rows: int = 4000, min_share: float =
                 sums[0] += 1
                 sums[1] += np.bincount(cells, minlength=_CELLS)
                 sums[2] += np.bincount(letters, minlength=256)
-        yield pd.DataFrame(
-            [(tag, n, c.tobytes(), b.tobytes()) for tag, (n, c, b) in found.items()],
-            columns=["tag", "n", "cells", "bytes"],
-        )
+        for tag, (n, c, b) in found.items():
+            yield pd.DataFrame([(tag, n, c.tobytes(), b.tobytes())], columns=["tag", "n", "cells", "bytes"])
 
     sums: dict[str, list] = {}
     few = drawn.select("declared", "text").repartition(4)
@@ -86,8 +105,7 @@ def fit_text_model(docs: DataFrame, sample_rows: int = 4000, min_share: float =
         own[0] += r.n
         own[1] = own[1] + np.frombuffer(r.cells, np.int64)
         own[2] = own[2] + np.frombuffer(r.bytes, np.int64)
-    rows = sum(s[0] for s in sums.values())
-    tags = tuple(sorted(t for t, s in sums.items() if s[0] >= min_share * rows))
+    tags = tuple(sorted(t for t, s in sums.items() if s[0] >= min_texts))
     cells = [np.log((sums[t][1] + 0.05) / (sums[t][1].sum() + 0.05 * _CELLS)) for t in tags]
     letters = reduce(np.add, (s[2] for s in sums.values()), np.zeros(256, np.int64))
     return TextModel(
@@ -122,14 +140,14 @@ def identify_languages(
     counts by ``text_weight``.  Hosts and domains count as if ``prior_rows``
     more rows followed the level above.
 
-    Texts that fit no language better than bytes in random order are
-    ``und`` and not accepted; so are null texts and texts without letters.  A missing
+    Texts that fit no language better than bytes in random order, or that are
+    in a script unknown to the model, are ``und`` and not accepted; so are null texts and texts without letters.  A missing
     declaration, suffix or host is no evidence.  Repeated rows are judged one
     by one.
     """
     names = [*model.languages, UNKNOWN]
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)  # at most 1 / min_share languages
+    shared = spark.sparkContext.broadcast(model)  # 256 KB per language
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -140,7 +158,7 @@ def identify_languages(
     host = F.lower(F.col("host"))
     scored = saved(
         docs.select(
-            key, F.lower("declared").alias("declared"), address_suffix(host).alias("suffix"),
+            key, primary_language(F.col("declared")).alias("declared"), address_suffix(host).alias("suffix"),
             address_domain(host).alias("domain"), host.alias("host"), "text",
         ).mapInPandas(
             score, f"{key} long, declared string, suffix string, domain string, host string, fit array<double>"
