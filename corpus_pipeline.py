@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railfeed.llm.common import corpus_table, word_count
+from railfeed.llm.common import corpus_table, stored, word_count
 from railfeed.llm.decontaminate import benchmark_leaks
 from railfeed.llm.language import fit_text_model, identify_languages
 from railfeed.llm.mixing import mix_sources
@@ -15,36 +15,47 @@ from railfeed.llm.sharding import interleaved_shards
 from railfeed.llm.simhash import near_duplicate_groups
 from railfeed.session import checkpoint_root
 
-# Stands in for a missing doc_id, which would match nothing in a join.
-_NO_ID = -(1 << 63)
+_ROW = "__row"
 
 
-def _id(column: str = "doc_id") -> Column:
-    return F.coalesce(F.col(column), F.lit(_NO_ID))
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, as a doc_id may be missing or repeated.
+
+    They are stored, since numbers given anew could differ between two reads.
+    """
+    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no language the corpus declares."""
-    evidence = docs.select(
-        _id().alias("doc_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")
+    rows = _numbered(docs)
+    evidence = rows.select(
+        F.col(_ROW).alias("doc_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")
     )
     found = identify_languages(evidence, fit_text_model(evidence))
-    accepted = found.where("accepted").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(accepted, _id() == F.col("__id"), "left_semi")
+    accepted = found.where("accepted").select(F.col("doc_id").alias(_ROW))
+    return rows.join(accepted, _ROW, "left_semi").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of every group of near duplicates, once."""
-    groups = near_duplicate_groups(docs.select(_id().alias("doc_id"), "text"))
-    first = groups.select(F.col("component_id").alias("__id")).distinct()
-    return docs.withColumn("__id", _id()).join(first, "__id", "left_semi").dropDuplicates(["__id"]).drop("__id")
+    """Keep one document of every group of near duplicates: the smallest doc_id, missing ones last."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(rows.select(F.col(_ROW).alias("doc_id"), "text"))
+    first = (
+        groups.select(F.col("doc_id").alias(_ROW), "component_id")
+        .join(rows.select(_ROW, "doc_id"), _ROW)
+        .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", _ROW)).alias("first"))
+        .select(F.col(f"first.{_ROW}").alias(_ROW))
+    )
+    return rows.join(first, _ROW, "left_semi").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = benchmark_leaks(docs.select(_id().alias("doc_id"), "text"), corpus_table(spark, folder, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(leaked, _id() == F.col("__id"), "left_anti")
+    rows = _numbered(docs)
+    leaks = benchmark_leaks(rows.select(F.col(_ROW).alias("doc_id"), "text"), corpus_table(spark, folder, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias(_ROW)).distinct()
+    return rows.join(leaked, _ROW, "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
