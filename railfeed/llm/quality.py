@@ -79,7 +79,8 @@ def judge_documents(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     max_documents: int = 50,
-    max_host_percent: float = 0.5,
+    max_host_percent: float = 5.0,
+    min_documents: int = 3,
     min_left_percent: int = 30,
 ) -> DataFrame:
     """Measures and verdict of every document (columns ``doc_id``, ``text``, ``host``).
@@ -87,8 +88,9 @@ def judge_documents(
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated five-word windows.  ``kept``:
     not failed, and at least ``min_left_percent`` of the words, and
-    ``min_words``, are left without the lines that more than ``max_documents``
-    documents of the host hold and more than ``max_host_percent`` of them do.
+    ``min_words``, are left without the host's template lines.  Those are held
+    by more than ``max_host_percent`` of its documents, and ``min_documents`` at
+    least, or by more than ``max_documents``, which is enough on a host of any size.
 
     Lines are compared in lower case, with white space collapsed and numbers
     alike.  Documents with equal texts count once, so copies of a good
@@ -114,9 +116,11 @@ def judge_documents(
     common = (
         lines.select("host", "key", "text_key").distinct()
         .groupBy("host", "key").agg(F.count(F.lit(1)).alias("holders"))
-        .where(F.col("holders") > max_documents)
+        .where(F.col("holders") >= min_documents)
         .join(totals, "host")
-        .where(F.col("holders") * 100 > F.col("texts") * max_host_percent)
+        .where(
+            (F.col("holders") > max_documents) | (F.col("holders") * 100 > F.col("texts") * max_host_percent)
+        )
         .select("host", "key")
     )
     lost = lines.join(common, ["host", "key"]).groupBy("row").agg(F.sum("words").alias("lost"))
