@@ -22,10 +22,12 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>",
     re.DOTALL,
 )
-_HIDDEN = re.compile(
-    r"(?:^|\s)hidden(?:$|[\s=/])|\bstyle\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I
+_ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]+)))?")
+# Declarations in a style attribute that hide the element.
+_HIDING = re.compile(
+    r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\s*(?:!\s*important\s*)?(?:;|$)", re.I
 )
-_SPAN = {name: re.compile(rf"\b{name}\s*=\s*[\"']?(\d+)", re.I) for name in ("colspan", "rowspan", "start")}
+_NUMBER = re.compile(r"\s*(\d+)")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 # Elements without content, with text that is not markup, and never shown.
@@ -54,14 +56,23 @@ _CLOSES = {
 _PARAGRAPH = ({"p"}, {"table", "td", "th", "button"})
 
 
+def attribute_values(markup: str) -> dict[str, str]:
+    """Attributes of a start tag by lower-case name; the first of a name counts, one without a value is empty."""
+    found = _ATTRIBUTE.findall(markup)
+    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in reversed(found)}
+
+
 class Element:
     __slots__ = ("attributes", "children", "tag")
 
     def __init__(self, tag: str, attributes: str = "") -> None:
-        self.tag, self.attributes, self.children = tag, attributes, []
+        self.tag, self.attributes, self.children = tag, attribute_values(attributes), []
+
+    def hidden(self) -> bool:
+        return "hidden" in self.attributes or bool(_HIDING.search(self.attributes.get("style", "")))
 
     def number(self, name: str, most: int) -> int:
-        found = _SPAN[name].search(self.attributes)
+        found = _NUMBER.match(self.attributes.get(name, ""))
         return min(max(int(found[1][:9]), 1), most) if found else 1
 
 
@@ -189,7 +200,7 @@ def render(root: Element) -> str:
             _leave(step[0], flows, tables, counters)
             continue
         tag = step.tag
-        if tag in _UNSEEN or (step.attributes and _HIDDEN.search(step.attributes)):
+        if tag in _UNSEEN or (step.attributes and step.hidden()):
             continue
         if tag == "br":
             if flows[-1].line:
