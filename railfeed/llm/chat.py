@@ -55,7 +55,10 @@ def read_marked_turn(formatted: str) -> tuple[str, str]:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = marked_turns, learn_from: str = "assistant", window: int = 16
+    turns: DataFrame,
+    template: Template = marked_turns,
+    learn_from: str = "assistant",
+    independent: bool | None = None,
 ) -> DataFrame:
     """One row per turn: its formatted span and the part a model should learn from.
 
@@ -67,11 +70,14 @@ def format_conversations(
 
     Turns are ordered by ``turn``, nulls first, ties by role and text, so
     repeated rows count as turns.  Null roles and texts are empty.  Rows of a
-    conversation leave together and in order.  They pass through a task one by
-    one, and prefixes longer than ``window`` turns lose their older half, so
-    memory and work per turn do not grow with a conversation's length; a
-    template may therefore look back at most ``window`` / 2 turns.
+    conversation leave together and in order.
+
+    A template may look at all turns, so each turn renders the conversation up
+    to it, and memory and work per turn grow with its length.  They don't for a
+    template declared ``independent``, as the default one is: it only appends,
+    and what it writes for a turn depends on that turn alone.
     """
+    alone = template is marked_turns if independent is None else independent
     ordered = (
         turns.select("conv_id", "turn", "role", "text")
         .repartition("conv_id")
@@ -87,9 +93,8 @@ def format_conversations(
                 role, text = role or "", text or ""
                 if conv != current:
                     current, prefix, before, position, offset = conv, [], "", 0, 0
-                if len(prefix) >= window:
-                    prefix = prefix[-(window // 2):]
-                    before = template(prefix)
+                if alone:
+                    prefix, before = [], ""
                 prefix.append({"role": role, "text": text})
                 output = template(prefix)
                 same = len(before) if output.startswith(before) else len(os.path.commonprefix([before, output]))
