@@ -36,7 +36,7 @@ def page_lines(html: Column) -> Column:
 def drop_site_boilerplate(
     pages: DataFrame,
     max_ratio: float = 0.2,
-    min_pages: int = 5,
+    min_pages: int = 3,
     host: str = "host",
     lines: str = "lines",
 ) -> DataFrame:
@@ -44,7 +44,8 @@ def drop_site_boilerplate(
 
     A line goes if more than ``max_ratio`` of its host's pages hold it and at
     least ``min_pages`` do; letter case does not matter, and a line repeated
-    within a page counts once.  Rows without a host belong to no site and
+    within a page counts once.  On two pages alone, a menu can't be told from a
+    page stored twice.  Rows without a host belong to no site and
     keep everything.  Repeated rows count as pages of their own.
 
     Per host, fewer than (lines per page / max_ratio) lines can exceed the
