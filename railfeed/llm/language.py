@@ -69,7 +69,7 @@ def fit_text_model(docs: DataFrame, sample_texts: int = 1000, min_texts: int = 5
     """Trigram models from about ``sample_texts`` texts of every ``declared`` language.
 
     Each language is sampled by itself, by a hash over all its texts, so its
-    share of the table doesn't matter.  Languages
+    share of the table doesn't matter.  Copies of a text count once.  Languages
     with fewer than ``min_texts`` different texts are left out, as their models
     would be too coarse.  A model takes 256 KB per language.
     """
@@ -78,12 +78,13 @@ def fit_text_model(docs: DataFrame, sample_texts: int = 1000, min_texts: int = 5
     ).where(F.col("declared").isNotNull() & F.col("text").isNotNull())
     sizes = (
         labelled.groupBy("declared")
-        .agg(F.count(F.lit(1)).alias("rows"), F.count(F.lit(1)).alias("texts"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("hash").alias("texts"))
         .where(F.col("rows") >= min_texts)
     )
     drawn = (
         labelled.join(F.broadcast(sizes), "declared")
         .where(F.pmod("hash", F.lit(1 << 30)) * F.col("texts") < F.lit(sample_texts << 30))
+        .dropDuplicates(["declared", "hash"])
     )
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -18,3 +18,10 @@ def test_rare_languages_get_a_model_and_unknown_scripts_none(spark):
     assert model.languages == ("aa", "bb")
     found = {r.doc_id: r.language for r in identify_languages(docs, model).where("doc_id >= 3000").collect()}
     assert found == {**dict.fromkeys(range(3000, 3008), "bb"), 3008: "und"}
+
+
+def test_copies_of_a_text_count_once_in_the_language_sample(spark):
+    rows = [("abc abd abe " * 9, "aa")] * 3000 + [(f"{'xyz xyw ' * 9}{'v' * k}", "aa") for k in range(9)]
+    docs = spark.createDataFrame(rows, "text string, declared string")
+    once = fit_text_model(docs.distinct())
+    assert (fit_text_model(docs).cells == once.cells).all()
