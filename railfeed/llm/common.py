@@ -80,3 +80,17 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_group_values(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """``rows`` with the columns of their group; no large group lands in one task.
+
+    ``groups`` has one row per ``key`` and its number of rows as ``size``.
+    Groups with over a thousandth of all rows are fewer than 1000 and are
+    sent to every task; the others are joined by their key.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.broadcast(groups.where(F.col(size) > total / 1000))
+    small = groups.where(F.col(size) <= total / 1000)
+    rest = rows.join(large.select(key), key, "left_anti").join(small, key)
+    return rows.join(large, key).unionByName(rest)
