@@ -1,20 +1,24 @@
 """Topics as tables or Kafka topics: read and append keyed messages.
 
 A topic is a log of (key, value) text messages with a partition and an
-offset.  Deployments without a broker keep topics as Parquet folders (one
-file per write); with a broker the same functions use Spark's Kafka source
-and sink, which need the Kafka connector on the classpath.  The Parquet
-path is append-only; the Kafka sink is at-least-once, so consumers treat
-the (partition, offset) or the record id as the identity of a message.
+offset.  Deployments without a broker keep topics as append-only Parquet
+tables that several jobs can write to (``railfeed.sources.appendlog``); with
+a broker the same functions use Spark's Kafka source and sink, which need the
+Kafka connector on the classpath.  The Kafka sink is at-least-once, so
+consumers treat the (partition, offset) or the record id as the identity of a
+message.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railfeed.sources.appendlog import append_log, is_log, read_log
+
 TOPIC_COLUMNS = ("topic_partition", "topic_offset", "msg_key", "msg_value")
 
 
@@ -38,17 +42,21 @@ def read_topic(spark: SparkSession, where: str, topic: str | None = None) -> Dat
             F.col("key").cast("string").alias("msg_key"),
             F.col("value").cast("string").alias("msg_value"),
         )
-    return spark.read.parquet(where)
+    return read_log(spark, where, offset="topic_offset") if is_log(spark, where) else spark.read.parquet(where)
 
 
-def append_topic(messages: DataFrame, where: str, topic: str | None = None) -> None:
+def append_topic(
+    messages: DataFrame, where: str, topic: str | None = None, order: Sequence[str] = (),
+    batch: str | None = None, unique: Sequence[str] = (),
+) -> DataFrame | None:
     """Append (msg_key, msg_value) messages, keeping any other columns in Parquet.
 
-    In Parquet the offset continues after the largest stored offset (one
-    scalar read), in (response_id, value_index, pos) order when those
-    columns are present; messages are hash-partitioned by key into
-    ``topic_partition`` like a keyed producer would.  In Kafka the broker
-    assigns partitions and offsets.
+    In Parquet, offsets continue after the last one stored, in ``order``
+    (default: response_id, value_index and pos, where present), and messages
+    are dealt by key into ``topic_partition`` like a keyed producer would.  A
+    ``batch`` that was appended before adds nothing, and neither do messages
+    whose ``unique`` columns are stored already.  The messages that the batch
+    added are returned.  In Kafka the broker assigns partitions and offsets.
     """
     if where.startswith("kafka://"):
         (
@@ -58,25 +66,11 @@ def append_topic(messages: DataFrame, where: str, topic: str | None = None) -> N
             .option("topic", topic)
             .save()
         )
-        return
-    spark = messages.sparkSession
-    try:
-        last = spark.read.parquet(where).agg(F.max("topic_offset")).first()[0]
-    except AnalysisException as error:  # nothing stored yet; other read errors must stop the job
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        last = None
-    start = 0 if last is None else last + 1
-    from railfeed.operators.ordered import with_global_index
-
-    cols = [c for c in messages.columns if c not in ("topic_partition", "topic_offset")]
-    order = [c for c in messages.columns if c in ("response_id", "value_index", "pos")] or ["msg_key"]
-    numbered = with_global_index(messages.select(*cols), order, "__seq")
-    numbered.select(
-        F.pmod(F.xxhash64("msg_key"), F.lit(6)).cast("int").alias("topic_partition"),
-        (F.col("__seq") + F.lit(start)).alias("topic_offset"),
-        *cols,
-    ).write.mode("append").parquet(where)
+        return None
+    columns = [c for c in messages.columns if c not in ("topic_partition", "topic_offset")]
+    order = order or [c for c in columns if c in ("response_id", "value_index", "pos")] or ["msg_key"]
+    keyed = messages.select(F.pmod(F.xxhash64("msg_key"), F.lit(6)).cast("int").alias("topic_partition"), *columns)
+    return append_log(keyed, where, batch, order, unique, offset="topic_offset")
 
 
 def read_response_files(spark: SparkSession, pattern: str) -> DataFrame:
