@@ -1,10 +1,11 @@
 """Run a named job over a folder of feed tables and write its result.
 
-    python -m railfeed NAME FOLDER OUT [--format parquet|json|csv] [--master URL]
+    python -m railfeed NAME FOLDER OUT [--format parquet|json|csv] [--master URL] [--job DIR]
     python -m railfeed --list
 
 NAME is one of the jobs in ``railfeed.plans.catalog``; FOLDER holds the
-Parquet tables; OUT receives the result (overwritten).
+Parquet tables; OUT receives the result (overwritten).  DIR keeps the target and
+progress of a job that writes: a job started again with the same DIR goes on from there.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ def main(argv=None) -> int:
     parser.add_argument("out", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", default=None)
+    parser.add_argument("--job", default=None, help="folder of the job's target and progress")
     parser.add_argument("--list", action="store_true", help="list the job names")
     args = parser.parse_args(argv)
     available = jobs()
@@ -45,11 +47,14 @@ def main(argv=None) -> int:
     if not (args.name and args.folder and args.out) or args.name not in available:
         parser.print_usage()
         return 2
+    run = available[args.name]
+    if args.job and "job" not in inspect.signature(run).parameters:
+        parser.error(f"{args.name} keeps no target or progress")
     from railfeed.session import builder
 
     b = builder(args.master) if args.master else builder()
     spark = b.getOrCreate()
-    df = available[args.name](spark, args.folder)
+    df = run(spark, args.folder, job=args.job) if args.job else run(spark, args.folder)
     df.write.mode("overwrite").format(args.format).save(args.out)
     return 0
 

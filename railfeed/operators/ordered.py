@@ -25,6 +25,7 @@ def _ranged(df: DataFrame, order: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     n = max(spark.sparkContext.defaultParallelism, 1)
+    df = df.checkpoint(eager=True)  # finding the ranges reads the table once more
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     return ranged.checkpoint(eager=True)
 

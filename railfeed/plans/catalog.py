@@ -3,6 +3,10 @@
 Every function takes ``(spark, folder)``: the session and the folder holding
 the deployment's Parquet tables (``feed_responses.parquet`` and so on).  Each
 returns a DataFrame; writers return what they wrote.
+
+Jobs that write also take ``job``, the folder of their target and progress.
+Started again with the same one, they go on from there: rows that are stored
+already are not added twice.  Without it, each call gets a new folder.
 """
 
 from __future__ import annotations
@@ -26,13 +30,25 @@ from railfeed.plans import topics as TP
 from railfeed.plans.stations import station_table
 from railfeed.session import configure, job_folder
 from railfeed.sources import tables
+from railfeed.sources.appendlog import append_log
+from railfeed.sources.topics import append_topic
 from railfeed.streaming import jobs as SJ
 
 
-def station_disruptions(spark: SparkSession, folder: str) -> DataFrame:
-    """The station table from every V3 poll body, first version per id winning."""
+def _job(spark: SparkSession, name: str, folder: str, job: str | None) -> str:
     configure(spark)
-    return station_table(tables.feed_responses(spark, folder))
+    return job or job_folder(spark, name, folder)
+
+
+def _append_stations(rows: DataFrame, where: str) -> DataFrame:
+    """Append station rows whose key isn't stored at ``where``; returns those added."""
+    return append_log(rows.select(*S.STATION_COLUMNS), where, unique=S.STATION_KEY).select(*S.STATION_COLUMNS)
+
+
+def station_disruptions(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """The station table from every V3 poll body, first version per id winning, as written."""
+    job = _job(spark, "station_disruptions", folder, job)
+    return _append_stations(station_table(tables.feed_responses(spark, folder)), job)
 
 
 def parse_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,22 +153,30 @@ def flatten_stations(spark: SparkSession, folder: str) -> DataFrame:
     return flatten(r, F.col(RECORD), keep=("topic_offset",), id_col="record_id")
 
 
-def deduplicate_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """The first message per record id (lowest offset), calamities included."""
-    first = TP.first_per_id(_records(spark, folder))
-    return first.select("record_id", "kind", "topic_offset", "poll_offset", "poll_pos")
+def deduplicate_topic(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """The first message per record id (lowest offset), calamities included, appended to a topic.
+
+    Ids that the topic holds already are not appended again.
+    """
+    job = _job(spark, "deduplicate_topic", folder, job)
+    first = encode(TP.first_per_id(_records(spark, folder))).select(
+        "record_id", "kind", F.col("topic_offset").alias("source_offset"), "poll_offset", "poll_pos", "msg_key", "msg_value")
+    added = append_topic(first, job, order=["source_offset", "record_id"], unique=["record_id"])
+    return added.select("record_id", "kind", F.col("source_offset").alias("topic_offset"), "poll_offset", "poll_pos")
 
 
-def load_station_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Station rows of every disruption message whose key is not stored yet."""
+def load_station_rows(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Station rows of every disruption message whose key is not stored yet, appended."""
+    job = _job(spark, "load_station_rows", folder, job)
     stored = tables.stored_stations(spark, folder)
-    return TP.load_rows(_records(spark, folder), stored)
+    return _append_stations(TP.load_rows(_records(spark, folder), stored), job)
 
 
-def dedup_and_load(spark: SparkSession, folder: str) -> DataFrame:
-    """First message per id, then the station rows of kept disruptions with new keys."""
+def dedup_and_load(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """First message per id, then the station rows of kept disruptions with new keys, appended."""
+    job = _job(spark, "dedup_and_load", folder, job)
     stored = tables.stored_stations(spark, folder)
-    return TP.load_rows(TP.first_per_id(_records(spark, folder)), stored)
+    return _append_stations(TP.load_rows(TP.first_per_id(_records(spark, folder)), stored), job)
 
 
 def topic_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,31 +264,30 @@ def upgrade_station_table(spark: SparkSession, folder: str, backfill=None) -> Da
     return spark.read.parquet(out)
 
 
-def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Station rows from the poll history whose key is not stored yet."""
-    configure(spark)
+def insert_if_absent(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Station rows from the poll history whose key is not stored yet, appended."""
+    job = _job(spark, "insert_if_absent", folder, job)
     incoming = station_table(tables.feed_responses(spark, folder))
-    return M.rows_to_insert(incoming, tables.stored_stations(spark, folder))
+    return _append_stations(M.rows_to_insert(incoming, tables.stored_stations(spark, folder)), job)
 
 
-def refresh_station_rows(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_station_rows(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """The stored table after upserting the latest version of each disruption.
 
     The merged table is written as a new version of a versioned copy of the
     stored table and made current in one step; the current version is
     returned.
     """
-    configure(spark)
+    base = _job(spark, "refresh_station_rows", folder, job)
     dec = H.decoded(tables.feed_responses(spark, folder), keep=())
     last = H.last_versions(dec)
     incoming = H.stations_of(last)
     merged = M.merge_latest(tables.stored_stations(spark, folder), incoming)
-    base = job_folder(spark, "refresh_station_rows", folder)
     tables.write_version(merged, base)
     return tables.read_current(spark, base, S.STATION_SCHEMA)
 
 
-def write_station_partitions(spark: SparkSession, folder: str) -> DataFrame:
+def write_station_partitions(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """The station table written to a folder partitioned by start date, read back.
 
     Partitions are overwritten dynamically, so a rerun over the same input
@@ -273,11 +296,10 @@ def write_station_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """
     from railfeed.functions.times import start_date
 
-    configure(spark)
+    out = _job(spark, "write_station_partitions", folder, job)
     rows = station_table(tables.feed_responses(spark, folder)).withColumn(
         "start_date", start_date(F.col("start_time"))
     )
-    out = job_folder(spark, "write_station_partitions", folder)
     (
         rows.withColumn("partition_date", F.col("start_date"))
         .hint("rebalance", F.col("partition_date"))  # splits large dates
@@ -492,66 +514,63 @@ def v2_flatten_stations(spark: SparkSession, folder: str) -> DataFrame:
     return LG.trajectory_stations(_translated(spark, folder))
 
 
-def legacy_station_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The old three-column station table from legacy bodies, without repeated rows."""
-    rows = LG.trajectory_stations(_translated(spark, folder))
-    return rows.select("station_code", "start_time", "end_time").distinct()
+def legacy_station_rows(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """The old three-column station table from legacy bodies, without repeated rows, as written."""
+    job = _job(spark, "legacy_station_rows", folder, job)
+    columns = ["station_code", "start_time", "end_time"]
+    rows = LG.trajectory_stations(_translated(spark, folder)).select(*columns).distinct()
+    return append_log(rows, job, unique=columns).select(*columns)
 
 
 # ---------------------------------------------------------------------------
 # Streaming jobs, run over everything available and read back
 
 
-def _stream_job(spark: SparkSession, name: str, folder: str) -> str:
-    configure(spark)
-    return job_folder(spark, name, folder)
-
-
-def station_disruptions_stream(spark: SparkSession, folder: str) -> DataFrame:
+def station_disruptions_stream(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """The station table from a stream of poll bodies, in arrival order."""
-    job = _stream_job(spark, "station_disruptions_stream", folder)
+    job = _job(spark, "station_disruptions_stream", folder, job)
     SJ.station_disruptions_stream(spark, folder, job)
     return SJ.output(spark, job, S.STATION_SCHEMA)
 
 
-def first_seen_stream(spark: SparkSession, folder: str) -> DataFrame:
+def first_seen_stream(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """Each record id once, as first seen in arrival order, from a stream."""
-    job = _stream_job(spark, "first_seen_stream", folder)
+    job = _job(spark, "first_seen_stream", folder, job)
     SJ.first_seen_stream(spark, folder, job)
     return SJ.output(spark, job, SJ.FIRST_SEEN_SCHEMA)
 
 
-def hourly_new_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_new_records_stream(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """Ids first seen per UTC hour of poll time, kept right under late polls."""
-    job = _stream_job(spark, "hourly_new_records_stream", folder)
+    job = _job(spark, "hourly_new_records_stream", folder, job)
     SJ.hourly_new_records_stream(spark, folder, job)
     return SJ.hourly_counts(SJ.output(spark, job, SJ.HOURLY_DELTA_SCHEMA))
 
 
-def daily_distinct_records_stream(spark: SparkSession, folder: str) -> DataFrame:
+def daily_distinct_records_stream(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """Distinct ids and polls per UTC day of poll time, from a stream."""
-    job = _stream_job(spark, "daily_distinct_records_stream", folder)
+    job = _job(spark, "daily_distinct_records_stream", folder, job)
     SJ.daily_distinct_records_stream(spark, folder, job)
     return SJ.daily_latest(spark, job)
 
 
-def scan_topic(spark: SparkSession, folder: str) -> DataFrame:
+def scan_topic(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """The decoded-record topic read as a stream, every row exactly once."""
-    job = _stream_job(spark, "scan_topic", folder)
+    job = _job(spark, "scan_topic", folder, job)
     SJ.scan_topic(spark, folder, job)
     return SJ.output(spark, job, SJ.TOPIC_SCHEMA)
 
 
-def sink_topic_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
+def sink_topic_exactly_once(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """The de-duplicated topic written exactly once per record id."""
-    job = _stream_job(spark, "sink_topic_exactly_once", folder)
+    job = _job(spark, "sink_topic_exactly_once", folder, job)
     SJ.sink_topic_exactly_once(spark, folder, job)
     return SJ.output(spark, job, SJ.EXACTLY_ONCE_SCHEMA)
 
 
-def decode_feed(spark: SparkSession, folder: str) -> DataFrame:
+def decode_feed(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """Poll bodies decoded into tagged record messages, from a stream."""
-    job = _stream_job(spark, "decode_feed", folder)
+    job = _job(spark, "decode_feed", folder, job)
     SJ.decode_feed(spark, folder, job)
     return SJ.output(spark, job, SJ.DECODED_SCHEMA)
 
@@ -633,24 +652,30 @@ def malformed_bodies(spark: SparkSession, folder: str) -> DataFrame:
     return malformed(tables.feed_responses(spark, folder))
 
 
-def publish_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Every snapshot as a compact JSON record under an empty key, in snapshot order."""
+def publish_snapshots(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Every snapshot as a compact JSON record under an empty key, appended in snapshot order.
+
+    The value is the snapshot's own text without the white space outside of
+    strings, so numbers keep all their digits.
+    """
+    from railfeed.sources.feed import compact_json
     from railfeed.sources.feed import explode_snapshots as split
 
-    configure(spark)
+    job = _job(spark, "publish_snapshots", folder, job)
     resp = tables.feed_responses(spark, folder).select("response_id", "body")
-    snaps = split(resp, "body")
-    return snaps.select(
+    snaps = split(resp, "body", with_text=True).select(
         "response_id",
         F.col("value_index").cast("int"),
         F.lit("").alias("msg_key"),
-        F.to_json(F.col("doc")).alias("msg_value"),
+        compact_json(F.col("text")).alias("msg_value"),
     )
+    place = ["response_id", "value_index"]
+    return append_topic(snaps, job, order=place, unique=place).select(*snaps.columns)
 
 
-def load_station_rows_stream(spark: SparkSession, folder: str) -> DataFrame:
+def load_station_rows_stream(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """Station rows appended by the streaming load of the decoded-record topic."""
-    job = _stream_job(spark, "load_station_rows_stream", folder)
+    job = _job(spark, "load_station_rows_stream", folder, job)
     SJ.load_station_rows_stream(
         spark, folder, job, stored=tables.table_path(folder, "disruptions")
     )

@@ -154,6 +154,12 @@ def explode_snapshots(df: DataFrame, body: str = "body", with_text: bool = False
     return out.select(*cols)
 
 
+def compact_json(text: Column) -> Column:
+    """JSON text without the white space outside of its strings; all else stays as written."""
+    string = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")'  # never backtracks, so long strings are fine
+    return F.regexp_replace(text, F.lit(string + r"|[ \t\n\r]++"), F.lit("$1"))
+
+
 def body_class(doc: Column, body: Column) -> Column:
     """empty, array, other_json or unparsed (given ``doc`` from ``with_single_value``)."""
     return (

@@ -1,6 +1,8 @@
 """Physical plans of the main jobs have the shape the design relies on."""
 
 from railfeed.plans import catalog as C
+from railfeed.plans.stations import station_table
+from railfeed.sources import tables
 from tests.conftest import sample
 
 
@@ -14,7 +16,7 @@ def formatted(spark, df):
 
 
 def test_station_table_plan(spark):
-    df = C.station_disruptions(spark, sample("sf0.01"))
+    df = station_table(tables.feed_responses(spark, sample("sf0.01")))
     plan = plan_text(df)
     # one shuffle on the record id, group-limited on both sides of it
     assert plan.count("hashpartitioning(record_id") == 1
