@@ -21,12 +21,15 @@ from pyspark.sql import types as T
 from railfeed.session import checkpoint_root
 
 
-def _ranged(df: DataFrame, order: Sequence[str]) -> DataFrame:
+def _ranged(df: DataFrame, order: Sequence[str], place: str | None = None) -> DataFrame:
+    """``df`` sorted over range partitions; ``place`` adds each row's partition and position there."""
     spark = df.sparkSession
     checkpoint_root(spark)
     n = max(spark.sparkContext.defaultParallelism, 1)
     df = df.checkpoint(eager=True)  # finding the ranges reads the table once more
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if place:
+        ranged = ranged.withColumn(place, F.monotonically_increasing_id())
     return ranged.checkpoint(eager=True)
 
 
@@ -51,25 +54,20 @@ def _summaries(ranged: DataFrame, value: str | None) -> dict[int, tuple[int, obj
 
 def with_global_index(df: DataFrame, order: Sequence[str], out: str = "seq") -> DataFrame:
     """Add ``out``: the 0-based position of each row in ``order`` over the whole table."""
-    ranged = _ranged(df, order)
-    summary = _summaries(ranged, None)
-    offsets, acc = {}, 0
-    for pid in sorted(summary):
-        offsets[pid] = acc
-        acc += summary[pid][0]
-    schema = T.StructType(ranged.schema.fields + [T.StructField(out, T.LongType(), False)])
-
-    def number(batches):
-        import pyspark
-
-        start = offsets.get(pyspark.TaskContext.get().partitionId(), 0)
-        for b in batches:
-            b = b.copy()
-            b[out] = range(start, start + len(b))
-            start += len(b)
-            yield b
-
-    return ranged.mapInPandas(number, schema)
+    place = "__place_in_order"  # upper bits: the partition, lower 33 bits: the position in it
+    ranged = _ranged(df, order, place)
+    counts = ranged.groupBy(F.shiftright(place, 33).alias("__part")).count().orderBy("__part").collect()
+    starts, total = [], 0
+    for part, count in counts:
+        starts.append((part, total))
+        total += count
+    starts = df.sparkSession.createDataFrame(starts, "__part long, __start long")
+    position = F.col(place).bitwiseAND(F.lit((1 << 33) - 1))
+    return (
+        ranged.withColumn("__part", F.shiftright(place, 33))
+        .join(F.broadcast(starts), "__part")  # one row per partition
+        .select(*df.columns, (F.col("__start") + position).alias(out))
+    )
 
 
 def with_max_before(df: DataFrame, order: Sequence[str], value: str, out: str) -> DataFrame:

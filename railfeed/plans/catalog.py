@@ -31,7 +31,7 @@ from railfeed.plans.stations import station_table
 from railfeed.session import configure, job_folder
 from railfeed.sources import tables
 from railfeed.sources.appendlog import append_log
-from railfeed.sources.topics import append_topic
+from railfeed.sources.topics import append_topic, read_topic
 from railfeed.streaming import jobs as SJ
 
 
@@ -565,14 +565,14 @@ def sink_topic_exactly_once(spark: SparkSession, folder: str, job: str | None =
     """The de-duplicated topic written exactly once per record id."""
     job = _job(spark, "sink_topic_exactly_once", folder, job)
     SJ.sink_topic_exactly_once(spark, folder, job)
-    return SJ.output(spark, job, SJ.EXACTLY_ONCE_SCHEMA)
+    return read_topic(spark, job).select(*SJ.EXACTLY_ONCE_SCHEMA.fieldNames())
 
 
 def decode_feed(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """Poll bodies decoded into tagged record messages, from a stream."""
     job = _job(spark, "decode_feed", folder, job)
     SJ.decode_feed(spark, folder, job)
-    return SJ.output(spark, job, SJ.DECODED_SCHEMA)
+    return read_topic(spark, job).select(*SJ.DECODED_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------------------

@@ -92,6 +92,11 @@ def read_response_files(spark: SparkSession, pattern: str) -> DataFrame:
     return numbered.select("response_id", "fetched_at", "body", "path")
 
 
+def read_polls(spark: SparkSession, where: str) -> DataFrame:
+    """Polls gathered from response files by ``railfeed.streaming.jobs.collect_response_files``."""
+    return read_log(spark, where, offset="response_id").select("response_id", "fetched_at", "body", "path")
+
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("topic_partition", T.IntegerType()),

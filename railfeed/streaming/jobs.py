@@ -23,7 +23,9 @@ from railfeed.operators.decode import ELEMENT, classify, explode_elements, parse
 from railfeed.operators.stations import enforce_station_constraints
 from railfeed.plans.stations import snapshot_elements
 from railfeed.session import configure
+from railfeed.sources.appendlog import append_log
 from railfeed.sources.tables import spread
+from railfeed.sources.topics import TOPIC_SCHEMA, append_topic
 from railfeed.streaming.state import earliest_changes
 
 FEED = "feed_responses"
@@ -61,6 +63,21 @@ def _run(df: DataFrame, job_dir: str, trigger_once: bool = True, output_mode: st
     return q
 
 
+def _run_batches(df: DataFrame, job_dir: str, write):
+    """Run a stream that hands each micro-batch and its number to ``write``.
+
+    A batch may be handed over again after a stop, with the same number.
+    """
+    q = (
+        df.writeStream.option("checkpointLocation", f"{job_dir}/checkpoint")
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q
+
+
 def output(spark: SparkSession, job_dir: str, schema: T.StructType) -> DataFrame:
     """The rows a job wrote (its batch folders, if any, are read as one table)."""
     return spark.read.schema(schema).parquet(f"{job_dir}/data").select(*schema.fieldNames())
@@ -342,16 +359,6 @@ def daily_latest(spark: SparkSession, job_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Topics
 
-TOPIC_SCHEMA = T.StructType(
-    [
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("topic_offset", T.LongType()),
-        T.StructField("msg_key", T.StringType()),
-        T.StructField("msg_value", T.StringType()),
-    ]
-)
-
-
 def scan_topic(
     spark: SparkSession,
     source: str,
@@ -382,27 +389,21 @@ def sink_topic_exactly_once(
 ):
     """First message per id, re-encoded, into a de-duplicated topic, each id exactly once.
 
-    Seen ids live in the streaming state; each batch's new ids are written to
-    a folder named by the batch id, so a retried batch replaces its own
-    output and is committed once.
+    The topic itself says which ids were seen: a batch adds the first message
+    of each id that it lacks, in one step and under the batch's number, so a
+    retried batch adds nothing.  No message is kept in streaming state.
     """
-    from railfeed.operators.codec import json_string_literal
+    from railfeed.operators.dedup import first_per_key
 
     configure(spark)
-    recs = encode_records(read_records(table_stream(spark, source, TOPIC, max_files)))
-    narrow = recs.select("record_id", "topic_offset", "topic_partition", "msg_value")
 
-    def emit(firsts: DataFrame, path: str) -> None:
-        firsts.select(
-            "record_id",
-            json_string_literal(F.col("record_id")).alias("msg_key"),
-            "msg_value",
-            F.col("topic_offset").alias("source_offset"),
-        ).write.mode("overwrite").parquet(path)
-
-    return first_sightings(
-        narrow, "record_id", ("topic_offset", "topic_partition"), ("msg_value",), job_dir, emit
-    )
+    def publish(batch: DataFrame, epoch: int) -> None:
+        first = first_per_key(batch, ["record_id"], ["topic_offset", "topic_partition"])
+        messages = encode_records(first).select(
+            "record_id", "msg_key", "msg_value", F.col("topic_offset").alias("source_offset"))
+        append_topic(messages, job_dir, order=["source_offset", "record_id"], batch=str(epoch), unique=["record_id"])
+
+    return _run_batches(read_records(table_stream(spark, source, TOPIC, max_files)), job_dir, publish)
 
 
 DECODED_SCHEMA = T.StructType(
@@ -423,13 +424,42 @@ def decode_feed(
     job_dir: str,
     max_files: int | None = None,
 ):
-    """Decode poll bodies into tagged record messages on the decoded topic."""
+    """Decode poll bodies into tagged record messages on the decoded topic.
+
+    Each batch is appended in poll order, and once, even if it is retried.
+    """
     configure(spark)
     stream = table_stream(spark, source, FEED, max_files)
     parsed = parse_bodies(stream.select("response_id", "body"))
     dec = classify(explode_elements(parsed)).where(F.col("kind").isNotNull())
     enc = encode_records(with_skeletons(dec, ELEMENT))
-    return _run(enc.select(*DECODED_SCHEMA.fieldNames()), job_dir)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        append_topic(batch, job_dir, order=["response_id", "pos"], batch=str(epoch))
+
+    return _run_batches(enc.select(*DECODED_SCHEMA.fieldNames()), job_dir, publish)
+
+
+def collect_response_files(spark: SparkSession, responses: str, job_dir: str, max_files: int | None = None):
+    """Saved feed responses, one file per poll, as a growing table of polls.
+
+    New files in the folder ``responses`` (or matching a pattern) are picked
+    up once, also across stops and restarts.  Within a batch polls are numbered
+    by modification time, then path, after all earlier ones.  The polls are
+    read with ``railfeed.sources.topics.read_polls``.
+    """
+    configure(spark)
+    schema = spark.read.format("binaryFile").load(responses).schema
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.load(responses).select(
+        "path", F.col("modificationTime").alias("fetched_at"), F.decode("content", "UTF-8").alias("body"))
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        append_log(batch, job_dir, str(epoch), ["fetched_at", "path"])
+
+    return _run_batches(files, job_dir, store)
 
 
 # ---------------------------------------------------------------------------

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from railfeed.plans.stations import station_table
 from railfeed.sources.feed import malformed
-from railfeed.sources.topics import append_topic, read_response_files, read_topic
+from railfeed.sources.topics import append_topic, read_polls, read_response_files, read_topic
+from railfeed.streaming.jobs import collect_response_files
 
 
 def test_response_files_feed_the_station_job(spark, scratch):
@@ -31,6 +32,26 @@ def test_response_files_feed_the_station_job(spark, scratch):
     assert [(r.disruption_id, r.end_time) for r in rows] == [("d1", None)]
 
 
+def test_response_files_are_picked_up_once_across_restarts(spark, scratch):
+    # made-up responses; the third and fourth arrive after a stop
+    folder, job = os.path.join(scratch, "responses"), os.path.join(scratch, "job")
+    os.makedirs(folder)
+
+    def save(n):
+        path = os.path.join(folder, f"poll-{9 - n}.json")
+        with open(path, "w") as f:
+            f.write(f"[{n}]")
+        os.utime(path, (time.time() - 100 + n, time.time() - 100 + n))
+
+    save(0), save(1)
+    collect_response_files(spark, folder, job, max_files=1)
+    save(2), save(3)
+    for _ in range(2):
+        collect_response_files(spark, folder, job)
+        polls = read_polls(spark, job).orderBy("response_id").collect()
+        assert [(r.response_id, r.body) for r in polls] == [(n, f"[{n}]") for n in range(4)]
+
+
 def test_parquet_topic_appends_continue_offsets(spark, scratch):
     where = os.path.join(scratch, "topic")
     msgs = spark.createDataFrame([(0, 0, '"a"', "1"), (0, 1, '"b"', "2")], "response_id long, pos int, msg_key string, msg_value string")
