@@ -4,7 +4,7 @@
     python -m railfeed --list
 
 NAME is one of the jobs in ``railfeed.plans.catalog``; FOLDER holds the
-Parquet tables; OUT receives the result (overwritten).  DIR keeps the target and
+Parquet tables; OUT, a new folder, receives the result.  DIR keeps the target and
 progress of a job that writes: a job started again with the same DIR goes on from there.
 """
 
@@ -55,7 +55,7 @@ def main(argv=None) -> int:
     b = builder(args.master) if args.master else builder()
     spark = b.getOrCreate()
     df = run(spark, args.folder, job=args.job) if args.job else run(spark, args.folder)
-    df.write.mode("overwrite").format(args.format).save(args.out)
+    df.write.format(args.format).save(args.out)
     return 0
 
 

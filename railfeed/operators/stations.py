@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railfeed import schemas as S
 from railfeed.operators.dedup import first_per_key
@@ -22,6 +23,8 @@ _SECTIONS_DDL = (
     "stationCode:string,countryCode:string>>,direction:string>>>"
 )
 
+STATION_ROWS = T.ArrayType(T.StructType([T.StructField(c, T.StringType()) for c in S.STATION_COLUMNS]))
+
 
 def flatten_stations(
     df: DataFrame, record: Column, keep: Sequence[str] = (), id_col: str | None = None
@@ -73,6 +76,40 @@ def flatten_stations(
     )
 
 
+def element_station_rows(element, record_id):
+    """Station rows of one disruption element as an array, first row per key kept.
+
+    Built with array functions on the row itself (no shuffle): sections and
+    stations are visited in order and a row is dropped when an earlier row of
+    the same element has its key.
+    """
+    sections = F.try_variant_get(element, "$.publicationSections", _SECTIONS_DDL)
+    start = F.try_variant_get(element, "$.start", "string")
+    end = F.try_variant_get(element, "$.end", "string")
+    rows = F.flatten(
+        F.transform(
+            sections,
+            lambda ps: F.transform(
+                ps["section"]["stations"],
+                lambda st: F.struct(
+                    st["stationCode"].alias("station_code"),
+                    start.alias("start_time"),
+                    end.alias("end_time"),
+                    record_id.alias("disruption_id"),
+                    st["uicCode"].alias("station_uic_code"),
+                    st["countryCode"].alias("country_code"),
+                    ps["section"]["direction"].alias("direction"),
+                ),
+            ),
+        )
+    )
+
+    def same_key(a, b):
+        return (a["station_uic_code"] == b["station_uic_code"]) & (a["direction"] == b["direction"])
+
+    return F.filter(rows, lambda r, i: ~F.exists(F.slice(rows, 1, i), lambda p: same_key(p, r)))
+
+
 def first_row_per_station_key(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per station key keep the first row in ``order``."""
     return first_per_key(rows, S.STATION_KEY, order)

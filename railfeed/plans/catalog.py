@@ -260,7 +260,7 @@ def upgrade_station_table(spark: SparkSession, folder: str, backfill=None) -> Da
     old = tables.stored_legacy_stations(spark, folder)
     upgraded = M.upgrade_legacy_table(old, backfill)
     out = job_folder(spark, "upgrade_station_table", folder, repr(sorted((backfill or {}).items())))
-    upgraded.write.mode("overwrite").parquet(out)
+    upgraded.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -290,7 +290,7 @@ def refresh_station_rows(spark: SparkSession, folder: str, job: str | None = Non
 def write_station_partitions(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
     """The station table written to a folder partitioned by start date, read back.
 
-    Partitions are overwritten dynamically, so a rerun over the same input
+    Each run writes a new version and then makes it the current one, so a rerun
     leaves the same rows, none twice.  The files keep the date as well, since a
     folder name can't tell an empty text from null.
     """
@@ -300,16 +300,10 @@ def write_station_partitions(spark: SparkSession, folder: str, job: str | None =
     rows = station_table(tables.feed_responses(spark, folder)).withColumn(
         "start_date", start_date(F.col("start_time"))
     )
-    (
-        rows.withColumn("partition_date", F.col("start_date"))
-        .hint("rebalance", F.col("partition_date"))  # splits large dates
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("partition_date")
-        .parquet(out)
-    )
+    dated = rows.withColumn("partition_date", F.col("start_date"))
+    tables.write_version(dated.hint("rebalance", F.col("partition_date")), out, ["partition_date"])  # splits large dates
     schema = T.StructType(S.STATION_SCHEMA.fields + [T.StructField("start_date", T.StringType())])
-    back = spark.read.schema(schema).parquet(out)
+    back = tables.read_current(spark, out, schema)
     return back.select("start_date", *S.STATION_COLUMNS)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,7 +66,7 @@ def _fs(spark: SparkSession, base: str):
     return jvm, conf, path
 
 
-def write_version(df: DataFrame, base: str) -> str:
+def write_version(df: DataFrame, base: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of the table at ``base`` and make it current.
 
     The rows go to a new folder (Spark's commit protocol makes it visible only
@@ -77,7 +79,7 @@ def write_version(df: DataFrame, base: str) -> str:
 
     spark = df.sparkSession
     version = f"v-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(f"{base.rstrip('/')}/{version}")
+    df.write.parquet(f"{base.rstrip('/')}/{version}", partitionBy=list(partition_by) or None)
     jvm, conf, root = _fs(spark, base)
     fs = root.getFileSystem(conf)
     tmp = jvm.org.apache.hadoop.fs.Path(root, f"_CURRENT.{uuid.uuid4().hex}")

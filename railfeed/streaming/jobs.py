@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +19,10 @@ from pyspark.sql import types as T
 from railfeed import schemas as S
 from railfeed.operators.codec import encode_records, read_records, with_skeletons
 from railfeed.operators.decode import ELEMENT, classify, explode_elements, parse_bodies
-from railfeed.operators.stations import enforce_station_constraints
+from railfeed.operators.stations import STATION_ROWS, element_station_rows, enforce_station_constraints
 from railfeed.plans.stations import snapshot_elements
 from railfeed.session import configure
-from railfeed.sources.appendlog import append_log
+from railfeed.sources.appendlog import append_log, is_log, read_log
 from railfeed.sources.tables import spread
 from railfeed.sources.topics import TOPIC_SCHEMA, append_topic
 from railfeed.streaming.state import earliest_changes
@@ -63,13 +62,14 @@ def _run(df: DataFrame, job_dir: str, trigger_once: bool = True, output_mode: st
     return q
 
 
-def _run_batches(df: DataFrame, job_dir: str, write):
+def _run_batches(df: DataFrame, job_dir: str, write, output_mode: str = "append"):
     """Run a stream that hands each micro-batch and its number to ``write``.
 
     A batch may be handed over again after a stop, with the same number.
     """
     q = (
-        df.writeStream.option("checkpointLocation", f"{job_dir}/checkpoint")
+        df.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", f"{job_dir}/checkpoint")
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
@@ -79,8 +79,9 @@ def _run_batches(df: DataFrame, job_dir: str, write):
 
 
 def output(spark: SparkSession, job_dir: str, schema: T.StructType) -> DataFrame:
-    """The rows a job wrote (its batch folders, if any, are read as one table)."""
-    return spark.read.schema(schema).parquet(f"{job_dir}/data").select(*schema.fieldNames())
+    """The rows a job wrote, by appending batches or through Spark's own file sink."""
+    rows = read_log(spark, job_dir) if is_log(spark, job_dir) else spark.read.schema(schema).parquet(f"{job_dir}/data")
+    return rows.select(*schema.fieldNames())
 
 
 def first_sightings(
@@ -93,9 +94,9 @@ def first_sightings(
     first, so rows of later micro-batches never replace a key's first row and
     keys never expire.  Update mode reports every key touched in a batch;
     only keys whose first row belongs to that batch (its batch time equals
-    the batch's) are new.  ``emit(rows, path)`` receives those first rows
-    (columns ``key``, ``payload``) and writes them under ``path``, a folder
-    per batch id that a retried batch overwrites.
+    the batch's) are new.  ``emit(rows)`` turns those first rows (columns
+    ``key``, ``order``, ``payload``) into the rows to append; a retried batch
+    adds nothing.
     """
     first = stream.withColumn("__batch_time", F.current_timestamp()).groupBy(key).agg(
         F.min(F.struct("__batch_time", *order, *payload)).alias("__first"),
@@ -106,17 +107,9 @@ def first_sightings(
         new = batch.where(F.col("__first.__batch_time") == F.col("__seen")).select(
             key, *[F.col(f"__first.{c}").alias(c) for c in (*order, *payload)]
         )
-        emit(new, f"{job_dir}/data/batch={epoch}")
+        append_log(emit(new), job_dir, str(epoch))
 
-    q = (
-        first.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{job_dir}/checkpoint")
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return q
+    return _run_batches(first, job_dir, write, "update")
 
 
 # ---------------------------------------------------------------------------
@@ -154,57 +147,12 @@ def first_seen_stream(
     dec = _arrival_elements(table_stream(spark, source, FEED, max_files), split_values=False)
     narrow = dec.select("record_id", "kind", *ARRIVAL)
 
-    def emit(rows: DataFrame, path: str) -> None:
-        rows.select(*FIRST_SEEN_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    def emit(rows: DataFrame) -> DataFrame:
+        return rows.select(*FIRST_SEEN_SCHEMA.fieldNames())
 
     return first_sightings(narrow, "record_id", ARRIVAL, ("kind",), job_dir, emit)
 
 
-_ROW = T.StructType(
-    [T.StructField(c, T.StringType()) for c in S.STATION_COLUMNS]
-)
-_ROWS = T.ArrayType(_ROW)
-
-_SECTIONS_DDL = (
-    "array<struct<section:struct<stations:array<struct<uicCode:string,"
-    "stationCode:string,countryCode:string>>,direction:string>>>"
-)
-
-
-def element_station_rows(element, record_id):
-    """Station rows of one disruption element as an array, first row per key kept.
-
-    Built with array functions on the row itself (no shuffle): sections and
-    stations are visited in order and a row is dropped when an earlier row of
-    the same element has its key.
-    """
-    sections = F.try_variant_get(element, "$.publicationSections", _SECTIONS_DDL)
-    start = F.try_variant_get(element, "$.start", "string")
-    end = F.try_variant_get(element, "$.end", "string")
-    rows = F.flatten(
-        F.transform(
-            sections,
-            lambda ps: F.transform(
-                ps["section"]["stations"],
-                lambda st: F.struct(
-                    st["stationCode"].alias("station_code"),
-                    start.alias("start_time"),
-                    end.alias("end_time"),
-                    record_id.alias("disruption_id"),
-                    st["uicCode"].alias("station_uic_code"),
-                    st["countryCode"].alias("country_code"),
-                    ps["section"]["direction"].alias("direction"),
-                ),
-            ),
-        )
-    )
-
-    def same_key(a, b):
-        return (a["station_uic_code"] == b["station_uic_code"]) & (a["direction"] == b["direction"])
-
-    return F.filter(rows, lambda r, i: ~F.exists(F.slice(rows, 1, i), lambda p: same_key(p, r)))
-
-
 def station_disruptions_stream(
     spark: SparkSession,
     source: str,
@@ -228,14 +176,14 @@ def station_disruptions_stream(
         *ARRIVAL,
         F.to_json(
             F.when(is_d, element_station_rows(F.col(ELEMENT), F.col("record_id"))).otherwise(
-                F.array().cast(_ROWS)
+                F.array().cast(STATION_ROWS)
             )
         ).alias("rows"),
     )
 
-    def emit(firsts: DataFrame, path: str) -> None:
-        rows = firsts.select(F.explode(F.from_json("rows", _ROWS)).alias("r")).select("r.*")
-        enforce_station_constraints(rows).write.mode("overwrite").parquet(path)
+    def emit(firsts: DataFrame) -> DataFrame:
+        rows = firsts.select(F.explode(F.from_json("rows", STATION_ROWS)).alias("r")).select("r.*")
+        return enforce_station_constraints(rows)
 
     return first_sightings(narrow, "record_id", ARRIVAL, ("rows",), job_dir, emit)
 
@@ -316,8 +264,7 @@ def daily_distinct_records_stream(
 
     Polls and decoded ids become one stream of (day, what, key) facts;
     deduplication state drops repeats, and a streaming aggregation counts
-    per day.  Each micro-batch writes the changed days (update mode) to a
-    folder per batch id, so a retried batch overwrites its own output.
+    per day.  Each micro-batch appends the changed days (update mode) once.
     """
     configure(spark)
     stream = table_stream(spark, source, FEED, max_files)
@@ -333,17 +280,9 @@ def daily_distinct_records_stream(
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{job_dir}/data/epoch={epoch}")
+        append_log(batch.withColumn("epoch", F.lit(epoch).cast("long")), job_dir, str(epoch))
 
-    q = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{job_dir}/checkpoint")
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return q
+    return _run_batches(counts, job_dir, write, "update")
 
 
 def daily_latest(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -351,7 +290,7 @@ def daily_latest(spark: SparkSession, job_dir: str) -> DataFrame:
     from railfeed.operators.dedup import last_per_key
 
     schema = T.StructType(DAILY_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    written = spark.read.schema(schema).parquet(f"{job_dir}/data")
+    written = output(spark, job_dir, schema)
     latest = last_per_key(written, ["day"], ["epoch"])
     return latest.where(F.col("distinct_records") > 0).select("day", "distinct_records", "polls")
 
@@ -478,9 +417,8 @@ def load_station_rows_stream(
     Each micro-batch flattens its disruption messages, keeps the first row
     per key in (offset, section, station) order, drops keys already in the
     table (``stored``, a folder of Parquet files with the seven columns, plus
-    every batch this job appended), checks constraints and writes the rest
-    to ``data/batch=<id>``.  A retried batch overwrites its own folder, so it
-    is counted once; the anti-join makes a replay of old messages add nothing.
+    all that this job appended), checks constraints and appends the rest.  A
+    retried batch or a replay of old messages adds nothing.
     """
     from railfeed.operators.dedup import first_per_key
     from railfeed.operators.maintenance import rows_to_insert
@@ -488,51 +426,16 @@ def load_station_rows_stream(
 
     configure(spark)
     recs = read_records(table_stream(spark, source, TOPIC, max_files))
-    out = f"{job_dir}/data"
 
     def load(batch: DataFrame, epoch: int) -> None:
         rows = candidate_station_rows(batch)
-        first = first_per_key(rows, S.STATION_KEY, ["topic_offset", "section_pos", "station_pos"])
-        targets = []
+        new = first_per_key(rows, S.STATION_KEY, ["topic_offset", "section_pos", "station_pos"])
         if stored:
-            targets.append(spark.read.schema(S.STATION_SCHEMA).parquet(stored))
-        done = _appended(spark, out, before=epoch)
-        if done is not None:
-            targets.append(done)
-        new = first
-        for t in targets:
-            new = rows_to_insert(new, t)
-        new = enforce_station_constraints(new.select(*S.STATION_COLUMNS))
-        new.write.mode("overwrite").parquet(f"{out}/batch={epoch}")
+            new = rows_to_insert(new, spark.read.schema(S.STATION_SCHEMA).parquet(stored))
+        append_log(enforce_station_constraints(new.select(*S.STATION_COLUMNS)), job_dir, str(epoch), unique=S.STATION_KEY)
 
-    q = (
-        recs.writeStream.option("checkpointLocation", f"{job_dir}/checkpoint")
-        .foreachBatch(load)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return q
-
-
-def _appended(spark: SparkSession, out: str, before: int):
-    """Rows this job appended in batches before ``before`` (None if none yet)."""
-    import os
-
-    local = out[len("file:"):] if out.startswith("file:") else out
-    if "://" not in local and not os.path.isdir(local):
-        return None
-    schema = T.StructType(S.STATION_SCHEMA.fields + [T.StructField("batch", T.LongType())])
-    try:
-        done = spark.read.schema(schema).parquet(out)
-    except AnalysisException as error:  # nothing stored yet; other read errors must stop the job
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-    return done.where(F.col("batch") < before).select(*S.STATION_COLUMNS)
+    return _run_batches(recs, job_dir, load)
 
 
 def appended_rows(spark: SparkSession, job_dir: str) -> DataFrame:
-    return spark.read.schema(T.StructType(S.STATION_SCHEMA.fields + [T.StructField("batch", T.LongType())])).parquet(f"{job_dir}/data").select(
-        *S.STATION_COLUMNS
-    )
+    return output(spark, job_dir, S.STATION_SCHEMA)
