@@ -9,6 +9,7 @@ number per round to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,13 @@ def station_graph(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     nodes = codes.select(F.explode("codes").alias("v")).distinct()
-    pairs = codes.select(
+    return nodes, neighbour_pairs(codes).distinct()
+
+
+def neighbour_pairs(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Unordered pairs (a < b) of different values at neighbouring positions of the array ``codes``."""
+    pairs = df.select(
+        *keep,
         F.explode(
             F.arrays_zip(
                 F.slice("codes", 1, F.greatest(F.size("codes") - 1, F.lit(0))).alias("a"),
@@ -43,10 +50,7 @@ def station_graph(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
             )
         ).alias("p")
     ).where(F.col("p.a") != F.col("p.b"))
-    edges = pairs.select(
-        F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")
-    ).distinct()
-    return nodes, edges
+    return pairs.select(*keep, F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -185,3 +189,35 @@ def hops_from(nodes: DataFrame, edges: DataFrame, source: str | None = None) ->
         seen = _cut(seen.unionByName(nxt))
         frontier = nxt
     return seen.select(F.col("v").alias("station_uic_code"), F.col("hops").cast("int"))
+
+
+def detour_hops(edges: DataFrame, blocked: DataFrame) -> DataFrame:
+    """For each ``blocked`` edge (a, b): ``detour_hops``, the shortest way round without any of them.
+
+    The searches of all pairs run together, each from both of its ends.  A pair
+    is done once its two sides meet: what they reached by then includes the
+    middle of a shortest path, so the smallest sum is its length.  A pair with a
+    side that reaches nothing new has no way round (null).
+    """
+    blocked = _cut(blocked.select("a", "b").distinct())
+    both = _cut(_both_ways(edges.join(blocked, ["a", "b"], "left_anti")))
+    pair = ["a", "b"]
+    reached = _cut(blocked.select(*pair, F.posexplode(F.array(*pair)).alias("side", "v"), F.lit(0).alias("hops")))
+    front, found = reached, []
+    for hops in count(1):
+        step = front.join(both, front.v == both.src).select(*pair, "side", F.col("dst").alias("v")).distinct()
+        front = _cut(step.join(reached, [*pair, "side", "v"], "left_anti").withColumn("hops", F.lit(hops)))
+        reached = reached.unionByName(front)
+        here, there = (reached.where(F.col("side") == side).withColumnRenamed("hops", f"h{side}").drop("side") for side in (0, 1))
+        met = _cut(here.join(there, [*pair, "v"]).groupBy(*pair).agg(F.min(F.col("h0") + F.col("h1")).cast("int").alias("detour_hops")))
+        found.append(met)
+        alive = front.groupBy(*pair).agg(F.count_distinct("side").alias("sides")).where("sides = 2")
+        open_pairs = _cut(alive.join(met, pair, "left_anti").select(*pair))
+        if open_pairs.isEmpty():
+            break
+        front = front.join(open_pairs, pair, "left_semi")
+        reached = _cut(reached.join(open_pairs, pair, "left_semi"))
+    ways = found[0]
+    for met in found[1:]:
+        ways = ways.unionByName(met)
+    return blocked.join(ways, pair, "left")

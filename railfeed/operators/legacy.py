@@ -24,6 +24,7 @@ from railfeed.functions.shapes import (
     typed_skeleton,
 )
 from railfeed.operators.codec import json_string_literal
+from railfeed.operators.dedup import first_per_key
 from railfeed.sources.feed import with_single_value
 
 ELEMENT = "element"
@@ -95,6 +96,34 @@ def read_wire(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     return df.drop("__doc", "__skel")
 
 
+def current_layout(translated: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, unknown): legacy records as rows of the current station table, and what can't be one.
+
+    Only the first record per id counts.  A trajectory names its stations by
+    UIC code or by station code in any case; ``catalog`` (station_uic_code,
+    station_code, country_code) tells the rest, the lowest UIC code first.  Per
+    station table key the first row in (trajectory, station) order stays.
+    Station texts that the catalogue lacks are ``unknown``, with their record_id.
+    """
+    named = translated.withColumn("record_id", F.col("record.id"))
+    first = first_per_key(named, ["record_id"], ["response_id", "pos"])
+    trajectories = first.select("record_id", F.posexplode("record.disruption.trajectories").alias("trajectory_pos", "t"))
+    texts = trajectories.select(
+        "record_id", "trajectory_pos", F.col("t.beginTime").alias("start_time"), F.col("t.endTime").alias("end_time"),
+        F.coalesce("t.direction", F.lit("UNKNOWN")).alias("direction"), F.posexplode("t.stations").alias("station_pos", "text"))
+    known = catalog.select(F.struct("station_uic_code", "station_code", "country_code").alias("by_uic"))
+    codes = known.groupBy(F.lower("by_uic.station_code").alias("code")).agg(F.min("by_uic").alias("by_code")).where("code is not null")
+    found = (
+        texts.join(known, F.col("text") == F.col("by_uic.station_uic_code"), "left")
+        .join(codes, F.lower("text") == F.col("code"), "left")
+        .withColumn("station", F.coalesce("by_uic", "by_code"))
+    )
+    rows = found.where("station is not null").select(
+        "station.*", "start_time", "end_time", F.col("record_id").alias("disruption_id"), "direction", "trajectory_pos", "station_pos")
+    unknown = found.where("station is null").select("record_id", F.col("text").alias("station_text")).distinct()
+    return first_per_key(rows, S.STATION_KEY, ["trajectory_pos", "station_pos"]).select(*S.STATION_COLUMNS), unknown
+
+
 def trajectory_stations(translated: DataFrame, keep=("response_id", "pos")) -> DataFrame:
     t = translated.select(*keep, F.posexplode("record.disruption.trajectories").alias("trajectory_pos", "t"))
     return t.select(

@@ -23,12 +23,13 @@ from railfeed.operators import maintenance as M
 from railfeed.operators.codec import RECORD
 from railfeed.operators.codec import encode_records as encode
 from railfeed.operators.stations import flatten_stations as flatten
+from railfeed.plans import changes as CH
 from railfeed.plans import feedstats as FS
 from railfeed.plans import history as H
 from railfeed.plans import stored as ST
 from railfeed.plans import topics as TP
 from railfeed.plans.stations import station_table
-from railfeed.session import configure, job_folder
+from railfeed.session import checkpoint_root, configure, job_folder
 from railfeed.sources import tables
 from railfeed.sources.appendlog import append_log
 from railfeed.sources.topics import append_topic, read_topic
@@ -37,6 +38,7 @@ from railfeed.streaming import jobs as SJ
 
 def _job(spark: SparkSession, name: str, folder: str, job: str | None) -> str:
     configure(spark)
+    checkpoint_root(spark)
     return job or job_folder(spark, name, folder)
 
 
@@ -245,6 +247,11 @@ def overlapping_disruptions(spark: SparkSession, folder: str) -> DataFrame:
     return ST.overlapping_disruptions(_stored(spark, folder))
 
 
+def station_downtime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and UTC day: minutes with at least one disruption."""
+    return ST.station_downtime_daily(_stored(spark, folder))
+
+
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the stored table that break its declared constraints."""
     return M.constraint_violations(_stored(spark, folder))
@@ -359,6 +366,31 @@ def active_disruptions_at(spark: SparkSession, folder: str, instant: str = ACTIV
     return H.active_at(_decoded(spark, folder), instant.replace("T", " ").rstrip("Z"))
 
 
+def station_table_history(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Every state of the station table over the polls, with the time it held, written anew."""
+    job = _job(spark, "station_table_history", folder, job)
+    tables.write_version(CH.station_history(_decoded(spark, folder)), job)
+    return tables.read_current(spark, job)
+
+
+def record_changes_by_field(spark: SparkSession, folder: str) -> DataFrame:
+    """Per record id and field: how often it changed between consecutive versions."""
+    return CH.field_changes(_decoded(spark, folder))
+
+
+def announced_end_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Announced ends of disruptions against the time they left the feed."""
+    return CH.announced_ends(tables.feed_responses(spark, folder), _decoded(spark, folder))
+
+
+def feed_schema_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that the feed sends, with its JSON types and when each was seen."""
+    from railfeed.plans.profile import schema_profile
+
+    configure(spark)
+    return schema_profile(tables.feed_responses(spark, folder))
+
+
 def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Ids added, removed or changed between consecutive array polls."""
     configure(spark)
@@ -516,6 +548,18 @@ def legacy_station_rows(spark: SparkSession, folder: str, job: str | None = None
     return append_log(rows, job, unique=columns).select(*columns)
 
 
+def backfill_legacy_history(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """The legacy poll history in the current station table layout, appended.
+
+    UIC codes and countries come from the current feed.  Station texts that it
+    lacks go to a table of their own, ``unknown_stations`` in the job's folder.
+    """
+    job = _job(spark, "backfill_legacy_history", folder, job)
+    rows, unknown = LG.current_layout(_translated(spark, folder), station_catalog(spark, folder).checkpoint(eager=True))
+    append_log(unknown, f"{job}/unknown_stations", unique=unknown.columns)
+    return _append_stations(rows, f"{job}/stations")
+
+
 # ---------------------------------------------------------------------------
 # Streaming jobs, run over everything available and read back
 
@@ -600,6 +644,27 @@ def hops_from_station(spark: SparkSession, folder: str, source: str | None = Non
     return hops_from(*_graph(spark, folder), source=source)
 
 
+def detours_at(
+    spark: SparkSession, folder: str, instant: str = ACTIVE_AT_DEFAULT, level: str = "NO_TRAINS"
+) -> DataFrame:
+    """Neighbouring stations without trains between them at an instant, and the shortest way round."""
+    from railfeed.operators.graph import detour_hops, neighbour_pairs, station_graph
+
+    sections = "array<struct<consequence:struct<level:string,section:struct<stations:array<struct<uicCode:string>>>>>>"
+    decoded = _decoded(spark, folder)
+    checkpoint_root(spark)
+    hit = F.filter(F.try_variant_get(D.ELEMENT, "$.publicationSections", sections), lambda s: s["consequence"]["level"] == level)
+    codes = F.transform(hit, lambda s: s["consequence"]["section"]["stations"]["uicCode"])
+    active = H.active_at(decoded, instant.replace("T", " ").rstrip("Z"), {"codes": codes})
+    _, edges = station_graph(decoded)
+    edges = edges.checkpoint(eager=True)
+    lines = active.select("record_id", F.explode("codes").alias("codes"))
+    blocked = neighbour_pairs(lines, ["record_id"]).groupBy("a", "b").agg(F.count_distinct("record_id").alias("n_disruptions"))
+    blocked = blocked.join(edges, ["a", "b"]).checkpoint(eager=True)
+    return blocked.join(detour_hops(edges, blocked), ["a", "b"]).select(
+        F.col("a").alias("station_a"), F.col("b").alias("station_b"), "n_disruptions", "detour_hops")
+
+
 # ---------------------------------------------------------------------------
 # Learning from first versions
 

@@ -8,7 +8,9 @@ poll costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railfeed import schemas as S
@@ -174,8 +176,12 @@ def start_text_variants(dec: DataFrame) -> DataFrame:
     )
 
 
-def active_at(dec: DataFrame, instant: str) -> DataFrame:
-    """Disruptions in force at ``instant`` as known from polls fetched up to it."""
+def active_at(dec: DataFrame, instant: str, also: Mapping[str, Column] | None = None) -> DataFrame:
+    """Disruptions in force at ``instant`` as known from polls fetched up to it.
+
+    ``also`` names more values to take from the element that counts.
+    """
+    also = dict(also or {})
     t = F.lit(instant).cast("timestamp")
     e = F.col(ELEMENT)
     last = dec.where(F.col("fetched_at") <= t).select(
@@ -185,17 +191,18 @@ def active_at(dec: DataFrame, instant: str) -> DataFrame:
         "kind",
         F.try_variant_get(e, "$.start", "string").alias("start"),
         F.try_variant_get(e, "$.end", "string").alias("end"),
+        *[value.alias(name) for name, value in also.items()],
     )
     win = last.groupBy("record_id").agg(
-        F.max(F.struct("response_id", "pos", "kind", "start", "end")).alias("l")
-    ).select("record_id", "l.kind", "l.response_id", "l.start", "l.end")
+        F.max(F.struct("response_id", "pos", "kind", "start", "end", *also)).alias("l")
+    ).select("record_id", "l.kind", "l.response_id", "l.start", "l.end", *[f"l.{name}" for name in also])
     s, en = feed_instant(F.col("start")), feed_instant(F.col("end"))
     return win.where(
         (F.col("kind") == S.KIND_DISRUPTION)
         & s.isNotNull()
         & (s <= t)
         & (F.col("end").isNull() | (en.isNotNull() & (en > t)))
-    ).select("record_id", "start", "end", "response_id")
+    ).select("record_id", "start", "end", "response_id", *also)
 
 
 def array_bodies(responses: DataFrame) -> DataFrame:

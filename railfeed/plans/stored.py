@@ -73,6 +73,34 @@ def disruption_durations(stored: DataFrame) -> DataFrame:
     )
 
 
+def _united(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Periods (s, e) that overlap or adjoin within ``keys``, as one each."""
+    order = Window.partitionBy(*keys).orderBy("s", "e")
+    reached = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(reached >= F.col("s"), 0).otherwise(1)
+    numbered = periods.withColumn("apart", apart).withColumn("part", F.sum("apart").over(order))
+    return numbered.groupBy(*keys, "part").agg(F.min("s").alias("s"), F.max("e").alias("e")).drop("part")
+
+
+def station_downtime_daily(stored: DataFrame, open_end: str = "2026-03-31T00:00:00+0000") -> DataFrame:
+    """Per station and UTC day: minutes covered by at least one disruption period.
+
+    A missing end means ``open_end``; rows whose times can't be read or whose
+    end is not after their start don't count.  Periods are united per start day
+    first, so a station with many rows comes to the second step with few.
+    """
+    end = F.when(F.col("end_time").isNull(), F.lit(open_end)).otherwise(F.col("end_time"))
+    day = 86_400
+    periods = stored.select(
+        "station_uic_code", feed_epoch_seconds(F.col("start_time")).alias("s"), feed_epoch_seconds(end).alias("e")
+    ).where("e > s").withColumn("start_day", F.floor(F.col("s") / day))
+    whole = _united(_united(periods, ["station_uic_code", "start_day"]), ["station_uic_code"])
+    days = whole.withColumn("d", F.explode(F.sequence(F.floor(F.col("s") / day), F.floor((F.col("e") - 1) / day))))
+    covered = F.least("e", (F.col("d") + 1) * day) - F.greatest("s", F.col("d") * day)
+    return days.groupBy("station_uic_code", F.date_from_unix_date(F.col("d").cast("int")).alias("day")).agg(
+        F.floor(F.sum(covered) / 60).alias("minutes"))
+
+
 def approx_distinct_stations_daily(stored: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct stations per start date (one sketch per date, merged map-side)."""
     return (
@@ -246,6 +274,24 @@ FROM disruptions
 GROUP BY disruption_id, start_time, end_time
 """
 
+# Seconds are counted once per station by cutting time at every start and end.
+STATION_DOWNTIME_DAILY_SQL = f"""
+WITH p AS (
+  SELECT station_uic_code AS u, {_INSTANT_SQL.format(c='start_time')} AS s,
+         CASE WHEN end_time IS NULL THEN epoch(TIMESTAMP '2026-03-31') ELSE {_INSTANT_SQL.format(c='end_time')} END AS e
+  FROM disruptions),
+ok AS (SELECT * FROM p WHERE e > s),
+days AS (
+  SELECT DISTINCT u, d, greatest(s, d * 86400) AS s, least(e, d * 86400 + 86400) AS e
+  FROM (SELECT u, s, e, unnest(range(CAST(floor(s / 86400) AS BIGINT), CAST(ceil(e / 86400) AS BIGINT))) AS d FROM ok)),
+cuts AS (SELECT u, d, t, lead(t) OVER (PARTITION BY u, d ORDER BY t) AS nxt
+         FROM (SELECT u, d, s AS t FROM days UNION SELECT u, d, e FROM days))
+SELECT u AS station_uic_code, DATE '1970-01-01' + CAST(d AS INTEGER) AS day,
+       CAST(floor(sum(nxt - t) / 60) AS BIGINT) AS minutes
+FROM cuts WHERE EXISTS (SELECT 1 FROM days x WHERE x.u = cuts.u AND x.d = cuts.d AND x.s <= t AND x.e >= nxt)
+GROUP BY u, d
+"""
+
 STATION_PAIRS_CODISRUPTED_SQL = """
 WITH m AS (SELECT DISTINCT disruption_id, start_time, direction, station_uic_code FROM disruptions)
 SELECT a.station_uic_code AS station_a, b.station_uic_code AS station_b,

@@ -10,6 +10,7 @@ import pytest
 
 from railfeed import schemas as S
 from railfeed.plans import catalog as C
+from railfeed.sources.appendlog import read_log
 from tests import model
 from tests.conftest import sample
 
@@ -83,3 +84,33 @@ def test_unknown_type_code_fails(spark, scratch):
     rows["body"] = [json.dumps({"links": {}, "payload": [rec], "meta": {}})]
     pq.write_table(pa.table(rows), os.path.join(scratch, "legacy_responses.parquet"))
     assert [tuple(r)[2:] for r in C.v2_map_type(spark, scratch).collect()] == [("STORING", "FAULT")]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_backfill_into_the_current_layout(spark, scratch, name):
+    folder = sample(name)
+    by_uic = {r.station_uic_code: (r.station_code, r.station_uic_code, r.country_code) for r in C.station_catalog(spark, folder).collect()}
+    by_code = {}
+    for uic, station in sorted(by_uic.items()):
+        if station[0] is not None:
+            by_code.setdefault(station[0].lower(), station)
+    rows = [r.asDict() for r in spark.read.parquet(f"{folder}/legacy_responses.parquet").collect()]
+    seen, expected, unknown = set(), {}, set()
+    for _, _, e in sorted(_payload_elements(rows), key=lambda r: r[:2]):
+        if not model.fits(e, S.DISRUPTION_WRAPPER_V2) or e["id"] in seen:
+            continue
+        seen.add(e["id"])
+        for t in e["verstoring"]["trajecten"]:
+            for text in t["stations"]:
+                station = by_uic.get(text) or by_code.get(text.lower())
+                if station is None:
+                    unknown.add((e["id"], text))
+                    continue
+                direction = t.get("richting") if t.get("richting") is not None else "UNKNOWN"
+                row = (station[0], t["begintijd"], t["eindtijd"], e["id"], *station[1:], direction)
+                expected.setdefault((row[4], row[3], row[1], direction), row)
+    for run in range(2):
+        got = C.backfill_legacy_history(spark, folder, job=scratch).collect()
+        assert sorted(map(tuple, got), key=repr) == (sorted(expected.values(), key=repr) if run == 0 else [])
+    assert {tuple(r) for r in read_log(spark, f"{scratch}/unknown_stations").collect()} == unknown
+    assert {tuple(r) for r in read_log(spark, f"{scratch}/stations").collect()} == set(expected.values())

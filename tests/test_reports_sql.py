@@ -14,6 +14,7 @@ CASES = [
     ("station_daily_counts", stored.STATION_DAILY_COUNTS_SQL),
     ("top_stations", stored.TOP_STATIONS_SQL),
     ("disruption_durations", stored.DISRUPTION_DURATIONS_SQL),
+    ("station_downtime_daily", stored.STATION_DOWNTIME_DAILY_SQL),
     ("station_pairs_codisrupted", stored.STATION_PAIRS_CODISRUPTED_SQL),
     ("overlapping_disruptions", stored.OVERLAPPING_DISRUPTIONS_SQL),
     ("check_constraints", stored.CHECK_CONSTRAINTS_SQL),
