@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railfeed import schemas as S
@@ -31,8 +31,6 @@ def constraint_violations(stored: DataFrame) -> DataFrame:
         F.when(F.char_length(F.col(c)) > S.STATION_TEXT_LIMIT, F.lit(f"too_long:{c}"))
         for c in S.STATION_LIMITED
     ]
-    from pyspark.sql import Window
-
     counted = stored.withColumn(
         "__per_key", F.count(F.lit(1)).over(Window.partitionBy(*S.STATION_KEY))
     )
@@ -41,34 +39,31 @@ def constraint_violations(stored: DataFrame) -> DataFrame:
     return counted.select(*S.STATION_KEY, F.explode(rules).alias("rule"))
 
 
-def upgrade_legacy_table(old: DataFrame, backfill: Mapping[str, str] | None) -> DataFrame:
-    """Old three-column rows in the seven-column layout, new columns from ``backfill``.
+# What the old table can say about the new columns: constants, and values made from its rows.
+LEGACY_BACKFILL = {
+    "station_uic_code": lambda: F.col("station_code"),
+    "disruption_id": lambda: F.concat("start_time", F.lit("/"), "end_time"),
+    "country_code": "UNKNOWN",
+    "direction": "UNKNOWN",
+}
 
-    Without backfill values a non-empty table cannot be upgraded (the new
-    columns are required and have no default), so the job fails.  Duplicate
-    new keys or null required values fail it as well.
-    """
-    new_cols = ("disruption_id", "station_uic_code", "country_code", "direction")
-    backfill = dict(backfill or {})
-    if backfill:
-        out = old.select(
-            "station_code",
-            "start_time",
-            "end_time",
-            *[F.lit(backfill.get(c)).cast("string").alias(c) for c in new_cols],
-        ).select(*S.STATION_COLUMNS)
-    else:
-        # any row at all fails: the new required columns have no values
-        return old.select(
-            F.raise_error(F.lit("cannot upgrade a non-empty table without backfill values"))
-            .cast("string")
-            .alias("station_code"),
-            "start_time",
-            "end_time",
-            *[F.lit(None).cast("string").alias(c) for c in new_cols],
-        ).select(*S.STATION_COLUMNS)
-    from pyspark.sql import Window
 
+def upgrade_legacy_table(old: DataFrame, backfill: Mapping[str, str | Callable[[], Column]] | None) -> DataFrame:
+    """Old three-column rows in the seven-column layout, each distinct row once.
+
+    ``backfill`` gives each new column a constant, or a function that returns
+    a value made from the row.
+    Without it a non-empty table cannot be upgraded (the new columns are
+    required and have no default), so the job fails.  Duplicate new keys or
+    null required values fail it as well.
+    """
+    new = [c for c in S.STATION_COLUMNS if c not in old.columns]
+    if not backfill:
+        refused = F.raise_error(F.lit("cannot upgrade a non-empty table without backfill values")).cast("string")
+        return old.select(refused.alias("station_code"), "start_time", "end_time",
+                          *[F.lit(None).cast("string").alias(c) for c in new]).select(*S.STATION_COLUMNS)
+    values = {c: v() if callable(v := backfill.get(c)) else F.lit(v) for c in new}
+    out = old.distinct().select("*", *[v.cast("string").alias(c) for c, v in values.items()]).select(*S.STATION_COLUMNS)
     out = out.withColumn("__per_key", F.count(F.lit(1)).over(Window.partitionBy(*S.STATION_KEY)))
     bad = F.coalesce(
         *[F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in S.STATION_REQUIRED],
@@ -81,6 +76,18 @@ def upgrade_legacy_table(old: DataFrame, backfill: Mapping[str, str] | None) ->
     ).drop("__per_key")
 
 
+def dry_run(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a load of ``candidates`` would do with each row: insert, skip or fail.
+
+    A text over the column's limit fails whether or not the key is stored.
+    """
+    long = [F.char_length(c) > S.STATION_TEXT_LIMIT for c in S.STATION_LIMITED]
+    keys = stored.select(*S.STATION_KEY).distinct().withColumn("stored", F.lit(True))
+    too_long = F.coalesce(F.greatest(*long), F.lit(False))
+    action = F.when(too_long, F.lit("fail")).when(F.col("stored"), F.lit("skip")).otherwise(F.lit("insert"))
+    return candidates.join(keys, list(S.STATION_KEY), "left").select(*S.STATION_COLUMNS, action.alias("action"))
+
+
 def merge_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert: keys in both take station_code, end_time, country_code from incoming.
 

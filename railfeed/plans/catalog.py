@@ -11,7 +11,9 @@ already are not added twice.  Without it, each call gets a new folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +30,15 @@ from railfeed.plans import feedstats as FS
 from railfeed.plans import history as H
 from railfeed.plans import stored as ST
 from railfeed.plans import topics as TP
-from railfeed.plans.stations import station_table
+from railfeed.plans.stations import (
+    ORDER,
+    audit,
+    candidate_rows,
+    first_decoded,
+    salvaged_rows,
+    snapshot_elements,
+    station_table,
+)
 from railfeed.session import checkpoint_root, configure, job_folder
 from railfeed.sources import tables
 from railfeed.sources.appendlog import append_log
@@ -181,6 +191,12 @@ def dedup_and_load(spark: SparkSession, folder: str, job: str | None = None) ->
     return _append_stations(TP.load_rows(TP.first_per_id(_records(spark, folder)), stored), job)
 
 
+def sink_topic(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """The topic's messages appended to a new topic by one writer per partition at the same time."""
+    job = _job(spark, "sink_topic", folder, job)
+    return TP.append_from_all_writers(tables.record_messages(spark, folder), job)
+
+
 def topic_replay_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Messages stored more than once, and whether their copies are identical."""
     configure(spark)
@@ -257,18 +273,40 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return M.constraint_violations(_stored(spark, folder))
 
 
-def upgrade_station_table(spark: SparkSession, folder: str, backfill=None) -> DataFrame:
+def upgrade_station_table(
+    spark: SparkSession, folder: str, backfill: Mapping[str, str | Callable[[], Column]] | None = M.LEGACY_BACKFILL
+) -> DataFrame:
     """The old three-column table migrated to the seven-column layout, written anew.
 
-    Without backfill values a non-empty table fails the job and nothing is
-    written.  The result is written to a new folder and read back.
+    By default the new columns are made from the old ones.  With no backfill a
+    non-empty table fails the job, and so do rows that would share a key;
+    nothing is written then.  The result is written to a new folder and read back.
     """
     configure(spark)
-    old = tables.stored_legacy_stations(spark, folder)
-    upgraded = M.upgrade_legacy_table(old, backfill)
-    out = job_folder(spark, "upgrade_station_table", folder, repr(sorted((backfill or {}).items())))
+    upgraded = M.upgrade_legacy_table(tables.stored_legacy_stations(spark, folder), backfill)
+    out = job_folder(spark, "upgrade_station_table", folder)
     upgraded.write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.schema(S.STATION_SCHEMA).parquet(out)
+
+
+def sink_jdbc_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a relational load would insert, skip or fail on, without a database."""
+    configure(spark)
+    first = first_decoded(snapshot_elements(tables.feed_responses(spark, folder)), ORDER)
+    return M.dry_run(candidate_rows(first), tables.stored_stations(spark, folder))
+
+
+def audit_station_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored station row traced back to the feed: current, outdated, never stated or unknown."""
+    configure(spark)
+    checkpoint_root(spark)
+    return audit(tables.stored_stations(spark, folder), tables.feed_responses(spark, folder))
+
+
+def salvage_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Station rows of rejected disruptions that hold all the station table needs."""
+    configure(spark)
+    return salvaged_rows(tables.feed_responses(spark, folder))
 
 
 def insert_if_absent(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:

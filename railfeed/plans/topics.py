@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from railfeed.operators.codec import RECORD, encode_records, read_records
 from railfeed.operators.dedup import first_per_key
 from railfeed.operators.maintenance import rows_to_insert
 from railfeed.operators.stations import enforce_station_constraints, flatten_stations
+from railfeed.sources.topics import append_topic, read_topic
 
 
 def topic_records(messages: DataFrame) -> DataFrame:
@@ -39,6 +42,25 @@ def load_rows(records: DataFrame, stored: DataFrame) -> DataFrame:
     return enforce_station_constraints(rows_to_insert(first, stored))
 
 
+def append_from_all_writers(messages: DataFrame, where: str) -> DataFrame:
+    """Append a topic's messages to the topic ``where``, one writer per partition, all at the same time.
+
+    Each writer appends in offset order, under a batch name of its own, so
+    messages sent again are not stored twice.
+    """
+    once = messages.dropDuplicates(["topic_partition", "topic_offset"]).select(
+        F.col("topic_partition").alias("source_partition"), F.col("topic_offset").alias("source_offset"), "msg_key", "msg_value")
+    writers = [r[0] for r in once.select("source_partition").distinct().collect()]  # a topic has few partitions
+
+    def write(partition: int) -> DataFrame:
+        own = once.where(F.col("source_partition").eqNullSafe(F.lit(partition)))
+        return append_topic(own, where, order=["source_offset"], batch=f"partition-{partition}")
+
+    with ThreadPoolExecutor(max(1, min(8, len(writers)))) as pool:
+        list(pool.map(write, writers))
+    return read_topic(messages.sparkSession, where).select(*once.columns, F.col("topic_offset").alias("new_offset"))
+
+
 def replay_audit(messages: DataFrame) -> DataFrame:
     """Messages stored more than once, and whether all their copies are equal."""
     whole = F.struct(*[F.col(c) for c in messages.columns])
@@ -67,6 +89,7 @@ def partition_summary(messages: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "append_from_all_writers",
     "candidate_station_rows",
     "encode_records",
     "first_per_id",

@@ -121,6 +121,23 @@ DISRUPTION_V3 = Struct(
     ),
 )
 
+# What a disruption needs for its station rows; other members may hold anything.
+STATION_SOURCE = Struct(
+    "StationSource",
+    (
+        Fld("id", STRING),
+        Fld("start", STRING),
+        Fld("end", STRING, required=False),
+        Fld("publicationSections", Arr(Struct("SectionSource", (
+            Fld("section", Struct("StationList", (
+                Fld("direction", STRING),
+                Fld("stations", Arr(Struct("StationCodes", (
+                    Fld("uicCode", STRING), Fld("countryCode", STRING), Fld("stationCode", STRING, required=False))))),
+            ))),
+        )))),
+    ),
+)
+
 ITEM = Struct(
     "Items",
     (

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from railfeed import schemas as S
 from railfeed.operators.maintenance import upgrade_legacy_table
@@ -142,9 +143,10 @@ def test_upgrade(spark):
     up = upgrade_legacy_table(one, {"disruption_id": "legacy", "station_uic_code": "0", "country_code": "NL",
                                     "direction": "BOTH"}).collect()
     assert len(up) == 1 and up[0].disruption_id == "legacy" and up[0].station_code == one.first().station_code
-    with pytest.raises(Exception):
-        upgrade_legacy_table(one.unionByName(one), {"disruption_id": "x", "station_uic_code": "0",
-                                                    "country_code": "NL", "direction": "BOTH"}).collect()
+    two_ends = one.unionByName(one.withColumn("end_time", F.lit("later")))  # share every column of the new key
+    with pytest.raises(Exception, match="duplicate key"):
+        upgrade_legacy_table(two_ends, {"disruption_id": "x", "station_uic_code": "0",
+                                        "country_code": "NL", "direction": "BOTH"}).collect()
 
 
 def test_upgrade_job_writes_a_new_table(spark, scratch):
@@ -158,4 +160,4 @@ def test_upgrade_job_writes_a_new_table(spark, scratch):
     assert len(rows) == 1 and rows[0].disruption_id == "legacy"
     assert [f.name for f in C.upgrade_station_table(spark, scratch, backfill).schema.fields] == list(S.STATION_COLUMNS)
     with pytest.raises(Exception, match="without backfill values"):
-        C.upgrade_station_table(spark, scratch)
+        C.upgrade_station_table(spark, scratch, None)
