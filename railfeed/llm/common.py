@@ -27,6 +27,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def type_of(df: DataFrame, column: str) -> str:
+    """Name of a column's type, for the schema of a function's result."""
+    return df.schema[column].dataType.simpleString()
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)).cast("long"), F.lit(0).cast("long"))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railfeed.llm.common import corpus_table, saved
+from railfeed.llm.common import corpus_table, saved, type_of
 from railfeed.llm.line_dedup import host_of
 
 UNKNOWN = "und"
@@ -148,12 +148,14 @@ def identify_languages(
     """
     names = [*model.languages, UNKNOWN]
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)  # 256 KB per language
+    # 256 KB per language; plain values, so that tasks can read them without this package
+    shared = spark.sparkContext.broadcast((model.languages, model.cells, model.byte))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = TextModel(*shared.value)
         for batch in batches:
             out = batch.drop(columns="text")
-            out["fit"] = [shared.value.score(t) for t in batch["text"]]
+            out["fit"] = [model.score(t) for t in batch["text"]]
             yield out
 
     host = F.lower(F.col("host"))
@@ -162,7 +164,7 @@ def identify_languages(
             key, primary_language(F.col("declared")).alias("declared"), address_suffix(host).alias("suffix"),
             address_domain(host).alias("domain"), host.alias("host"), "text",
         ).mapInPandas(
-            score, f"{key} long, declared string, suffix string, domain string, host string, fit array<double>"
+            score, f"{key} {type_of(docs, key)}, declared string, suffix string, domain string, host string, fit array<double>"
         ).withColumn("best", F.array_position("fit", F.array_max("fit")).cast("int") - 1)
     )
     n = len(names)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railfeed.llm.common import corpus_table, saved
+from railfeed.llm.common import corpus_table, saved, type_of
 from railfeed.operators.graph import component_labels
 
 _HALF = np.uint64(32)
@@ -172,14 +172,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     doc_id is never the smallest unless a group has no other.  Copies share a
     fingerprint and enter the search as one.
     """
+    kind = type_of(docs, "doc_id")
+
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"),
+                "doc_id": batch["doc_id"] if kind == "string" else batch["doc_id"].astype("Int64"),
                 "fp": np.array([fingerprint(t, shingle) for t in batch["text"]], np.int64),
             })
 
-    marked = saved(docs.select("doc_id", "text").mapInPandas(hashed, "doc_id long, fp long"))
+    marked = saved(docs.select("doc_id", "text").mapInPandas(hashed, f"doc_id {kind}, fp long"))
     prints = saved(marked.groupBy("fp").agg(F.min("doc_id").alias("first")))
     links = saved(fingerprint_links(prints.select("fp"), max_bits))
     nodes = links.select(F.explode(F.array("a", "b")).alias("v")).distinct()
