@@ -18,43 +18,44 @@ from railfeed.session import checkpoint_root
 _ROW = "__row"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row, as a doc_id may be missing or repeated.
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with a name for each row, as a doc_id may be missing or repeated.
 
-    They are stored, since numbers given anew could differ between two reads.
+    It is made from the row's own values, so it is the same whenever the row is
+    read, and no copy of the texts has to be kept.  Only equal rows share a
+    name.  Names sort by doc_id, missing ones last.
     """
-    return stored(docs.withColumn(_ROW, F.monotonically_increasing_id()))
+    plain = [F.col(f"`{f.name}`") for f in docs.schema.fields if f.dataType.typeName() not in ("map", "variant")]
+    place = (F.col("doc_id").cast("decimal(20,0)") + F.lit(str(1 << 63)).cast("decimal(20,0)")).cast("string")
+    parts = F.coalesce(F.lpad(place, 20, "0"), F.lit("none")), F.hex(F.xxhash64(*plain)), F.hex(F.hash(*plain))
+    return docs.withColumn(_ROW, F.concat_ws("-", *parts))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are in no language the corpus declares."""
-    rows = _numbered(docs)
-    evidence = rows.select(
-        F.col(_ROW).alias("doc_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host")
-    )
-    found = identify_languages(evidence, fit_text_model(evidence))
-    accepted = found.where("accepted").select(F.col("doc_id").alias(_ROW))
-    return rows.join(accepted, _ROW, "left_semi").select(*docs.columns)
+    rows = _named(docs)
+    evidence = rows.select(_ROW, "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    found = identify_languages(evidence, fit_text_model(evidence), key=_ROW)
+    rejected = stored(found.where("not accepted").select(_ROW).distinct())
+    return rows.join(rejected, _ROW, "left_anti").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group of near duplicates: the smallest doc_id, missing ones last."""
-    rows = _numbered(docs)
+    rows = _named(docs)
     groups = near_duplicate_groups(rows.select(F.col(_ROW).alias("doc_id"), "text"))
-    first = (
-        groups.select(F.col("doc_id").alias(_ROW), "component_id")
-        .join(rows.select(_ROW, "doc_id"), _ROW)
-        .groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", _ROW)).alias("first"))
-        .select(F.col(f"first.{_ROW}").alias(_ROW))
-    )
-    return rows.join(first, _ROW, "left_semi").select(*docs.columns)
+    first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(_ROW)).agg(F.count(F.lit(1)).alias("copies"))
+    first = stored(first)
+    single = rows.join(first.where("copies = 1"), _ROW, "left_semi")
+    equal = rows.join(first.where("copies > 1"), _ROW, "left_semi").dropDuplicates([_ROW])
+    return single.unionByName(equal).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    rows = _numbered(docs)
+    rows = _named(docs)
     leaks = benchmark_leaks(rows.select(F.col(_ROW).alias("doc_id"), "text"), corpus_table(spark, folder, "benchmark"))
-    leaked = leaks.select(F.col("doc_id").alias(_ROW)).distinct()
+    leaked = stored(leaks.select(F.col("doc_id").alias(_ROW)).distinct())
     return rows.join(leaked, _ROW, "left_anti").select(*docs.columns)
 
 
