@@ -13,7 +13,7 @@ from railfeed.llm.language import fit_text_model, identify_languages
 from railfeed.llm.mixing import mix_sources
 from railfeed.llm.sharding import interleaved_shards
 from railfeed.llm.simhash import near_duplicate_groups
-from railfeed.session import checkpoint_root
+from railfeed.session import checkpoint_root, configure
 
 _ROW = "__row"
 
@@ -25,6 +25,7 @@ def _named(docs: DataFrame) -> DataFrame:
     read, and no copy of the texts has to be kept.  Only equal rows share a
     name.  Names sort by doc_id, missing ones last.
     """
+    configure(docs.sparkSession)
     plain = [F.col(f"`{f.name}`") for f in docs.schema.fields if f.dataType.typeName() not in ("map", "variant")]
     place = (F.col("doc_id").cast("decimal(20,0)") + F.lit(str(1 << 63)).cast("decimal(20,0)")).cast("string")
     parts = F.coalesce(F.lpad(place, 20, "0"), F.lit("none")), F.hex(F.xxhash64(*plain)), F.hex(F.hash(*plain))
