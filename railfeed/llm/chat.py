@@ -58,7 +58,7 @@ def format_conversations(
     turns: DataFrame,
     template: Template = marked_turns,
     learn_from: str = "assistant",
-    independent: bool | None = None,
+    restart_after: int | None = None,
 ) -> DataFrame:
     """One row per turn: its formatted span and the part a model should learn from.
 
@@ -73,11 +73,13 @@ def format_conversations(
     conversation leave together and in order.
 
     A template may look at all turns, so each turn renders the conversation up
-    to it, and memory and work per turn grow with its length.  They don't for a
-    template declared ``independent``, as the default one is: it only appends,
-    and what it writes for a turn depends on that turn alone.
+    to it, and memory and work per turn grow with its length.  For a template
+    that is known to write every turn by itself, as the default one does,
+    ``restart_after`` bounds both: once a prefix has so many turns, the next
+    one starts at its last turn.
     """
-    alone = template is marked_turns if independent is None else independent
+    if restart_after is None and template is marked_turns:
+        restart_after = 100
     ordered = (
         turns.select("conv_id", "turn", "role", "text")
         .repartition("conv_id")
@@ -93,8 +95,9 @@ def format_conversations(
                 role, text = role or "", text or ""
                 if conv != current:
                     current, prefix, before, position, offset = conv, [], "", 0, 0
-                if alone:
-                    prefix, before = [], ""
+                if restart_after and len(prefix) >= restart_after:
+                    prefix = prefix[-1:]
+                    before = template(prefix)
                 prefix.append({"role": role, "text": text})
                 output = template(prefix)
                 same = len(before) if output.startswith(before) else len(os.path.commonprefix([before, output]))
