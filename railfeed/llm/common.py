@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from railfeed.session import checkpoint_root, configure
 from railfeed.sources.tables import read_table
@@ -42,11 +43,23 @@ def group_name(col: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), col.cast("string")), F.lit("null"))
 
 
+def _hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_hashable(f.dataType) for f in kind.fields)
+    if isinstance(kind, ArrayType):
+        return _hashable(kind.elementType)
+    return not isinstance(kind, MapType | VariantType)
+
+
+def hash_inputs(df: DataFrame) -> list[Column]:
+    """All columns in a form that can be hashed: those that hold maps or variants as JSON."""
+    named = [(F.col(f"`{f.name}`"), f.dataType) for f in df.schema.fields]
+    return [col if _hashable(kind) else F.to_json(col) for col, kind in named]
+
+
 def row_digest(df: DataFrame) -> Column:
-    """A hash over all columns that can be hashed, to order rows that tie elsewhere."""
-    plain = [F.col(f"`{f.name}`") for f in df.schema.fields
-             if f.dataType.typeName() not in ("map", "variant")]
-    return F.xxhash64(*plain)
+    """A hash over all columns, to order rows that tie elsewhere."""
+    return F.xxhash64(*hash_inputs(df))
 
 
 def bucket_count(rows: int, rows_per_bucket: int) -> int:

@@ -114,6 +114,8 @@ class Mixture:
     pieces: DataFrame
 
 
+# What a piece says about its place in the mix.
+_PIECE = ("shard", "slot", "block", "repeat", "first_word", "n_words")
 _SLOT_SCHEMA = "__source string, shard int, slot long, repeat int, block long, __take long"
 
 
@@ -182,6 +184,7 @@ def mix_sources(
     n_shards: int = 64,
     seed: int = 29,
     rows_per_bucket: int = 50_000,
+    row: str | None = None,
 ) -> Mixture:
     """Mix the documents' sources to target weights.
 
@@ -191,17 +194,22 @@ def mix_sources(
     ``max_repeats`` times.  With ``text``, that column is cut to each piece.
 
     Documents without words and sources of weight 0 are in no piece.  Repeated
-    rows are packed one by one.  An empty table gives an empty mix.  The same
-    rows and seed give the same mix.  The driver holds one row per source and
-    a few ranges per shard; sources are the mixture's own short list.
+    rows are packed one by one.  An empty table gives an empty mix.  The driver
+    holds one row per source and a few ranges per shard; sources are the
+    mixture's own short list.
+
+    The same rows and seed give the same mix, however the rows are spread over
+    files.  A column that numbers the rows, and so depends on the files, is
+    named as ``row``: it only tells equal rows apart.  Columns of ``docs``
+    called like those of a piece, in any letter case, give way to them.
     """
     spark = docs.sparkSession
-    columns = [c for c in docs.columns if c not in ("shard", "slot", "block", "repeat", "first_word", "n_words")]
+    columns = [c for c in docs.columns if c.lower() not in _PIECE]
     rows = docs.select(
         *[F.col(f"`{c}`") for c in columns],
         group_name(F.col("source")).alias("__source"),
         size.cast("long").alias("__size"),
-        row_digest(docs).alias("__order"),
+        row_digest(docs.drop(row) if row else docs).alias("__order"),
     )
     found = rows.groupBy("__source").agg(F.sum("__size").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
     found.sort(key=lambda r: (r["__source"] == "null", r["__source"]))
@@ -221,7 +229,7 @@ def mix_sources(
     buckets = bucket_count(sum(r["rows"] for r in found), rows_per_bucket)
     packed = with_sums_before(
         rows.where("__size > 0").withColumn("__bucket", F.pmod("__order", F.lit(buckets))),
-        "__source", "__bucket", [F.col("__order")], F.col("__size"), "__start",
+        "__source", "__bucket", [F.col(c) for c in ("__order", row) if c], F.col("__size"), "__start",
     )
     end = F.col("__start") + F.col("__size")
     block = F.explode(F.sequence(F.expr(f"__start div {block_words}"), F.expr(f"(__start + __size - 1) div {block_words}")))
@@ -260,7 +268,7 @@ def mix_sources(
         sources,
         joined.select(
             *[part.alias(c) if c == text else F.col(f"`{c}`") for c in columns],
-            "shard", "slot", "block", "repeat", "first_word", "n_words",
+            *_PIECE,
         ),
     )
 
@@ -273,7 +281,7 @@ def document_shares(spark: SparkSession, folder: str) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    mixture = mix_sources(docs, F.col("size"))
+    mixture = mix_sources(docs, F.col("size"), row="row")
     taken = mixture.pieces.groupBy("row").agg(F.sum("n_words").alias("taken"))
     return (
         docs.withColumn("__source", group_name(F.col("source")))
