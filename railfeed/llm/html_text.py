@@ -8,6 +8,7 @@ list items are marked and indented, and table cells line up in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -53,6 +54,8 @@ _CLOSES = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot"}, {"table"})),
     "body": ({"head"}, set()),
 }
+# Layout ends where it would only add white space: characters, characters and levels.
+_WIDEST_CELL, _LAST_EDGE, _DEEPEST_INDENT = 60, 200, 20
 _PARAGRAPH = ({"p"}, {"table", "td", "th", "button"})
 
 
@@ -80,14 +83,16 @@ def parse(html: str) -> Element:
     """The page's element tree; missing end tags are implied, stray ones ignored."""
     root = Element("html")
     path, at = [root], 0
+    places = defaultdict(list)  # where in the path each tag is open
+
+    def last(tags: set) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
 
     def close(tags: set, barriers: set) -> None:
-        for k in range(len(path) - 1, 0, -1):
-            if path[k].tag in tags:
-                del path[k:]
-                return
-            if path[k].tag in barriers:
-                return
+        if (k := last(tags)) > last(barriers):
+            for element in path[k:]:
+                places[element.tag].pop()
+            del path[k:]
 
     while found := _MARKUP.search(html, at):
         if found.start() > at:
@@ -110,6 +115,7 @@ def parse(html: str) -> Element:
             element.children.append(unescape(html[at:end.start() if end else len(html)]))
             at = end.end() if end else len(html)
         elif tag not in _VOID:
+            places[tag].append(len(path))
             path.append(element)
     if at < len(html):
         path[-1].children.append(unescape(html[at:]))
@@ -150,7 +156,11 @@ class _Flow:
 
 
 def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
-    """Lines of a table whose cells start at their column's edge."""
+    """Lines of a table whose cells start at their column's edge.
+
+    Cells too long to line up, and all beyond the last edge a reader can
+    follow, come two spaces after the one before, so padding stays small.
+    """
     grid, taken, widths = [], {}, {}
     for row in rows:
         column, placed = 0, []
@@ -159,7 +169,7 @@ def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
                 column += 1
             placed.append((column, lines))
             if colspan == 1:
-                widths[column] = max([widths.get(column, 0), *map(len, lines)])
+                widths[column] = max([widths.get(column, 0), *(len(x) for x in lines if len(x) <= _WIDEST_CELL)])
             for k in range(column, column + colspan):
                 taken[k] = rowspan
             column += colspan
@@ -167,7 +177,7 @@ def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
         grid.append(placed)
     edges, edge = {}, 0
     for column in range(max([c for row in grid for c, _ in row], default=-1) + 1):
-        edges[column] = edge
+        edges[column] = min(edge, _LAST_EDGE)
         edge += widths.get(column, 0) + 2 if widths.get(column) else 0
     out = []
     for row in grid:
@@ -243,8 +253,10 @@ def _leave(element: Element, flows: list, tables: list, counters: list) -> None:
             mark = "- "
             if counters and isinstance(counters[-1], int) and counters[-1]:
                 mark, counters[-1] = f"{counters[-1]}. ", counters[-1] + 1
-        if lines:
+        if lines and len(flows) <= _DEEPEST_INDENT:
             flows[-1].add([(mark if k == 0 else " " * len(mark)) + x if x else x for k, x in enumerate(lines)])
+        elif lines:
+            flows[-1].add(lines)
         flows[-1].apart = flows[-1].apart or tag == "blockquote"
     elif tag == "table":
         flows[-1].end_line()
