@@ -100,6 +100,26 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, values: DataFrame, key: str, sizes: DataFrame, parts: int = 64) -> DataFrame:
+    """``rows`` left-joined with ``values`` (one row per ``key``), with large groups in many tasks.
+
+    ``sizes`` has the number of rows as ``n`` per ``key``.  Groups with over a
+    thousandth of all rows are fewer than 1000; only their names are sent to
+    every task.  Their rows, and those without a key, are dealt over ``parts``
+    tasks, and a large group's values are copied to each.
+    """
+    total = sizes.where(F.col(key).isNotNull()).agg(F.sum("n")).first()[0] or 0
+    large = F.broadcast(sizes.where(F.col("n") > total / 1000).select(key, F.lit(True).alias("__large")))
+    spread = F.coalesce("__large", F.col(key).isNull())
+    dealt = rows.withColumn("__digest", row_digest(rows)).join(large, key, "left").withColumn(
+        "__part", F.when(spread, F.pmod("__digest", F.lit(parts)).cast("int")).otherwise(0)
+    ).drop("__large", "__digest")
+    copied = values.join(large, key, "left").withColumn(
+        "__part", F.explode(F.when(F.col("__large"), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0))))
+    ).drop("__large")
+    return dealt.join(copied, [key, "__part"], "left").drop("__part")
+
+
 def with_group_values(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """``rows`` with the columns of their group; no large group lands in one task.
 

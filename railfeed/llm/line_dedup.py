@@ -7,10 +7,12 @@ footers go, while a sentence that happens to occur on many sites stays.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railfeed.llm.common import corpus_table, saved, stored
+from railfeed.llm.common import corpus_table, join_spread, saved, stored
 
 _UNSEEN = r"(?is)<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>|<head\b.*?</head\s*>"
 _BREAKS = (
@@ -25,12 +27,37 @@ def host_of(url: Column) -> Column:
     return F.nullif(host, F.lit(""))
 
 
+def without_entities(text: Column) -> Column:
+    """``text`` with character references decoded; unknown and impossible ones stay as they are."""
+    names = F.create_map(*[F.lit(x) for name, code in name2codepoint.items() for x in (name, code)])
+    reference = r"^&(?:#([0-9]{1,7})|#[xX]([0-9a-fA-F]{1,6})|([A-Za-z][A-Za-z0-9]*));"
+
+    def decoded(piece: Column) -> Column:
+        number, hexadecimal, name = (F.regexp_extract(piece, reference, k) for k in (1, 2, 3))
+        code = (
+            F.when(number != "", number.cast("int"))
+            .when(hexadecimal != "", F.conv(hexadecimal, 16, 10).cast("int"))
+            .when(name != "", F.try_element_at(names, name))
+        )
+        possible = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        return F.when(possible, F.concat(char, F.regexp_replace(piece, reference, ""))).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
+
+
 def page_lines(html: Column) -> Column:
-    """The lines a page shows, in order: one per block element, white space collapsed."""
+    """The lines a page shows, in order: one per block element, white space collapsed.
+
+    Character references are decoded, and no-break spaces become plain ones.
+    """
     seen = F.translate(F.regexp_replace(html, _UNSEEN, " "), "\r\n\t\f\v", "     ")
     plain = F.regexp_replace(F.regexp_replace(seen, _BREAKS, "\n"), "<[^>]*>", "")
     tidy = F.trim(F.regexp_replace(plain, " {2,}", " "), F.lit(" \n"))
-    return F.coalesce(F.filter(F.split(tidy, r" ?\n[ \n]*"), lambda x: x != ""), F.array().cast("array<string>"))
+    lines = F.transform(F.split(tidy, r" ?\n[ \n]*"), lambda x: F.when(
+        x.contains("&"), F.trim(F.regexp_replace(without_entities(x), r"[ \t\r\n\xA0]+", " "))
+    ).otherwise(x))
+    return F.coalesce(F.filter(lines, lambda x: x != ""), F.array().cast("array<string>"))
 
 
 def drop_site_boilerplate(
@@ -50,7 +77,8 @@ def drop_site_boilerplate(
 
     Per host, fewer than (lines per page / max_ratio) lines can exceed the
     ratio, so each host's list of boilerplate stays as short as its pages,
-    whatever the number of pages; only that list meets the texts again.
+    whatever the number of pages; only that list meets the texts again, and
+    the pages of a large host are dealt over many tasks for it.
     """
     pages = pages.drop("n_removed")
     key = lambda x: F.xxhash64(F.lower(x))
@@ -70,7 +98,8 @@ def drop_site_boilerplate(
         .where(F.col("__n") > F.col("__pages") * max_ratio)
         .groupBy("__host").agg(F.collect_list("__key").alias("__often"))
     )
-    joined = pages.join(often, F.col(host) == F.col("__host"), "left")
+    named = pages.withColumn("__host", F.col(host))
+    joined = join_spread(named, often, "__host", totals.withColumnRenamed("__pages", "n"))
     none = F.array().cast("array<bigint>")
     kept = F.filter(lines, lambda x: ~F.array_contains(F.coalesce("__often", none), key(x)))
     return joined.select(
