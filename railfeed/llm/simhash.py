@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railfeed.llm.common import corpus_table, saved, type_of
+from railfeed.llm.common import corpus_table, saved, type_of, with_group_values
 from railfeed.operators.graph import component_labels
 
 _HALF = np.uint64(32)
@@ -182,14 +182,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
             })
 
     marked = saved(docs.select("doc_id", "text").mapInPandas(hashed, f"doc_id {kind}, fp long"))
-    prints = saved(marked.groupBy("fp").agg(F.min("doc_id").alias("first")))
+    prints = saved(marked.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")))
     links = saved(fingerprint_links(prints.select("fp"), max_bits))
     nodes = links.select(F.explode(F.array("a", "b")).alias("v")).distinct()
     labels = component_labels(nodes, links).withColumnRenamed("v", "fp")
     firsts = labels.join(prints, "fp").groupBy("label").agg(F.min("first").alias("component"))
     grouped = labels.join(firsts, "label").select("fp", "component")
-    groups = prints.join(grouped, "fp", "left").select("fp", F.coalesce("component", "first").alias("component_id"))
-    return marked.join(groups, "fp")
+    groups = prints.join(grouped, "fp", "left").select("fp", F.coalesce("component", "first").alias("component_id"), "copies")
+    return with_group_values(marked, groups, "fp", "copies").select("doc_id", "fp", "component_id")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
