@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railfeed.llm.common import corpus_table, saved, type_of
+from railfeed.llm.common import corpus_table, join_spread, saved, type_of
 from railfeed.llm.line_dedup import host_of
 
 UNKNOWN = "und"
@@ -65,13 +65,16 @@ def primary_language(tag: Column) -> Column:
     return F.when(~plain.isin("", UNKNOWN), plain)
 
 
-def fit_text_model(docs: DataFrame, sample_texts: int = 1000, min_texts: int = 5) -> TextModel:
+def fit_text_model(
+    docs: DataFrame, sample_texts: int = 1000, min_texts: int = 5, max_languages: int = 250
+) -> TextModel:
     """Trigram models from about ``sample_texts`` texts of every ``declared`` language.
 
     Each language is sampled by itself, by a hash over all its texts, so its
     share of the table doesn't matter.  Copies of a text count once.  Languages
     with fewer than ``min_texts`` different texts are left out, as their models
-    would be too coarse.  A model takes 256 KB per language.
+    would be too coarse.  A model takes 256 KB per language, so only the
+    ``max_languages`` with the most texts get one: pages declare anything.
     """
     labelled = docs.select(
         primary_language(F.col("declared")).alias("declared"), "text", F.xxhash64("text", F.lit(5)).alias("hash")
@@ -80,6 +83,8 @@ def fit_text_model(docs: DataFrame, sample_texts: int = 1000, min_texts: int = 5
         labelled.groupBy("declared")
         .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("hash").alias("texts"))
         .where(F.col("rows") >= min_texts)
+        .orderBy(F.desc("texts"), "declared")
+        .limit(max_languages)
     )
     drawn = (
         labelled.join(F.broadcast(sizes), "declared")
@@ -142,9 +147,11 @@ def identify_languages(
     more rows followed the level above.
 
     Texts that fit no language better than bytes in random order, or that are
-    in a script unknown to the model, are ``und`` and not accepted; so are null texts and texts without letters.  A missing
-    declaration, suffix or host is no evidence.  Repeated rows are judged one
-    by one.
+    in a script unknown to the model, are ``und`` and not accepted, unless they
+    declare a language that has no model: nothing speaks against it, so it is
+    accepted, with a null probability.  Null texts and texts without letters
+    are never accepted.  A missing declaration, suffix or host is no evidence.
+    Repeated rows are judged one by one.
     """
     names = [*model.languages, UNKNOWN]
     spark = docs.sparkSession
@@ -200,7 +207,7 @@ def identify_languages(
 
     nothing = F.array(*[F.lit(1.0)] * n)
     joined = (
-        scored.join(hosts, "host", "left")
+        join_spread(scored, hosts, "host", scored.groupBy("host").agg(F.count(F.lit(1)).alias("n")))
         .join(evidence("declared"), "declared", "left")
         .join(evidence("suffix"), "suffix", "left")
     )
@@ -215,12 +222,23 @@ def identify_languages(
     total = F.aggregate(F.transform("logs", lambda x: F.exp(x - top)), F.lit(0.0), lambda a, x: a + x)
     silent = F.forall("fit", lambda x: x == 0.0)
     label = lambda place: F.element_at(F.array(*map(F.lit, names)), place.cast("int"))
-    return joined.select(key, "fit", "best", logs.alias("logs")).select(
+    # a language tag that no model could contradict
+    untested = F.col("declared").rlike("^[a-z]{2,3}$") & ~F.col("declared").isin(*model.languages)
+    judged = joined.select(key, "fit", "best", logs.alias("logs"), F.when(untested, F.col("declared")).alias("untested")).select(
         key,
         F.when(silent, UNKNOWN).otherwise(label(F.array_position("logs", top))).alias("language"),
         F.when(silent, 0.0).otherwise(1.0 / total).alias("probability"),
         F.when(silent, UNKNOWN).otherwise(label(F.col("best") + 1)).alias("text_language"),
-    ).withColumn("accepted", (F.col("language") != UNKNOWN) & (F.col("probability") >= min_probability))
+        F.when(~silent, F.col("untested")).alias("untested"),
+    )
+    trusted = (F.col("language") == UNKNOWN) & F.col("untested").isNotNull()
+    return judged.select(
+        key,
+        F.when(trusted, F.col("untested")).otherwise(F.col("language")).alias("language"),
+        F.when(~trusted, F.col("probability")).alias("probability"),
+        "text_language",
+        (trusted | ((F.col("language") != UNKNOWN) & (F.col("probability") >= min_probability))).alias("accepted"),
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

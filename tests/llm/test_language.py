@@ -25,3 +25,31 @@ def test_copies_of_a_text_count_once_in_the_language_sample(spark):
     docs = spark.createDataFrame(rows, "text string, declared string")
     once = fit_text_model(docs.distinct())
     assert (fit_text_model(docs).cells == once.cells).all()
+
+
+def test_languages_without_a_model_keep_their_texts(spark):
+    # made-up languages: "aa" with many texts, "bb" with two, in letters of its own
+    rng = random.Random(7)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(4))
+    rows = [(k, " ".join(rng.choice(["bead", "cade", "deca", "abed"]) for _ in range(40)), "aa", "one.example") for k in range(30)]
+    rows += [(k, " ".join(word("жщюъэ") for _ in range(40)), "bb", None) for k in (30, 31)]
+    rows += [(32, "1234 ?!", "bb", None), (33, None, "bb", None), (34, " ".join(word("жщюъэ") for _ in range(40)), None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string")
+    found = {r.doc_id: (r.language, r.accepted) for r in identify_languages(docs, fit_text_model(docs)).collect()}
+    assert {found[k] for k in range(30)} == {("aa", True)}
+    assert found[30] == found[31] == ("bb", True)
+    assert found[32] == found[33] == found[34] == ("und", False)
+    assert fit_text_model(docs, min_texts=1, max_languages=1).languages == ("aa",)
+
+
+def test_hosts_and_declarations_decide_unclear_texts(spark):
+    # made-up languages that share their letters; short texts tell little by themselves
+    rng = random.Random(9)
+    text = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(4)) for _ in range(n))
+    rows = [(k, text("abcdef", 40), "aa", "www.one.aa") for k in range(40)]
+    rows += [(k, text("abcdeg", 40), "bb", "www.two.bb") for k in range(40, 80)]
+    rows += [(80, "abc", None, "www.one.aa"), (81, "abc", None, "www.two.bb"), (82, "abc", "aa", None), (83, "abc", "bb", None),
+             (84, "abc", None, "new.aa"), (85, "abc", None, "new.bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, declared string, host string")
+    found = {r.doc_id: r.language for r in identify_languages(docs, fit_text_model(docs)).collect()}
+    assert [found[k] for k in range(80, 86)] == ["aa", "bb"] * 3
