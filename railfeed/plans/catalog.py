@@ -44,6 +44,7 @@ from railfeed.sources import tables
 from railfeed.sources.appendlog import append_log
 from railfeed.sources.topics import append_topic, read_topic
 from railfeed.streaming import jobs as SJ
+from railfeed.streaming import services as SV
 
 
 def _job(spark: SparkSession, name: str, folder: str, job: str | None) -> str:
@@ -777,3 +778,15 @@ def load_station_rows_stream(spark: SparkSession, folder: str, job: str | None =
         spark, folder, job, stored=tables.table_path(folder, "disruptions")
     )
     return SJ.appended_rows(spark, job)
+
+
+def run_services(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """From arriving poll bodies to the station table through four services joined by topics.
+
+    One row per record id that reached the table's loader, with where it was
+    first seen and the station rows it added.
+    """
+    job = _job(spark, "run_services", folder, job)
+    for name in SV.SERVICES:
+        SV.run_service(spark, name, folder, job)
+    return SV.loaded_records(spark, job)

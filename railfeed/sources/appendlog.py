@@ -90,6 +90,23 @@ def read_log(spark: SparkSession, where: str, batch: str | None = None, offset:
     return _rows(spark, where, entries, offset)
 
 
+def follow_log(spark: SparkSession, where: str, max_appends: int | None = None) -> DataFrame:
+    """The table's appends as a stream, for a job that keeps up with its writers.
+
+    A stream of rows would miss which folders belong to the table.  This one
+    has a small row per append; ``appended`` gives the rows of a micro-batch.
+    """
+    reader = spark.readStream.schema(_ENTRY).option("maxFileAge", "36500d")  # a job may resume after a long stop
+    if max_appends:
+        reader = reader.option("maxFilesPerTrigger", max_appends)
+    return reader.json(f"{where.rstrip('/')}/log")
+
+
+def appended(batch: DataFrame, where: str, offset: str = "offset") -> DataFrame:
+    """The rows of the appends in a micro-batch of ``follow_log``."""
+    return _rows(batch.sparkSession, where.rstrip("/"), batch.orderBy("number").collect(), offset)
+
+
 def append_log(
     rows: DataFrame, where: str, batch: str | None = None, order: Sequence[str] = (),
     unique: Sequence[str] = (), offset: str = "offset",

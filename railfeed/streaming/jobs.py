@@ -62,7 +62,7 @@ def _run(df: DataFrame, job_dir: str, trigger_once: bool = True, output_mode: st
     return q
 
 
-def _run_batches(df: DataFrame, job_dir: str, write, output_mode: str = "append"):
+def run_batches(df: DataFrame, job_dir: str, write, output_mode: str = "append"):
     """Run a stream that hands each micro-batch and its number to ``write``.
 
     A batch may be handed over again after a stop, with the same number.
@@ -109,7 +109,7 @@ def first_sightings(
         )
         append_log(emit(new), job_dir, str(epoch))
 
-    return _run_batches(first, job_dir, write, "update")
+    return run_batches(first, job_dir, write, "update")
 
 
 # ---------------------------------------------------------------------------
@@ -282,7 +282,7 @@ def daily_distinct_records_stream(
     def write(batch: DataFrame, epoch: int) -> None:
         append_log(batch.withColumn("epoch", F.lit(epoch).cast("long")), job_dir, str(epoch))
 
-    return _run_batches(counts, job_dir, write, "update")
+    return run_batches(counts, job_dir, write, "update")
 
 
 def daily_latest(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -342,7 +342,7 @@ def sink_topic_exactly_once(
             "record_id", "msg_key", "msg_value", F.col("topic_offset").alias("source_offset"))
         append_topic(messages, job_dir, order=["source_offset", "record_id"], batch=str(epoch), unique=["record_id"])
 
-    return _run_batches(read_records(table_stream(spark, source, TOPIC, max_files)), job_dir, publish)
+    return run_batches(read_records(table_stream(spark, source, TOPIC, max_files)), job_dir, publish)
 
 
 DECODED_SCHEMA = T.StructType(
@@ -376,7 +376,7 @@ def decode_feed(
     def publish(batch: DataFrame, epoch: int) -> None:
         append_topic(batch, job_dir, order=["response_id", "pos"], batch=str(epoch))
 
-    return _run_batches(enc.select(*DECODED_SCHEMA.fieldNames()), job_dir, publish)
+    return run_batches(enc.select(*DECODED_SCHEMA.fieldNames()), job_dir, publish)
 
 
 def collect_response_files(spark: SparkSession, responses: str, job_dir: str, max_files: int | None = None):
@@ -398,7 +398,7 @@ def collect_response_files(spark: SparkSession, responses: str, job_dir: str, ma
     def store(batch: DataFrame, epoch: int) -> None:
         append_log(batch, job_dir, str(epoch), ["fetched_at", "path"])
 
-    return _run_batches(files, job_dir, store)
+    return run_batches(files, job_dir, store)
 
 
 # ---------------------------------------------------------------------------
@@ -434,7 +434,7 @@ def load_station_rows_stream(
             new = rows_to_insert(new, spark.read.schema(S.STATION_SCHEMA).parquet(stored))
         append_log(enforce_station_constraints(new.select(*S.STATION_COLUMNS)), job_dir, str(epoch), unique=S.STATION_KEY)
 
-    return _run_batches(recs, job_dir, load)
+    return run_batches(recs, job_dir, load)
 
 
 def appended_rows(spark: SparkSession, job_dir: str) -> DataFrame:
