@@ -164,9 +164,8 @@ def overlapping_disruptions(stored: DataFrame, bucket_seconds: int = DAY_SECONDS
     """Pairs of different disruptions whose periods overlap at the same station.
 
     A band join: each distinct (station, disruption, start, end) period is
-    unnested into the time buckets (days by default) it covers, an open end
-    running to the bucket of the latest start in the table, and periods are
-    joined on (station, bucket).  A pair is kept only in the bucket where
+    unnested into the time buckets (days by default) it covers, up to that
+    of the latest start in the table, and periods are joined on (station, bucket).  A pair is kept only in the bucket where
     its overlap begins, so work follows the number of periods active at the
     same time and place rather than all pairs at a station.
     """
@@ -194,10 +193,8 @@ def overlapping_disruptions(stored: DataFrame, bucket_seconds: int = DAY_SECONDS
         )
     b = F.lit(bucket_seconds)
     first_bucket = F.floor(F.col("s") / b)
-    # an interval [s, e) covers buckets up to (e - 1); an open one up to the last start
-    last_bucket = F.when(
-        F.col("e").isNull(), F.lit(last_start // bucket_seconds)
-    ).otherwise(F.floor((F.col("e") - 1) / b))
+    # an interval [s, e) covers buckets up to (e - 1); no overlap begins after the last start
+    last_bucket = F.least(F.lit(last_start // bucket_seconds), F.floor((F.col("e") - 1) / b))
     # a period ending before it starts covers only its start bucket, where any
     # overlap with it begins
     spans = per.withColumn(

@@ -86,10 +86,10 @@ def test_an_over_long_text_fails_the_load(spark, scratch):
     bodies = [r["body"] for r in table.to_pylist() if isinstance(model.one_value(r["body"])[1], list)]
     record = next(plain for b in bodies for plain, e in zip(json.loads(b), model.loads(b), strict=True)
                   if model.kind(e) == "DisruptionV3" and [*model.station_rows(e)])
-    record["publicationSections"][0]["section"]["direction"] = "x" * 101  # made-up text
+    record["start"] = "x" * 101  # made-up text
     row = {**table.slice(0, 1).to_pylist()[0], "body": json.dumps([record])}
     os.makedirs(f"{scratch}/feed")
     pq.write_table(pa.Table.from_pylist([row], table.schema), f"{scratch}/feed/feed_responses.parquet")
     pq.write_table(pq.read_table(f"{folder}/disruptions.parquet"), f"{scratch}/feed/disruptions.parquet")
-    with pytest.raises(Exception, match="too_long:direction"):
+    with pytest.raises(Exception, match="too_long:start_time"):
         C.run_services(spark, f"{scratch}/feed", job=f"{scratch}/home")
