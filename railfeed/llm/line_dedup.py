@@ -30,18 +30,23 @@ def host_of(url: Column) -> Column:
 def without_entities(text: Column) -> Column:
     """``text`` with character references decoded; unknown and impossible ones stay as they are."""
     names = F.create_map(*[F.lit(x) for name, code in name2codepoint.items() for x in (name, code)])
-    reference = r"^&(?:#([0-9]{1,7})|#[xX]([0-9a-fA-F]{1,6})|([A-Za-z][A-Za-z0-9]*));"
+    reference = "^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
-    def decoded(piece: Column) -> Column:
-        number, hexadecimal, name = (F.regexp_extract(piece, reference, k) for k in (1, 2, 3))
-        code = (
-            F.when(number != "", number.cast("int"))
-            .when(hexadecimal != "", F.conv(hexadecimal, 16, 10).cast("int"))
+    def code_of(name: Column) -> Column:
+        return (
+            F.when(F.lower(name).startswith("#x"), F.conv(F.substr(name, F.lit(3)), 16, 10).cast("int"))
+            .when(name.startswith("#"), F.substr(name, F.lit(2)).cast("int"))
             .when(name != "", F.try_element_at(names, name))
         )
-        possible = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
-        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-        return F.when(possible, F.concat(char, F.regexp_replace(piece, reference, ""))).otherwise(piece)
+
+    def decoded(piece: Column) -> Column:
+        def put(code: Column) -> Column:
+            possible = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+            char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+            return F.when(possible, F.concat(char, F.substr(piece, F.instr(piece, ";") + 1))).otherwise(piece)
+
+        # arrays of one value, so that each step is worked out once
+        return F.transform(F.transform(F.array(F.regexp_extract(piece, reference, 1)), code_of), put)[0]
 
     return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
 
