@@ -39,15 +39,15 @@ def table_stream(
 ) -> DataFrame:
     """A file stream over one table's Parquet files in ``folder``.
 
-    The table may be one file (``NAME.parquet``) or a folder of files named
-    ``NAME*.parquet``; new files are picked up in modification-time order.
+    The table may be files named ``NAME*.parquet``, folders of files so named, as
+    Spark writes them, or both; new files are picked up in modification-time order.
     Micro-batches of few files can be spread over more tasks, see ``spread``.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    files = f"{folder.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(files).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return spread(reader.parquet(folder))
+    return spread(reader.parquet(files))
 
 
 def _run(df: DataFrame, job_dir: str, trigger_once: bool = True, output_mode: str = "append"):
