@@ -11,6 +11,7 @@ from tests.test_edge_cases import disruption, write_feed
 
 STREAMS = [
     "daily_distinct_records_stream",
+    "decode_feed",
     "hourly_new_records_stream",
     "scan_topic",
 ]
