@@ -12,6 +12,7 @@ from tests.test_edge_cases import disruption, write_feed
 STREAMS = [
     "daily_distinct_records_stream",
     "decode_feed",
+    "first_seen_stream",
     "hourly_new_records_stream",
     "scan_topic",
 ]
