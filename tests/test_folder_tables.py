@@ -13,6 +13,7 @@ STREAMS = [
     "daily_distinct_records_stream",
     "decode_feed",
     "first_seen_stream",
+    "load_station_rows_stream",
     "hourly_new_records_stream",
     "scan_topic",
 ]
