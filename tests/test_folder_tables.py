@@ -14,6 +14,7 @@ STREAMS = [
     "decode_feed",
     "first_seen_stream",
     "load_station_rows_stream",
+    "run_services",
     "hourly_new_records_stream",
     "scan_topic",
 ]
