@@ -15,6 +15,7 @@ STREAMS = [
     "first_seen_stream",
     "load_station_rows_stream",
     "run_services",
+    "sink_topic_exactly_once",
     "hourly_new_records_stream",
     "scan_topic",
 ]
