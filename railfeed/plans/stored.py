@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railfeed.functions.times import feed_epoch_seconds, minutes_between, start_date
@@ -163,11 +163,12 @@ DAY_SECONDS = 86400
 def overlapping_disruptions(stored: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
     """Pairs of different disruptions whose periods overlap at the same station.
 
-    A band join: each distinct (station, disruption, start, end) period is
-    unnested into the time buckets (days by default) it covers, up to that
-    of the latest start in the table, and periods are joined on (station, bucket).  A pair is kept only in the bucket where
-    its overlap begins, so work follows the number of periods active at the
-    same time and place rather than all pairs at a station.
+    An overlap begins where the later of two periods starts.  So each distinct
+    (station, disruption, start, end) period is unnested into the time buckets
+    (days by default) it covers, up to that of the latest start in the table, and
+    is met there by the periods that start in the bucket.  Every pair of periods
+    comes up once.  Only disruptions with several periods at a station can repeat
+    a pair of disruptions, so only their pairs are compared to drop repeats.
     """
     per = (
         stored.select(
@@ -186,6 +187,9 @@ def overlapping_disruptions(stored: DataFrame, bucket_seconds: int = DAY_SECONDS
         .select("station_uic_code", "disruption_id", "s", "e")
         .distinct()
     )
+    repeated = per.groupBy("station_uic_code", "disruption_id").count().where("count > 1").drop("count")
+    per = per.join(repeated.withColumn("several", F.lit(True)), ["station_uic_code", "disruption_id"], "left").fillna(
+        False, "several")
     last_start = per.agg(F.max("s")).first()[0]
     if last_start is None:
         return stored.sparkSession.createDataFrame(
@@ -200,24 +204,26 @@ def overlapping_disruptions(stored: DataFrame, bucket_seconds: int = DAY_SECONDS
     spans = per.withColumn(
         "bucket", F.explode(F.sequence(first_bucket, F.greatest(first_bucket, last_bucket)))
     )
-    a, c = spans.alias("a"), spans.alias("b")
+    starts = per.withColumn("bucket", first_bucket)
+    a, c = starts.alias("a"), spans.alias("b")
     cond = (
         (F.col("a.station_uic_code") == F.col("b.station_uic_code"))
         & (F.col("a.bucket") == F.col("b.bucket"))
-        & (F.col("a.disruption_id") < F.col("b.disruption_id"))
+        & (F.col("a.disruption_id") != F.col("b.disruption_id"))
+        & ((F.col("b.s") < F.col("a.s")) | ((F.col("b.s") == F.col("a.s")) & (F.col("b.disruption_id") < F.col("a.disruption_id"))))
         & (F.col("b.e").isNull() | (F.col("a.s") < F.col("b.e")))
         & (F.col("a.e").isNull() | (F.col("b.s") < F.col("a.e")))
-        & (F.col("a.bucket") == F.floor(F.greatest(F.col("a.s"), F.col("b.s")) / b))
     )
-    return (
-        a.join(c, cond)
-        .select(
+
+    def pairs(cond: Column) -> DataFrame:
+        return a.join(c, cond).select(
             F.col("a.station_uic_code").alias("station_uic_code"),
-            F.col("a.disruption_id").alias("disruption_a"),
-            F.col("b.disruption_id").alias("disruption_b"),
+            F.least("a.disruption_id", "b.disruption_id").alias("disruption_a"),
+            F.greatest("a.disruption_id", "b.disruption_id").alias("disruption_b"),
         )
-        .distinct()
-    )
+
+    once = ~F.col("a.several") & ~F.col("b.several")
+    return pairs(cond & once).unionByName(pairs(cond & ~once).distinct())
 
 
 # ---------------------------------------------------------------------------

@@ -32,3 +32,16 @@ def test_as_of_filter_reaches_the_scan(spark):
     df = C.active_disruptions_at(spark, sample("sf0.01"))
     text = formatted(spark, df)
     assert "PushedFilters: [IsNotNull(fetched_at), LessThanOrEqual(fetched_at" in text
+
+
+def test_overlapping_pairs_are_not_held_to_find_repeats(spark):
+    from railfeed.plans.stored import overlapping_disruptions
+
+    stored = spark.createDataFrame(
+        [(f"d{n}", "8400001", "2026-03-01T08:00:00+0100", None) for n in range(3)],
+        "disruption_id string, station_uic_code string, start_time string, end_time string")
+    pairs = overlapping_disruptions(stored)
+    assert pairs.count() == 3
+    # only pairs of disruptions with several periods at the station are compared with each other
+    plan = pairs._jdf.queryExecution().optimizedPlan()
+    assert [plan.nodeName(), *(plan.children().apply(n).nodeName() for n in range(2))] == ["Union", "Project", "Aggregate"]
