@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,24 +48,28 @@ def schema_profile(responses: DataFrame) -> DataFrame:
 
     A path joins member names by "." and has "[]" for each step into an array.
     ``known`` tells whether a record shape has the path.  Each task sums up the
-    bodies that it reads, so only paths and counts are shuffled.
+    bodies that it reads, so only paths and counts are shuffled.  Bodies become
+    Python texts one at a time, since a batch of them can be large.
     """
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = strict_decoder()
         for batch in batches:
             found: dict = {}
-            for response, body in zip(batch["response_id"], batch["body"], strict=True):
+            for response, body in zip(batch["response_id"].to_pylist(), batch["body"], strict=True):
                 try:
-                    document = decoder.decode(body)
+                    document = decoder.decode(body.as_py())
                 except (ValueError, RecursionError):
                     continue
                 for element in document if isinstance(document, list) else ():
                     for key in value_paths(element) if isinstance(element, dict) else ():
                         n, low, high = found.get(key, (0, response, response))
                         found[key] = n + 1, min(low, response), max(high, response)
-            yield pd.DataFrame([(*key, *value) for key, value in found.items()], columns=["path", "json_type", "n", "low", "high"])
+            names = ("path", "json_type", "n", "low", "high")
+            rows = [dict(zip(names, (*key, *value), strict=True)) for key, value in found.items()]
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
 
-    partial = responses.where("body is not null").select("response_id", "body").mapInPandas(
+    partial = responses.where("body is not null").select("response_id", "body").mapInArrow(
         summed, "path string, json_type string, n long, low long, high long")
     known = sorted({*shape_paths(S.DISRUPTION_V3), *shape_paths(S.CALAMITY)})
     totals = partial.groupBy("path", "json_type").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))

@@ -1,6 +1,7 @@
 """Physical plans of the main jobs have the shape the design relies on."""
 
 from railfeed.plans import catalog as C
+from railfeed.plans.profile import schema_profile
 from railfeed.plans.stations import station_table
 from railfeed.sources import tables
 from tests.conftest import sample
@@ -45,3 +46,9 @@ def test_overlapping_pairs_are_not_held_to_find_repeats(spark):
     # only pairs of disruptions with several periods at the station are compared with each other
     plan = pairs._jdf.queryExecution().optimizedPlan()
     assert [plan.nodeName(), *(plan.children().apply(n).nodeName() for n in range(2))] == ["Union", "Project", "Aggregate"]
+
+
+def test_field_profile_takes_bodies_one_at_a_time(spark):
+    # a batch in pandas would hold all its bodies as Python texts
+    text = plan_text(schema_profile(spark.createDataFrame([(1, '[{"id": "a"}]')], "response_id long, body string")))
+    assert "MapInArrow" in text and "MapInPandas" not in text
