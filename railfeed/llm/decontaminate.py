@@ -1,8 +1,8 @@
 """Benchmark passages in a corpus, found by meaning first and by wording last.
 
 The corpus is cut into passages, weighted by TF-IDF, and a randomised singular
-value decomposition of a sample of them gives a small latent space.  Windows of
-every document close to a benchmark item there, that have enough of its words in
+value decomposition of them all gives a small latent space.  Windows of every
+document close to a benchmark item there, that have enough of its words in
 any order, are candidates.  A candidate is
 a leak if the longest common subsequence of words covers enough of the item,
 and of its answer, so paraphrases with words changed or added are found too.
@@ -61,17 +61,16 @@ def common_words(item: list[int], window: list[int]) -> int:
     return len(item) - free.bit_count()
 
 
-def latent_space(tokens: DataFrame, rank: int, fit_texts: int = 20_000, seed: int = 11) -> np.ndarray:
+def latent_space(tokens: DataFrame, rank: int, seed: int = 11) -> np.ndarray:
     """(cells, rank): the direction of every term in whitened latent coordinates.
 
     All terms count alike in a window: by their lengths, a few rare words next
     to a passage would outweigh the passage.
 
-    One pass counts in how many passages each cell occurs.  Another takes the
-    passages of about ``fit_texts`` texts, drawn evenly from all of them, and
-    multiplies their matrix and its transpose with a random matrix.  From that
-    product the leading right singular vectors and values follow on the driver,
-    which holds matrices of fixed size only.
+    One pass over all passages counts in how many of them each cell occurs.
+    Another multiplies their matrix and its transpose with a random matrix.
+    From that product the leading right singular vectors and values follow on
+    the driver, which holds matrices of fixed size only.
     """
     def frequencies(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count, passages = np.zeros(_CELLS + 1, np.int64), 0
@@ -91,15 +90,15 @@ def latent_space(tokens: DataFrame, rank: int, fit_texts: int = 20_000, seed: in
         total, weighted = np.zeros(probe.shape[::-1]), np.vstack([probe * idf[:, None], np.zeros_like(probe[:1])])
         for part in parts:
             for cells in _passages(part["terms"]):
-                passages = weighted[cells].sum(axis=1).T.astype(np.float64)
-                owner, flat = np.repeat(np.arange(len(cells)), _PASSAGE), cells.ravel()
+                places = cells.T  # word by word, so that only few rows are held at a time
+                passages = [weighted.take(places[:, a:a + 32], axis=0).sum(axis=0) for a in range(0, len(cells), 32)]
+                passages, flat = np.concatenate(passages).T.astype(np.float64), places.ravel()
                 for k, row in enumerate(passages):  # adds each passage to the cells that it has
-                    total[k] += np.bincount(flat, row[owner], _CELLS + 1)[:_CELLS]
+                    total[k] += np.bincount(flat, np.tile(row, _PASSAGE), _CELLS + 1)[:_CELLS]
         total = total.T
         yield _partial((total * idf[:, None]).ravel())
 
-    drawn = tokens.sample(min(1.0, fit_texts / max(1, tokens.count())), seed=seed)
-    image = _summed(drawn.mapInPandas(product, _PARTIAL), probe.size).reshape(probe.shape)
+    image = _summed(tokens.mapInPandas(product, _PARTIAL), probe.size).reshape(probe.shape)
     core = probe.T.astype(np.float64) @ image
     core = (core + core.T) / 2
     values, vectors = np.linalg.eigh(core)

@@ -2,7 +2,10 @@
 
 import random
 
-from railfeed.llm.decontaminate import benchmark_leaks
+import numpy as np
+import pandas as pd
+
+from railfeed.llm.decontaminate import benchmark_leaks, latent_space
 
 
 def test_rare_neighbours_and_changed_words_hide_no_benchmark_passage(spark):
@@ -18,3 +21,10 @@ def test_rare_neighbours_and_changed_words_hide_no_benchmark_passage(spark):
     benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in benchmark_leaks(docs, benchmark).collect()}
     assert found == {(200 + k, k) for k in range(40)}
+
+
+def test_latent_space_knows_the_terms_of_every_text(spark):
+    texts = [np.array([k % 2, 100 + k if k < 40 else 2 + k % 3], np.uint32).tobytes() for k in range(60_000)]
+    space = latent_space(spark.createDataFrame(pd.DataFrame({"terms": texts}), "terms binary"), 8)
+    used = [*range(5), *range(100, 140)]
+    assert np.allclose(np.linalg.norm(space[used], axis=1), 1, atol=1e-3)
