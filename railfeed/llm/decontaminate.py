@@ -161,7 +161,7 @@ class Items:
     words: list[list[int]]
     answers: list[list[int]]
     vectors: np.ndarray
-    codes: np.ndarray  # (_CODES,): row of ``holds`` for a word's hash
+    codes: np.ndarray  # (_CODES + 1,): row of ``holds`` for a word's hash; the last is for unused places
     holds: np.ndarray  # (codes, items): 1 where the item has a word with the code
 
 
@@ -180,12 +180,14 @@ def _prepared(rows: list, space: np.ndarray, min_words: int) -> list[Items]:
         vectors = np.stack([space[w % _CELLS].sum(axis=0) for _, w, _ in found])
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
         known = np.unique(np.concatenate([w for _, w, _ in found]) % _CODES)
-        codes = np.zeros(_CODES, np.int32)
+        codes = np.zeros(_CODES + 1, np.int32)
         codes[known] = np.arange(1, len(known) + 1)
-        holds = np.zeros((len(known) + 1, len(found)), np.uint16)
+        width = int(1.25 ** size) + 1
+        # the words of a window with its margins are counted in the smallest type that holds them
+        holds = np.zeros((len(known) + 1, len(found)), np.uint8 if 2 * width < 250 else np.uint16)
         for k, (_, words, _) in enumerate(found):
             holds[codes[words % _CODES], k] = 1
-        out.append(Items(int(1.25 ** size) + 1, [i for i, _, _ in found], [w.tolist() for _, w, _ in found],
+        out.append(Items(width, [i for i, _, _ in found], [w.tolist() for _, w, _ in found],
                          [a.tolist() for _, _, a in found], vectors, codes, holds))
     return out
 
@@ -232,11 +234,10 @@ def _search(parts: list[tuple[dict, int, np.ndarray]], items: list[Items], space
     ends = np.cumsum(steps)
     firsts = ends - steps
     cells = np.full(ends[-1] * _STEP, _CELLS)
-    terms, filled = np.zeros(len(cells), np.uint32), np.zeros(len(cells), bool)
+    terms = np.full(len(cells), _CODES)
     for first, (_, _, words) in zip(firsts * _STEP, parts, strict=True):
         cells[first:first + len(words)] = words % _CELLS
         terms[first:first + len(words)] = words % _CODES
-        filled[first:first + len(words)] = True
     sums = _sums_before(sum(space.take(cells[k::_STEP], axis=0) for k in range(_STEP)))
     for group in items:
         width, hop = -(-group.width // _STEP), max(1, group.width // 5 // _STEP)
@@ -244,18 +245,23 @@ def _search(parts: list[tuple[dict, int, np.ndarray]], items: list[Items], space
         owner = np.repeat(np.arange(len(parts)), counts)
         starts = (np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]) * hop
         here = starts + firsts[owner]
-        windows = sums.take(np.minimum(here + width, ends[owner]), axis=0)
-        windows -= sums.take(here, axis=0)
-        norm = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
-        closeness = windows @ group.vectors.T
+        stops = np.minimum(here + width, ends[owner])
+        norm, closeness = np.empty(len(here), space.dtype), np.empty((len(here), len(group.ids)), space.dtype)
+        for a in range(0, len(here), 512):  # few enough windows to stay in the cache
+            some = slice(a, a + 512)
+            windows = sums.take(stops[some], axis=0)
+            windows -= sums.take(here[some], axis=0)
+            norm[some] = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
+            closeness[some] = windows @ group.vectors.T
         # no subsequence is longer than the number of words in common
-        codes = group.codes[terms] * filled
+        codes = group.codes.take(terms)
         common = _sums_before(sum(group.holds.take(codes[k::_STEP], axis=0) for k in range(_STEP)))
         lap = group.width // 5
         shared = common.take(np.minimum(here - (-(group.width + lap) // _STEP), ends[owner]), axis=0)
         shared -= common.take(np.maximum(here - (-(-lap // _STEP)), firsts[owner]), axis=0)
-        needed = np.array([min_share * len(words) for words in group.words], np.float32)
-        near = np.flatnonzero((shared >= needed - 1e-3) & (closeness >= min_cosine * norm[:, None]))
+        needed = np.ceil([min_share * len(words) - 1e-3 for words in group.words]).astype(shared.dtype)
+        near = np.flatnonzero(shared >= needed)
+        near = near[closeness.ravel()[near] >= min_cosine * norm[near // len(group.ids)]]
         for w, i in zip(*np.divmod(near, len(group.ids)), strict=True):
             found, offset, words = parts[owner[w]]
             start = int(starts[w]) * _STEP
