@@ -11,7 +11,7 @@ and of its answer, so paraphrases with words changed or added are found too.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -30,22 +30,45 @@ _AT_ONCE = 1 << 14  # words searched in one step
 _SLICE = 1 << 16  # numbers of a vector that are summed together
 _GROUP = 256  # benchmark items compared in one step
 _CODES = 1 << 18  # words are looked up in the items' vocabulary by so many of their hashes
-_EDGES = b".,;:!?\"'()[]"
+_LONG = 32  # words of so many bytes or more are hashed one by one
+_BLANK = 2
+_EDGE = 1  # punctuation around words
+_KINDS = bytes(_BLANK if k in b" \t\n\r\v\f" else _EDGE if k in b".,;:!?\"'()[]" else 0 for k in range(256))
+_CRC = np.array([zlib.crc32(bytes([k ^ 0xFF])) ^ 0xFF000000 for k in range(256)], np.uint32)
 
 
-class _Terms(dict):
-    """Hash of each word seen, without letter case and surrounding punctuation."""
+def term_ids(texts: Iterable[str | None]) -> list[np.ndarray]:
+    """CRC-32 of every word of each text, without letter case and surrounding punctuation.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        value = self[word] = zlib.crc32(word.strip(_EDGES) or word)
-        return value
-
-
-def term_ids(text: str | None, terms: dict) -> np.ndarray:
-    words = (text or "").lower().encode().split()
-    return np.fromiter(map(terms.__getitem__, words), np.uint32, len(words))
+    All words are hashed together, a byte of each at a time; only long ones
+    are hashed by themselves.
+    """
+    encoded = [(text or "").lower().encode() for text in texts]
+    data = b" ".join([*encoded, b""])
+    raw = np.frombuffer(data, np.uint8)
+    kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+    edges = np.flatnonzero(np.diff(kinds == _BLANK, prepend=True))
+    starts, ends = edges[::2], edges[1::2]
+    texts_end = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in encoded]))
+
+    marked = np.flatnonzero(kinds.take(starts) | kinds.take(ends - 1))
+    letters = np.flatnonzero(kinds == 0)
+    first, last = (np.searchsorted(letters, side.take(marked)) for side in (starts, ends))
+    some = last > first  # words of nothing but punctuation stay as they are
+    starts[marked[some]] = letters[first[some]]
+    ends[marked[some]] = letters[last[some] - 1] + 1
+
+    sizes = np.minimum(ends - starts, _LONG).astype(np.uint8)
+    order = np.argsort(sizes, kind="stable")[::-1]
+    longer = len(sizes) - np.cumsum(np.bincount(sizes, minlength=_LONG + 1))  # words of over k bytes
+    at, codes = starts[order], np.full(len(order), 0xFFFFFFFF, np.uint32)
+    for k, n in enumerate(longer[:_LONG].tolist()):
+        codes[:n] = _CRC.take((codes[:n] ^ raw.take(at[:n] + k)) & 0xFF) ^ (codes[:n] >> 8)
+    terms = np.empty_like(codes)
+    terms[order] = ~codes
+    for k in order[:longer[_LONG - 1]].tolist():
+        terms[k] = zlib.crc32(data[starts[k]:ends[k]])
+    return np.split(terms, texts_end[:-1]) if encoded else []
 
 
 def common_words(item: list[int], window: list[int]) -> int:
@@ -162,34 +185,48 @@ class Items:
     answers: list[list[int]]
     vectors: np.ndarray
     codes: np.ndarray  # (_CODES + 1,): row of ``holds`` for a word's hash; the last is for unused places
-    holds: np.ndarray  # (codes, items): 1 where the item has a word with the code
+    holds: np.ndarray  # (codes, items): 1 where the item has a word with the code; small blocks share one
+    first: int  # column of the block's first item there
 
 
 def _prepared(rows: list, space: np.ndarray, min_words: int) -> list[Items]:
-    terms, classes = _Terms(), {}
-    for row in rows:
-        words = term_ids(row["text"], terms)
+    classes: dict[int, list] = {}
+    texts, answers = (term_ids(row[name] for row in rows) for name in ("text", "answer"))
+    for row, words, answer in zip(rows, texts, answers, strict=True):
         if len(words) < min_words:
             continue
-        answer = term_ids(row["answer"], terms) if row["answer"] else words[-max(3, len(words) // 4):]
+        if not row["answer"]:
+            answer = words[-max(3, len(words) // 4):]
         size = int(np.ceil(np.log(len(words)) / np.log(1.25)))
         classes.setdefault(size, []).append((row["item_id"], words, answer))
-    out = []
     groups = [(size, found[k:k + _GROUP]) for size, found in classes.items() for k in range(0, len(found), _GROUP)]
-    for size, found in groups:
+    out, sharing = [], []
+    for k, group in enumerate(groups):
+        sharing.append(group)
+        if k + 1 == len(groups) or sum(len(found) for _, found in [*sharing, groups[k + 1]]) > _GROUP:
+            out += _blocks(sharing, space)
+            sharing = []
+    return out
+
+
+def _blocks(groups: list[tuple[int, list]], space: np.ndarray) -> Iterator[Items]:
+    """One block for each group (length class, items), with one table of words for all."""
+    every = [words for _, found in groups for _, words, _ in found]
+    known = np.unique(np.concatenate(every) % _CODES)
+    codes = np.zeros(_CODES + 1, np.int32)
+    codes[known] = np.arange(1, len(known) + 1)
+    widths = [int(1.25 ** size) + 1 for size, _ in groups]
+    # the words of a window with its margins are counted in the smallest type that holds them
+    holds = np.zeros((len(known) + 1, len(every)), np.uint8 if 2 * max(widths) < 250 else np.uint16)
+    for k, words in enumerate(every):
+        holds[codes[words % _CODES], k] = 1
+    first = 0
+    for width, (_, found) in zip(widths, groups, strict=True):
         vectors = np.stack([space[w % _CELLS].sum(axis=0) for _, w, _ in found])
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
-        known = np.unique(np.concatenate([w for _, w, _ in found]) % _CODES)
-        codes = np.zeros(_CODES + 1, np.int32)
-        codes[known] = np.arange(1, len(known) + 1)
-        width = int(1.25 ** size) + 1
-        # the words of a window with its margins are counted in the smallest type that holds them
-        holds = np.zeros((len(known) + 1, len(found)), np.uint8 if 2 * width < 250 else np.uint16)
-        for k, (_, words, _) in enumerate(found):
-            holds[codes[words % _CODES], k] = 1
-        out.append(Items(width, [i for i, _, _ in found], [w.tolist() for _, w, _ in found],
-                         [a.tolist() for _, _, a in found], vectors, codes, holds))
-    return out
+        yield Items(width, [i for i, _, _ in found], [w.tolist() for _, w, _ in found],
+                    [a.tolist() for _, _, a in found], vectors, codes, holds, first)
+        first += len(found)
 
 
 def _leaks(texts: list[np.ndarray], items: list[Items], space: np.ndarray, limits: tuple) -> list[dict]:
@@ -227,6 +264,14 @@ def _sums_before(rows: np.ndarray, block: int = 32) -> np.ndarray:
     return sums.reshape(-1, width)[:n + 1]
 
 
+def _steps_before(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Row k is the sum of the table's rows for the places of the first k steps."""
+    total = table.take(places[::_STEP], axis=0)
+    for k in range(1, _STEP):
+        total += table.take(places[k::_STEP], axis=0)
+    return _sums_before(total)
+
+
 def _search(parts: list[tuple[dict, int, np.ndarray]], items: list[Items], space: np.ndarray, limits: tuple) -> None:
     """Add the items found in parts of texts (found so far, offset, words) to what was found."""
     min_cosine, min_share, min_answer = limits
@@ -238,7 +283,7 @@ def _search(parts: list[tuple[dict, int, np.ndarray]], items: list[Items], space
     for first, (_, _, words) in zip(firsts * _STEP, parts, strict=True):
         cells[first:first + len(words)] = words % _CELLS
         terms[first:first + len(words)] = words % _CODES
-    sums = _sums_before(sum(space.take(cells[k::_STEP], axis=0) for k in range(_STEP)))
+    sums, holds = _steps_before(space, cells), None
     for group in items:
         width, hop = -(-group.width // _STEP), max(1, group.width // 5 // _STEP)
         counts = -(-np.maximum(steps - width // 2, 1) // hop)
@@ -254,8 +299,10 @@ def _search(parts: list[tuple[dict, int, np.ndarray]], items: list[Items], space
             norm[some] = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
             closeness[some] = windows @ group.vectors.T
         # no subsequence is longer than the number of words in common
-        codes = group.codes.take(terms)
-        common = _sums_before(sum(group.holds.take(codes[k::_STEP], axis=0) for k in range(_STEP)))
+        if group.holds is not holds:
+            holds = group.holds
+            every = _steps_before(holds, group.codes.take(terms))
+        common = np.ascontiguousarray(every[:, group.first:group.first + len(group.ids)])
         lap = group.width // 5
         shared = common.take(np.minimum(here - (-(group.width + lap) // _STEP), ends[owner]), axis=0)
         shared -= common.take(np.maximum(here - (-(-lap // _STEP)), firsts[owner]), axis=0)
@@ -305,10 +352,9 @@ def benchmark_leaks(
         return ids if kind == "string" else ids.astype("Int64")
 
     def tokenize(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = _Terms()
         for part in parts:
-            yield pd.DataFrame({"doc_id": doc_ids(part["doc_id"]),
-                                "terms": [term_ids(t, terms).tobytes() for t in part["text"]]})
+            terms = [ids.tobytes() for a in range(0, len(part), 64) for ids in term_ids(part["text"].iloc[a:a + 64])]
+            yield pd.DataFrame({"doc_id": doc_ids(part["doc_id"]), "terms": terms})
 
     tokens = stored(docs.select("doc_id", "text").mapInPandas(tokenize, f"doc_id {kind}, terms binary"))
     # the last row is for the unused cell that fills up texts

@@ -1,11 +1,12 @@
 """Benchmark passages in difficult surroundings."""
 
 import random
+import zlib
 
 import numpy as np
 import pandas as pd
 
-from railfeed.llm.decontaminate import benchmark_leaks, latent_space
+from railfeed.llm.decontaminate import benchmark_leaks, latent_space, term_ids
 
 
 def test_rare_neighbours_and_changed_words_hide_no_benchmark_passage(spark):
@@ -28,3 +29,15 @@ def test_latent_space_knows_the_terms_of_every_text(spark):
     space = latent_space(spark.createDataFrame(pd.DataFrame({"terms": texts}), "terms binary"), 8)
     used = [*range(5), *range(100, 140)]
     assert np.allclose(np.linalg.norm(space[used], axis=1), 1, atol=1e-3)
+
+
+def test_words_of_many_texts_are_hashed_together_as_one_by_one():
+    rng = random.Random(2)
+    texts = [None, "", " ", "... a .b. (ÄÖ)", "ΟΔΟΣ", " ".join("x" * n for n in range(1, 70)), "a\x85b\x1cc\u3000d"]
+    texts += ["".join(rng.choices(" \t\n\r\v\f.,;:!?\"'()[]abcÄß中-", k=rng.randrange(200))) for _ in range(500)]
+    expected = [
+        [zlib.crc32(word.strip(b".,;:!?\"'()[]") or word) for word in (text or "").lower().encode().split()]
+        for text in texts
+    ]
+    assert [words.tolist() for words in term_ids(texts)] == expected
+    assert term_ids([]) == []
